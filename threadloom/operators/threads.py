@@ -12,7 +12,8 @@ Every output occurrence carries:
 * ``parent_pos`` / ``parent_id`` (the holding comment's position and id; null at depth 0),
 * ``list_index`` (0-based index in the parent's ``replies`` list),
 * ``path`` (positions of its ancestors, root first), and
-* the parsed comment fields, without ``replies`` unless ``keep_replies`` is set.
+* the parsed comment fields, without ``replies`` unless ``keep_replies`` is set,
+* optionally chosen fields of its parent (``parent_<field>``) and its own JSON text.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from threadloom.operators.payloads import comment_struct
 
 
-def _level_entry(depth, pos, parent_pos, parent_id, root_id, list_index, path, node) -> Column:
+def _level_entry(depth, pos, parent_pos, parent_id, root_id, list_index, path, node, up, text) -> Column:
     return F.struct(
         depth.cast("int").alias("depth"),
         pos.cast("int").alias("pos"),
@@ -34,9 +35,21 @@ def _level_entry(depth, pos, parent_pos, parent_id, root_id, list_index, path, n
         list_index.cast("int").alias("list_index"),
         path.alias("path"),
         node.alias("n"),
+        up.alias("up"),
+        text.alias("t"),
     )
 
 
+def _parent_info(schema: T.StructType, parent_fields: list[str], node: Column | None) -> Column:
+    """Struct of the chosen parent fields; all null for a root."""
+    if not parent_fields:
+        return F.lit(None).cast("struct<none:int>")
+    types = {f.name: f.dataType for f in schema.fields}
+    if node is None:
+        return F.struct(*[F.lit(None).cast(types[f]).alias(f) for f in parent_fields])
+    return F.struct(*[node[f].alias(f) for f in parent_fields])
+
+
 def _output(entry: Column, keep_replies: bool, count_replies: bool) -> Column:
     node = entry["n"]
     if count_replies:
@@ -53,6 +66,8 @@ def tree_nodes(
     max_depth: int | None = None,
     keep_replies: bool = False,
     count_replies: bool = False,
+    parent_fields: list[str] | None = None,
+    keep_text: bool = False,
 ) -> Column:
     """Array of all comment occurrences of one tree, walked breadth first.
 
@@ -65,8 +80,22 @@ def tree_nodes(
 
     empty_path = F.array().cast("array<int>")
     parsed_root = parse(json_text)
+    parent_fields = parent_fields or []
+
+    def own_text(text: Column) -> Column:
+        return text if keep_text else F.lit(None).cast("string")
+
     root = _level_entry(
-        F.lit(0), F.lit(0), F.lit(None), F.lit(None), parsed_root["id"], F.lit(None), empty_path, parsed_root
+        F.lit(0),
+        F.lit(0),
+        F.lit(None),
+        F.lit(None),
+        parsed_root["id"],
+        F.lit(None),
+        empty_path,
+        parsed_root,
+        _parent_info(schema, parent_fields, None),
+        own_text(json_text),
     )
     first = F.array(_output(root, keep_replies, count_replies))
     if max_depth == 0:
@@ -94,6 +123,8 @@ def tree_nodes(
                         k,
                         F.concat(p["path"], F.array(p["pos"])),
                         parse(r),
+                        _parent_info(schema, parent_fields, p["n"]),
+                        own_text(r),
                     ),
                 ),
             )
@@ -119,6 +150,8 @@ def flatten_trees(
     entities_as_json: bool = False,
     keep_replies: bool = False,
     count_replies: bool = False,
+    parent_fields: list[str] | None = None,
+    keep_text: bool = False,
 ) -> DataFrame:
     """One row per comment occurrence of every tree in ``raw``.
 
@@ -129,14 +162,18 @@ def flatten_trees(
     """
     carry = carry if carry is not None else ["fetch_at"]
     schema = comment_struct(entities_as_json=entities_as_json, fields=fields)
-    nodes = tree_nodes(F.col(json_col), schema, max_depth, keep_replies, count_replies)
+    nodes = tree_nodes(F.col(json_col), schema, max_depth, keep_replies, count_replies, parent_fields, keep_text)
     exploded = raw.select(*carry, F.explode(nodes).alias("o"))
     node_fields = [f.name for f in schema.fields if keep_replies or f.name != "replies"]
     if count_replies:
         node_fields.append("reply_count")
     meta = ["depth", "pos", "parent_pos", "parent_id", "root_id", "list_index", "path"]
+    extra = [F.col(f"o.up.{f}").alias(f"parent_{f}") for f in (parent_fields or [])]
+    if keep_text:
+        extra.append(F.col("o.t").alias("node_json"))
     return exploded.select(
         *carry,
         *[F.col(f"o.{m}").alias(m) for m in meta],
         *[F.col(f"o.n.{name}").alias(name) for name in node_fields],
+        *extra,
     )

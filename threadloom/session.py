@@ -37,12 +37,16 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the re-read plan.
+def cut_lineage(df, label: str = "stage"):
+    """Write ``df`` once as a Parquet table in the shared folder and return a scan of it.
 
     Used where one expensive intermediate (parsed JSON, flattened trees) feeds several
-    outputs, and to keep iterative plans short. Survives executor loss, unlike a local
+    outputs, and to keep iterative plans short. The data is computed exactly once (an
+    eager ``checkpoint`` would compute it twice unless cached), later reads prune columns
+    and push filters into the files, and the table survives executor loss, unlike a local
     checkpoint.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"materialized-{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

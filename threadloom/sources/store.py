@@ -29,8 +29,26 @@ def table_path(store_dir: str, name: str) -> str:
     return f"{store_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON payloads: parsing them is the CPU-heavy part of every job.
+PAYLOAD_TABLES = {"raw_posts", "raw_comments", "post_responses", "comment_pages"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than there are cores.
+
+    A large table already scans into many splits and is returned as it is. A small file
+    with a single row group scans into one partition, which would parse all its JSON in
+    one task; a round-robin repartition (small, since the input is small) spreads that work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(store_dir, name))
+    df = spark.read.parquet(table_path(store_dir, name))
+    return spread(df) if name in PAYLOAD_TABLES else df
 
 
 def try_read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame | None:

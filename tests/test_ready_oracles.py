@@ -13,6 +13,8 @@ CASES = [
     ("ready_comment_authors", ready.ready_comment_authors, ready_sql.READY_COMMENT_AUTHORS_SQL),
     ("window_audit", audits.window_audit, reports_sql.WINDOW_AUDIT_SQL),
     ("deletion_audit", audits.deletion_audit, reports_sql.DELETION_AUDIT_SQL),
+    ("author_removal_audit", audits.author_removal_audit, reports_sql.AUTHOR_REMOVAL_AUDIT_SQL),
+    ("cleaning_funnel", audits.cleaning_funnel, reports_sql.CLEANING_FUNNEL_SQL),
     ("comment_window_join", audits.comment_window_join, reports_sql.COMMENT_WINDOW_JOIN_SQL),
     ("orphan_comments", audits.orphan_comments, reports_sql.ORPHAN_COMMENTS_SQL),
     ("post_engagement", reports.post_engagement, reports_sql.POST_ENGAGEMENT_SQL),

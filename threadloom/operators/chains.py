@@ -13,7 +13,8 @@ keys ``(requested_id, page_cursor)`` and the chain is walked by pointer doubling
    the chain ended.
 
 Every join is keyed by page, so the work spreads evenly whatever the thread sizes, and
-each level is checkpointed to the shared folder to keep plans short and restartable.
+each hop level is written to the shared folder, which keeps plans short and restartable;
+the walk references the previous level once, so its plan grows only linearly.
 """
 
 from __future__ import annotations
@@ -92,6 +93,7 @@ def resolve_chains(facts: DataFrame, materialize: bool = True) -> tuple[DataFram
     ``status``: requested_id, status, pages, comments for every requested_id.
     """
     keep = cut_lineage if materialize else (lambda d: d)
+    facts = keep(facts.select("requested_id", "page_cursor", "valid", "has_more", "next_cursor", "comments"))
     nodes = keep(
         facts.select(
             _key("requested_id", "page_cursor").alias("k"),
@@ -117,11 +119,16 @@ def resolve_chains(facts: DataFrame, materialize: bool = True) -> tuple[DataFram
     starts = facts.where(F.col("page_cursor").isNull()).select(_key("requested_id", "page_cursor").alias("k"))
     walk = starts.select("k", F.lit(0).cast("long").alias("t"))
     for level in reversed(range(levels)):
+        # Each reached page stays and, when it has a page 2**level steps on, adds that
+        # page: one left join per level, so the plan grows linearly and needs no writes.
         h = hops[level]
-        step = walk.join(h, "k").where(F.col("to").isNotNull()).select(
-            F.col("to").alias("k"), (F.col("t") + F.lit(2**level)).alias("t")
-        )
-        walk = keep(walk.unionByName(step))
+        joined = walk.join(h, "k", "left")
+        here = F.struct(F.col("k").alias("k"), F.col("t").alias("t"))
+        ahead = F.struct(F.col("to").alias("k"), (F.col("t") + F.lit(2**level)).alias("t"))
+        walk = joined.select(
+            F.explode(F.when(F.col("to").isNotNull(), F.array(here, ahead)).otherwise(F.array(here))).alias("w")
+        ).select("w.k", "w.t")
+    walk = keep(walk)
 
     first_visit = walk.groupBy("k").agg(F.min("t").alias("t"))
     reached = first_visit.select(

@@ -80,60 +80,62 @@ def author_removal_audit_of(b: ReadyBuild) -> DataFrame:
     )
 
 
-def _count(df: DataFrame, stage: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(stage).alias("stage"), "row_count")
-
-
 def all_depth_occurrences(raw_comments: DataFrame) -> DataFrame:
     """Number of comment occurrences at any depth, per raw row (ids only are parsed)."""
     schema = comment_struct(fields=[])
     return raw_comments.select(F.size(tree_nodes(F.col("raw_data"), schema, None)).alias("n"))
 
 
+FUNNEL_STAGES = [
+    "raw_posts", "wrapped_posts", "live_posts", "deleted_post_authors", "ready_posts", "ready_post_authors",
+    "ready_post_communities", "raw_comments", "comments_any_depth", "comments_depth_0_5", "live_comments",
+    "dropped_orphan", "dropped_no_time", "dropped_too_early", "dropped_too_late", "in_window", "at_0h",
+    "at_48h", "deleted_comment_authors", "ready_comments", "ready_comment_authors",
+]
+
+
 def cleaning_funnel_of(b: ReadyBuild) -> DataFrame:
-    """Row counts at every stage from the raw store to the ready tables."""
+    """Row counts at every stage from the raw store to the ready tables.
+
+    Stages that share an input are counted in one aggregate (``count_if`` per stage);
+    each one-row result is unpivoted into (stage, row_count) rows and the parts are
+    unioned, so all aggregates run as branches of one job.
+    """
+    n = F.count(F.lit(1))
     grouped = window_group(b.live_with_post)
-    inside = grouped.where(F.col("group_name") == "inside")
     removal = author_removal_audit_of(b)
-    parts = [
-        _count(b.raw_posts, "raw_posts"),
-        _count(b.wrapped_posts, "wrapped_posts"),
-        _count(b.live_posts, "live_posts"),
-        removal.where("kind = 'post'").select(F.lit("deleted_post_authors").alias("stage"), F.col("authors_excluded").alias("row_count")),
-        _count(b.ready_posts, "ready_posts"),
-        _count(b.ready_post_authors, "ready_post_authors"),
-        _count(b.ready_post_communities, "ready_post_communities"),
-        _count(b.raw_comments, "raw_comments"),
-        all_depth_occurrences(b.raw_comments).agg(F.sum("n").cast("long").alias("row_count")).select(
-            F.lit("comments_any_depth").alias("stage"), "row_count"
+    one_row = [
+        b.raw_posts.agg(n.alias("raw_posts")),
+        b.wrapped_posts.agg(n.alias("wrapped_posts"), F.count_if(~F.col("deleted")).alias("live_posts")),
+        removal.agg(
+            F.max(F.when(F.col("kind") == "post", F.col("authors_excluded"))).alias("deleted_post_authors"),
+            F.max(F.when(F.col("kind") == "comment", F.col("authors_excluded"))).alias("deleted_comment_authors"),
         ),
-        _count(b.flat_comments, "comments_depth_0_5"),
-        _count(b.live_comments, "live_comments"),
-    ]
-    groups = grouped.groupBy("group_name").agg(F.count(F.lit(1)).alias("row_count"))
-    labels = {"orphan": "dropped_orphan", "no_time": "dropped_no_time", "too_early": "dropped_too_early", "too_late": "dropped_too_late"}
-    for g, stage in labels.items():
-        parts.append(
-            groups.where(F.col("group_name") == g).select(F.lit(stage).alias("stage"), "row_count")
-        )
-    parts += [
-        _count(inside, "in_window"),
-        _count(inside.where(F.col("offset_us") == 0), "at_0h"),
-        _count(inside.where(F.col("offset_us") == TWO_DAYS_US), "at_48h"),
-        removal.where("kind = 'comment'").select(F.lit("deleted_comment_authors").alias("stage"), F.col("authors_excluded").alias("row_count")),
-        _count(b.ready_comments, "ready_comments"),
-        _count(b.ready_comment_authors, "ready_comment_authors"),
-    ]
-    order = [
-        "raw_posts", "wrapped_posts", "live_posts", "deleted_post_authors", "ready_posts", "ready_post_authors",
-        "ready_post_communities", "raw_comments", "comments_any_depth", "comments_depth_0_5", "live_comments",
-        "dropped_orphan", "dropped_no_time", "dropped_too_early", "dropped_too_late", "in_window", "at_0h",
-        "at_48h", "deleted_comment_authors", "ready_comments", "ready_comment_authors",
+        b.ready_posts.agg(n.alias("ready_posts")),
+        b.ready_post_authors.agg(n.alias("ready_post_authors")),
+        b.ready_post_communities.agg(n.alias("ready_post_communities")),
+        all_depth_occurrences(b.raw_comments).agg(n.alias("raw_comments"), F.sum("n").alias("comments_any_depth")),
+        b.flat_comments.agg(n.alias("comments_depth_0_5"), F.count_if(~F.col("deleted")).alias("live_comments")),
+        grouped.agg(
+            F.count_if(F.col("group_name") == "orphan").alias("dropped_orphan"),
+            F.count_if(F.col("group_name") == "no_time").alias("dropped_no_time"),
+            F.count_if(F.col("group_name") == "too_early").alias("dropped_too_early"),
+            F.count_if(F.col("group_name") == "too_late").alias("dropped_too_late"),
+            F.count_if(F.col("group_name") == "inside").alias("in_window"),
+            F.count_if((F.col("group_name") == "inside") & (F.col("offset_us") == 0)).alias("at_0h"),
+            F.count_if((F.col("group_name") == "inside") & (F.col("offset_us") == TWO_DAYS_US)).alias("at_48h"),
+        ),
+        b.ready_comments.agg(n.alias("ready_comments")),
+        b.ready_comment_authors.agg(n.alias("ready_comment_authors")),
     ]
+    def unpivot(agg: DataFrame) -> DataFrame:
+        pairs = ", ".join(f"'{c}', cast(coalesce({c}, 0) as bigint)" for c in agg.columns)
+        return agg.selectExpr(f"stack({len(agg.columns)}, {pairs}) as (stage, row_count)")
+
+    counts = reduce(DataFrame.unionByName, [unpivot(a) for a in one_row])
     spark = b.raw_posts.sparkSession
-    counts = reduce(DataFrame.unionByName, parts)
     return (
-        _labels(spark, "stage", order)
+        _labels(spark, "stage", FUNNEL_STAGES)
         .join(counts, "stage", "left")
         .select("stage", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"), "_order")
         .orderBy("_order")

@@ -127,3 +127,47 @@ FROM (SELECT id, fetch_at, {visible_sql('deleted_at')} AS del FROM post_latest W
 JOIN (SELECT id, fetch_at, {visible_sql('deleted_at')} AS del FROM comment_latest WHERE id IS NOT NULL) c ON c.id = p.id
 WHERE p.del <> c.del
 """
+
+AUTHOR_REMOVAL_AUDIT_SQL = READY_CTES + f"""
+SELECT 'post' AS kind,
+    (SELECT count(*) FROM post_latest WHERE id IS NOT NULL AND {visible_sql('deleted_at')})::BIGINT AS authors_excluded,
+    (SELECT count(*) FROM post_latest WHERE NOT (id IS NOT NULL AND {visible_sql('deleted_at')}))::BIGINT AS authors_retained,
+    (SELECT count(*) FROM live_posts WHERE author_id IN (SELECT id FROM post_deleted))::BIGINT AS rows_excluded,
+    (SELECT count(*) FROM live_posts WHERE author_id IS NULL OR author_id NOT IN (SELECT id FROM post_deleted))::BIGINT
+        AS rows_retained
+UNION ALL
+SELECT 'comment',
+    (SELECT count(*) FROM comment_latest WHERE id IS NOT NULL AND {visible_sql('deleted_at')})::BIGINT,
+    (SELECT count(*) FROM comment_latest WHERE NOT (id IS NOT NULL AND {visible_sql('deleted_at')}))::BIGINT,
+    (SELECT count(*) FROM kept WHERE author_id IN (SELECT id FROM comment_deleted))::BIGINT,
+    (SELECT count(*) FROM kept WHERE author_id IS NULL OR author_id NOT IN (SELECT id FROM comment_deleted))::BIGINT
+"""
+
+CLEANING_FUNNEL_SQL = READY_CTES.replace(
+    "WITH RECURSIVE\n", "WITH RECURSIVE\nall_nodes(node) AS (\n    SELECT raw_data::JSON FROM raw_comments\n    UNION ALL\n"
+    "    SELECT r.value FROM all_nodes t, json_each(t.node, '$.replies') r WHERE json_type(t.node, '$.replies') = 'ARRAY'\n),\n", 1
+) + "," + _LIVE_JOINED + f"""
+SELECT 'raw_posts' AS stage, (SELECT count(*) FROM raw_posts)::BIGINT AS row_count
+UNION ALL SELECT 'wrapped_posts', (SELECT count(*) FROM posts)::BIGINT
+UNION ALL SELECT 'live_posts', (SELECT count(*) FROM live_posts)::BIGINT
+UNION ALL SELECT 'deleted_post_authors', (SELECT count(*) FROM post_deleted)::BIGINT
+UNION ALL SELECT 'ready_posts', (SELECT count(*) FROM ready_posts)::BIGINT
+UNION ALL SELECT 'ready_post_authors',
+    (SELECT count(*) FROM post_latest WHERE NOT (id IS NOT NULL AND {visible_sql('deleted_at')}))::BIGINT
+UNION ALL SELECT 'ready_post_communities', (SELECT count(DISTINCT coalesce(s->>'$.id', chr(0))) FROM retained_posts)::BIGINT
+UNION ALL SELECT 'raw_comments', (SELECT count(*) FROM raw_comments)::BIGINT
+UNION ALL SELECT 'comments_any_depth', (SELECT count(*) FROM all_nodes)::BIGINT
+UNION ALL SELECT 'comments_depth_0_5', (SELECT count(*) FROM flat)::BIGINT
+UNION ALL SELECT 'live_comments', (SELECT count(*) FROM live_comments)::BIGINT
+UNION ALL SELECT 'dropped_orphan', (SELECT count(*) FROM grouped WHERE group_name = 'orphan')::BIGINT
+UNION ALL SELECT 'dropped_no_time', (SELECT count(*) FROM grouped WHERE group_name = 'no_time')::BIGINT
+UNION ALL SELECT 'dropped_too_early', (SELECT count(*) FROM grouped WHERE group_name = 'too_early')::BIGINT
+UNION ALL SELECT 'dropped_too_late', (SELECT count(*) FROM grouped WHERE group_name = 'too_late')::BIGINT
+UNION ALL SELECT 'in_window', (SELECT count(*) FROM grouped WHERE group_name = 'inside')::BIGINT
+UNION ALL SELECT 'at_0h', (SELECT count(*) FROM grouped WHERE group_name = 'inside' AND offset_us = 0)::BIGINT
+UNION ALL SELECT 'at_48h', (SELECT count(*) FROM grouped WHERE group_name = 'inside' AND offset_us = 172800000000)::BIGINT
+UNION ALL SELECT 'deleted_comment_authors', (SELECT count(*) FROM comment_deleted)::BIGINT
+UNION ALL SELECT 'ready_comments', (SELECT count(*) FROM ready_comments)::BIGINT
+UNION ALL SELECT 'ready_comment_authors',
+    (SELECT count(*) FROM comment_latest WHERE NOT (id IS NOT NULL AND {visible_sql('deleted_at')}))::BIGINT
+"""

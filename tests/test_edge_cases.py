@@ -238,3 +238,23 @@ def test_raw_store_problems_order(spark):
         ("empty_table", "raw_posts", None),
     ]
     assert raw_store_problems({"raw_posts": None, "raw_comments": comments})[0] == ("missing_table", "raw_posts", None)
+
+
+def test_further_payload_keys_as_columns(spark):
+    from threadloom.operators.payloads import discover_keys
+
+    post = _post("p1", "2026-03-07T17:00:00Z")
+    body = json.loads(post[2])
+    body["post"]["upvotes"] = 7
+    body["post"]["flair"] = "news"
+    posts = [(post[0], post[1], json.dumps(body))]
+    deep = _comment("r3", "p1", "2026-03-07T19:00:00Z")
+    deep["only_here"] = {"a": 1}
+    chain = _comment("r1", "p1", "2026-03-07T18:00:00Z", replies=[_comment("r2", "p1", "2026-03-07T18:30:00Z", replies=[deep])])
+    b = _build(spark, posts, [chain], post_extra=["upvotes", "flair"], comment_extra=["only_here"])
+    p = b.ready_posts.collect()[0]
+    assert (p.upvotes, p.flair) == ("7", "news")
+    got = {r.id: r.only_here for r in b.ready_comments.collect()}
+    assert json.loads(got["r3"]) == {"a": 1} and got["r1"] is None and got["r2"] is None
+    texts = spark.createDataFrame([(json.dumps(body["post"]),)], "t string")
+    assert discover_keys(texts, "t", ["id", "title"]) == sorted(set(body["post"]) - {"id", "title"})

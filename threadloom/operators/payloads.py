@@ -154,3 +154,36 @@ def author_deleted(deleted_at: Column) -> Column:
 def variant_json(v: Column) -> Column:
     """JSON text of a variant value; SQL null for a missing key or a JSON null."""
     return F.when(v.isNull() | (F.schema_of_variant(v) == "VOID"), F.lit(None)).otherwise(F.to_json(v))
+
+
+def extra_key_struct(keys: list[str]) -> T.StructType:
+    """Schema reading further payload keys as variants (shown as JSON text or plain text)."""
+    return T.StructType([T.StructField(k, T.VariantType()) for k in keys])
+
+
+def extra_key_columns(text: Column, keys: list[str], prefix: str = "") -> list[Column]:
+    """Further top-level keys of a JSON object text as string columns.
+
+    A string value is given as its text, any other value as its JSON text; a missing key
+    or JSON null gives null.
+    """
+    if not keys:
+        return []
+    parsed = F.from_json(text, extra_key_struct(keys))
+    cols = []
+    for k in keys:
+        v = parsed[k]
+        as_text = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string")).otherwise(variant_json(v))
+        cols.append(as_text.alias(prefix + k))
+    return cols
+
+
+def discover_keys(objects: DataFrame, text_col: str, known: list[str]) -> list[str]:
+    """Top-level keys found in a column of JSON object texts, other than ``known``, sorted.
+
+    One aggregate over the distinct key names; only that (small) list of names reaches the
+    driver.
+    """
+    keys = F.map_keys(F.from_json(F.col(text_col), "map<string,string>"))
+    found = objects.select(F.explode(keys).alias("k")).distinct()
+    return sorted(r.k for r in found.collect() if r.k not in set(known))

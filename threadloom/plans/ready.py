@@ -28,7 +28,7 @@ from threadloom.operators.cleaning import (
     latest_authors,
     window_offsets,
 )
-from threadloom.operators.payloads import AUTHOR_COLUMNS, expand_posts
+from threadloom.operators.payloads import AUTHOR_COLUMNS, expand_posts, extra_key_columns
 from threadloom.operators.snapshots import pick_per_key
 from threadloom.operators.threads import flatten_trees
 from threadloom.functions.flags import deleted_flag
@@ -80,7 +80,13 @@ class ReadyBuild:
         strict: bool = True,
         validate_json: bool = False,
         materialize: bool = False,
+        post_extra: list[str] | None = None,
+        comment_extra: list[str] | None = None,
     ):
+        """``post_extra`` / ``comment_extra`` name further payload keys to carry as text
+        columns after the declared ones (see ``payloads.discover_keys``)."""
+        self.post_extra = list(post_extra or [])
+        self.comment_extra = list(comment_extra or [])
         self.raw_posts = raw_posts
         self.raw_comments = raw_comments
         self.max_depth = max_depth
@@ -97,7 +103,11 @@ class ReadyBuild:
         raw = self.raw_posts
         if self.validate_json:
             raw = _require_valid_json(raw, "raw_posts")
-        return self._keep(expand_posts(raw.select("fetch_at", "raw_data")))
+        posts = expand_posts(raw.select("fetch_at", "raw_data"), keep=["raw_data"] if self.post_extra else None)
+        if self.post_extra:
+            post_text = F.to_json(F.from_json(F.col("raw_data"), "struct<post: variant>")["post"])
+            posts = posts.select("*", *extra_key_columns(post_text, self.post_extra, "x_")).drop("raw_data")
+        return self._keep(posts)
 
     @cached_property
     def live_posts(self) -> DataFrame:
@@ -125,6 +135,7 @@ class ReadyBuild:
             F.col("submolt.id").alias("submolt_id"),
             F.col("submolt.name").alias("submolt_name"),
             F.col("submolt.display_name").alias("submolt_display_name"),
+            *[F.col("x_" + k).alias(k) for k in self.post_extra],
         )
 
     @cached_property
@@ -151,8 +162,14 @@ class ReadyBuild:
         if self.validate_json:
             raw = _require_valid_json(raw, "raw_comments")
         flat = flatten_trees(
-            raw.select("fetch_at", "raw_data"), carry=["fetch_at"], max_depth=self.max_depth, fields=COMMENT_FIELDS
+            raw.select("fetch_at", "raw_data"),
+            carry=["fetch_at"],
+            max_depth=self.max_depth,
+            fields=COMMENT_FIELDS,
+            keep_text=bool(self.comment_extra),
         )
+        if self.comment_extra:
+            flat = flat.select("*", *extra_key_columns(F.col("node_json"), self.comment_extra, "x_")).drop("node_json")
         flat = flat.withColumn("deleted", deleted_flag(F.col("is_deleted"))).drop("is_deleted", "path")
         return self._keep(flat)
 
@@ -186,7 +203,7 @@ class ReadyBuild:
     @cached_property
     def ready_comments(self) -> DataFrame:
         kept = drop_rows_by_deleted_authors(self.window_kept, self.comment_author_snapshots)
-        return kept.select(*READY_COMMENT_COLUMNS)
+        return kept.select(*READY_COMMENT_COLUMNS, *[F.col("x_" + k).alias(k) for k in self.comment_extra])
 
     @cached_property
     def ready_comment_authors(self) -> DataFrame:

@@ -24,6 +24,7 @@ CASES = [
     ("latest_post_version", versions.latest_post_version, ingest_sql.LATEST_POST_VERSION_SQL, ()),
     ("post_version_conflicts", versions.post_version_conflicts, ingest_sql.POST_VERSION_CONFLICTS_SQL, ()),
     ("landing_quality_daily", versions.landing_quality_daily, ingest_sql.LANDING_QUALITY_DAILY_SQL, ()),
+    ("comment_version_changes", versions.comment_version_changes, ingest_sql.COMMENT_VERSION_CHANGES_SQL, ()),
 ]
 
 
@@ -32,3 +33,17 @@ CASES = [
 def test_matches_sql(spark, small_dir, odd_dir, name, job, sql, json_cols, which):
     store = small_dir if which == "small" else odd_dir
     assert_same_rows(job(spark, store), duck(store), sql, json_cols)
+
+
+def test_id_list_scan_matches_python_csv(spark, odd_dir):
+    """The first CSV field of every odd line, as Python's csv reader splits it."""
+    import csv
+
+    lines = spark.read.parquet(f"{odd_dir}/id_lines.parquet").collect()
+    want = []
+    for r in lines:
+        fields = next(csv.reader([r.line]), [])
+        if fields and fields[0].strip():
+            want.append((r.line_id, fields[0].strip()))
+    got = [(r.line_id, r.post_id) for r in ingest.id_list_scan_job(spark, odd_dir).collect()]
+    assert sorted(got) == sorted(want)

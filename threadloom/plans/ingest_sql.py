@@ -265,3 +265,40 @@ SELECT comment_id, post_id, fetch_at, raw_data FROM raw_comments
 UNION ALL
 SELECT comment_id, post_id, fetch_at, raw_data FROM cand WHERE rn = 1 AND comment_id NOT IN (SELECT comment_id FROM raw_comments)
 """
+
+COMMENT_VERSION_CHANGES_SQL = f"""
+WITH RECURSIVE
+ex AS ({COMMENT_PAGE_EXPLODE_SQL}),
+later AS (
+    SELECT e.*, r.fetch_at AS stored_fetch_at, r.raw_data AS stored
+    FROM ex e JOIN raw_comments r ON r.comment_id = e.comment_id
+    WHERE e.fetch_at > r.fetch_at
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY comment_id
+            ORDER BY fetch_at DESC, requested_id, page_cursor NULLS FIRST, list_index) AS rn
+        FROM later
+    ) WHERE rn = 1
+),
+sizes(comment_id, side, node) AS (
+    SELECT comment_id, 'stored', stored::JSON FROM latest
+    UNION ALL
+    SELECT comment_id, 'latest', raw_data::JSON FROM latest
+    UNION ALL
+    SELECT s.comment_id, s.side, r.value FROM sizes s, json_each(s.node, '$.replies') r
+    WHERE json_type(s.node, '$.replies') = 'ARRAY'
+),
+delta AS (
+    SELECT comment_id, (count(*) FILTER (WHERE side = 'latest') - count(*) FILTER (WHERE side = 'stored'))::BIGINT AS d
+    FROM sizes GROUP BY comment_id
+),
+cmp AS (
+    SELECT l.comment_id, l.stored_fetch_at, l.fetch_at AS latest_fetch_at,
+        NOT {deleted_sql("(l.stored::JSON->'$.is_deleted')")} AND {deleted_sql("(l.raw_data::JSON->'$.is_deleted')")} AS deleted_since,
+        (l.stored::JSON->>'$.content') IS DISTINCT FROM (l.raw_data::JSON->>'$.content') AS content_changed,
+        d.d AS reply_delta
+    FROM latest l JOIN delta d ON d.comment_id = l.comment_id
+)
+SELECT * FROM cmp WHERE deleted_since OR content_changed OR reply_delta <> 0
+"""

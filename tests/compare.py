@@ -41,6 +41,8 @@ def _norm(v, float_digits=6):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return {k: _norm(x) for k, x in v.items()}
     if isinstance(v, bool):
         return v
     return v

@@ -6,6 +6,8 @@ from threadloom.plans import rawstore, rawstore_sql
 from tests.compare import assert_same_rows, duck
 
 CASES = [
+    ("expand_post_json", rawstore.expand_post_json, rawstore_sql.EXPAND_POST_JSON_SQL, ("is_deleted", "author", "submolt")),
+    ("expand_comment_json", rawstore.expand_comment_json, rawstore_sql.EXPAND_COMMENT_JSON_SQL, ("is_deleted", "author", "replies")),
     ("flatten_reply_tree", rawstore.flatten_reply_tree, rawstore_sql.FLATTEN_REPLY_TREE_SQL, ()),
     ("direct_replies", rawstore.direct_replies, rawstore_sql.DIRECT_REPLIES_SQL, ()),
     ("reply_lineage", rawstore.reply_lineage, rawstore_sql.REPLY_LINEAGE_SQL, ()),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from threadloom.plans import audits, ready, ready_sql, reports, reports_sql
+from threadloom.plans import audits, pipeline, ready, ready_sql, reports, reports_sql
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -24,6 +24,7 @@ CASES = [
     ("comment_delay_histogram", reports.comment_delay_histogram, reports_sql.COMMENT_DELAY_HISTOGRAM_SQL),
     ("incomplete_window_posts", reports.incomplete_window_posts, reports_sql.INCOMPLETE_WINDOW_POSTS_SQL),
     ("author_status_conflicts", reports.author_status_conflicts, reports_sql.AUTHOR_STATUS_CONFLICTS_SQL),
+    ("raw_to_ready", pipeline.raw_to_ready, reports_sql.RAW_TO_READY_SQL),
 ]
 
 

@@ -302,3 +302,21 @@ cmp AS (
 )
 SELECT * FROM cmp WHERE deleted_since OR content_changed OR reply_delta <> 0
 """
+
+STREAM_PAGE_CHAIN_STATUS_SQL = PAGE_CHAIN_RESOLVE_SQL
+
+RESUMABLE_INGEST_SQL = _SEEDED.replace("WITH ids AS", "WITH RECURSIVE ids AS") + """
+, pending_pages AS (
+    SELECT * FROM comment_pages WHERE requested_id IN (SELECT post_id FROM seeded WHERE NOT comment_fetched)
+),
+""" + chain_ctes("pending_pages") + f"""
+, complete AS (SELECT requested_id FROM chain_status WHERE status = 'complete'),
+keyed AS (
+    SELECT r.requested_id FROM post_responses r
+    WHERE r.requested_id IN (SELECT post_id FROM seeded WHERE NOT post_fetched) AND {keyed_sql('r.body')} IS NOT NULL
+)
+SELECT s.post_id,
+    s.post_fetched OR s.post_id IN (SELECT requested_id FROM keyed) AS post_fetched,
+    s.comment_fetched OR s.post_id IN (SELECT requested_id FROM complete) AS comment_fetched
+FROM seeded s
+"""

@@ -189,3 +189,28 @@ FROM p WHERE x IS NULL OR NOT coalesce(json_valid(x), false)
 RAW_STORE_CHECK_SQL = """
 SELECT * FROM (VALUES (NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR)) t(kind, table_name, column_name) WHERE false
 """
+
+EXPAND_POST_JSON_SQL = """
+WITH w AS (SELECT fetch_at, json_extract(raw_data, '$.post') AS p FROM raw_posts WHERE json_type(raw_data, '$.post') = 'OBJECT')
+SELECT fetch_at, p->>'$.id' AS id, p->>'$.title' AS title, p->>'$.content' AS content,
+    CASE WHEN json_type(p, '$.upvotes') IN ('BIGINT', 'UBIGINT') THEN (p->>'$.upvotes')::BIGINT END AS upvotes,
+    CASE WHEN json_type(p, '$.downvotes') IN ('BIGINT', 'UBIGINT') THEN (p->>'$.downvotes')::BIGINT END AS downvotes,
+    p->>'$.created_at' AS created_at, p->>'$.author_id' AS author_id,
+    CASE WHEN json_type(p, '$.is_pinned') = 'BOOLEAN' THEN (p->>'$.is_pinned') = 'true' END AS is_pinned,
+    CASE WHEN json_type(p, '$.is_deleted') <> 'NULL' THEN (p->'$.is_deleted')::VARCHAR END AS is_deleted,
+    CASE WHEN json_type(p, '$.author') <> 'NULL' THEN (p->'$.author')::VARCHAR END AS author,
+    CASE WHEN json_type(p, '$.submolt') <> 'NULL' THEN (p->'$.submolt')::VARCHAR END AS submolt
+FROM w
+"""
+
+EXPAND_COMMENT_JSON_SQL = """
+WITH c AS (SELECT fetch_at, CASE WHEN json_type(raw_data) = 'OBJECT' THEN raw_data::JSON END AS j FROM raw_comments)
+SELECT fetch_at, j->>'$.id' AS id, j->>'$.post_id' AS post_id, j->>'$.content' AS content,
+    CASE WHEN json_type(j, '$.upvotes') IN ('BIGINT', 'UBIGINT') THEN (j->>'$.upvotes')::BIGINT END AS upvotes,
+    CASE WHEN json_type(j, '$.downvotes') IN ('BIGINT', 'UBIGINT') THEN (j->>'$.downvotes')::BIGINT END AS downvotes,
+    j->>'$.created_at' AS created_at, j->>'$.author_id' AS author_id,
+    CASE WHEN json_type(j, '$.is_deleted') <> 'NULL' THEN (j->'$.is_deleted')::VARCHAR END AS is_deleted,
+    CASE WHEN json_type(j, '$.author') <> 'NULL' THEN (j->'$.author')::VARCHAR END AS author,
+    CASE WHEN json_type(j, '$.replies') <> 'NULL' THEN (j->'$.replies')::VARCHAR END AS replies
+FROM c
+"""

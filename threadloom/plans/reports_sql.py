@@ -171,3 +171,17 @@ UNION ALL SELECT 'ready_comments', (SELECT count(*) FROM ready_comments)::BIGINT
 UNION ALL SELECT 'ready_comment_authors',
     (SELECT count(*) FROM comment_latest WHERE NOT (id IS NOT NULL AND {visible_sql('deleted_at')}))::BIGINT
 """
+
+RAW_TO_READY_SQL = READY_CTES + f"""
+SELECT 'ready_posts' AS table_name, (SELECT count(*) FROM ready_posts)::BIGINT AS row_count
+UNION ALL SELECT 'ready_post_authors',
+    (SELECT count(*) FROM post_latest WHERE NOT (id IS NOT NULL AND {visible_sql('deleted_at')}))::BIGINT
+UNION ALL SELECT 'ready_post_communities', (SELECT count(DISTINCT coalesce(s->>'$.id', chr(0))) FROM retained_posts)::BIGINT
+UNION ALL SELECT 'ready_comments', (SELECT count(*) FROM ready_comments)::BIGINT
+UNION ALL SELECT 'ready_comment_authors',
+    (SELECT count(*) FROM comment_latest WHERE NOT (id IS NOT NULL AND {visible_sql('deleted_at')}))::BIGINT
+"""
+
+STREAM_WINDOW_COMMENTS_SQL = READY_CTES + """
+SELECT fetch_at, id, post_id, created_at, author_id, offset_us FROM in_window
+"""

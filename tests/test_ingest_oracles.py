@@ -2,7 +2,7 @@
 
 import pytest
 
-from threadloom.plans import ingest, ingest_sql, versions
+from threadloom.plans import ingest, ingest_sql, pipeline, versions
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -25,6 +25,7 @@ CASES = [
     ("post_version_conflicts", versions.post_version_conflicts, ingest_sql.POST_VERSION_CONFLICTS_SQL, ()),
     ("landing_quality_daily", versions.landing_quality_daily, ingest_sql.LANDING_QUALITY_DAILY_SQL, ()),
     ("comment_version_changes", versions.comment_version_changes, ingest_sql.COMMENT_VERSION_CHANGES_SQL, ()),
+    ("landed_to_ready", pipeline.landed_to_ready, ingest_sql.LANDED_TO_READY_SQL, ()),
 ]
 
 

@@ -7,7 +7,7 @@ recursive CTE that carries the cursors already visited.
 
 from __future__ import annotations
 
-from threadloom.plans.ready_sql import WHITE_SPACE_CLASS, deleted_sql
+from threadloom.plans.ready_sql import AUTHOR_OUT, READY_CTES, WHITE_SPACE_CLASS, author_cols_sql, deleted_sql, visible_sql
 
 _WS = f"[{WHITE_SPACE_CLASS}]"
 
@@ -320,3 +320,57 @@ SELECT s.post_id,
     s.comment_fetched OR s.post_id IN (SELECT requested_id FROM complete) AS comment_fetched
 FROM seeded s
 """
+
+
+def _post_author(b: str) -> str:
+    post = f"(CASE WHEN json_exists({b}, '$.post') THEN json_extract({b}, '$.post') ELSE {b}::JSON END)"
+    return f"(CASE WHEN json_type({post}, '$.author') = 'OBJECT' THEN json_extract({post}, '$.author') END)"
+
+
+STREAM_LATEST_AUTHORS_SQL = f"""
+WITH RECURSIVE
+responses AS (
+    SELECT fetch_at, {keyed_sql('body')} AS container_id, CASE WHEN coalesce(json_valid(body), false) THEN body END AS jb
+    FROM post_responses
+),
+pocc AS (
+    SELECT container_id, fetch_at, {author_cols_sql(_post_author('jb'))}
+    FROM responses WHERE container_id IS NOT NULL
+),
+pages AS (SELECT fetch_at, CASE WHEN coalesce(json_valid(body), false) THEN body END AS jb FROM comment_pages),
+tree(fetch_at, node) AS (
+    SELECT p.fetch_at, e.value FROM pages p, json_each(p.jb, '$.comments') e WHERE json_type(p.jb, '$.comments') = 'ARRAY'
+    UNION ALL
+    SELECT t.fetch_at, r.value FROM tree t, json_each(t.node, '$.replies') r WHERE json_type(t.node, '$.replies') = 'ARRAY'
+),
+cocc AS (
+    SELECT node->>'$.id' AS container_id, fetch_at,
+        {author_cols_sql("(CASE WHEN json_type(node, '$.author') = 'OBJECT' THEN node->'$.author' END)")}
+    FROM tree
+),
+occ AS (SELECT * FROM pocc UNION ALL SELECT * FROM cocc)
+SELECT {AUTHOR_OUT}, {visible_sql('deleted_at')} AS deleted FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetch_at DESC, container_id DESC NULLS LAST) AS rn
+    FROM occ WHERE id IS NOT NULL
+) WHERE rn = 1
+"""
+
+
+def _ready_counts_over(posts_sql: str, comments_sql: str) -> str:
+    ctes = READY_CTES.replace("FROM raw_posts", "FROM merged_posts").replace("FROM raw_comments", "FROM merged_comments")
+    body = ctes.split("WITH RECURSIVE", 1)[1]
+    return (
+        f"WITH RECURSIVE merged_posts AS (SELECT * FROM ({posts_sql})),\n"
+        f"merged_comments AS (SELECT * FROM ({comments_sql})),\n" + body + f"""
+SELECT 'ready_posts' AS table_name, (SELECT count(*) FROM ready_posts)::BIGINT AS row_count
+UNION ALL SELECT 'ready_post_authors',
+    (SELECT count(*) FROM post_latest WHERE NOT (id IS NOT NULL AND {visible_sql('deleted_at')}))::BIGINT
+UNION ALL SELECT 'ready_post_communities', (SELECT count(DISTINCT coalesce(s->>'$.id', chr(0))) FROM retained_posts)::BIGINT
+UNION ALL SELECT 'ready_comments', (SELECT count(*) FROM ready_comments)::BIGINT
+UNION ALL SELECT 'ready_comment_authors',
+    (SELECT count(*) FROM comment_latest WHERE NOT (id IS NOT NULL AND {visible_sql('deleted_at')}))::BIGINT
+"""
+    )
+
+
+LANDED_TO_READY_SQL = _ready_counts_over(INGEST_POSTS_SQL, INGEST_COMMENTS_SQL)

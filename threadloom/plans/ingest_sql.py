@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ingest, ledger, chain and version jobs.
+"""Independent SQL (DuckDB) for the ingest, ledger, chain and version jobs.
 
 Landed tables ``post_responses`` and ``comment_pages``, the ledger ``fetch_status`` and
 ``id_lines`` are registered as views beside the raw tables. Chains are followed with a

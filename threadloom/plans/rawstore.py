@@ -382,7 +382,7 @@ def community_renames_of(raw_posts: DataFrame) -> DataFrame:
     )
 
 
-# ---- validity and the raw contract -------------------------------------------------
+# ---- validity and the raw-store schema ------------------------------------------------
 
 # Payload column and row key of each table whose payloads are validated.
 PAYLOAD_TABLES = {

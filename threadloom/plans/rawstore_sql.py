@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the raw-store inspection jobs."""
+"""Independent SQL (DuckDB) for the raw-store inspection jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ready tables, used by the tests as an oracle.
+"""Independent SQL (DuckDB dialect) stating what the ready tables hold; the tests compare the jobs with it.
 
 The tables ``raw_posts`` and ``raw_comments`` are registered as views. The SQL walks the
 JSON with DuckDB's own functions and a recursive CTE, so it shares no parsing code with

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the audits and reports, built on the ready-table CTEs."""
+"""Independent SQL (DuckDB) for the audits and reports, built on the ready-table CTEs."""
 
 from __future__ import annotations
 

@@ -7,8 +7,8 @@ keys ``(requested_id, page_cursor)`` and the chain is walked by pointer doubling
 1. ``hop[0]`` maps each page to its successor; ``hop[k+1] = hop[k] . hop[k]`` (one join
    per level, ``ceil(log2(longest possible chain))`` levels);
 2. starting from every first page at step 0, each level ``k`` (high to low) adds the page
-   ``2**k`` steps further for every page already reached, which enumerates exactly the
-   pages of the chain with their step numbers (a cycle stops at twice the group size);
+   ``2**k`` steps further for every page already reached, keeping each page's earliest
+   step, which enumerates exactly the pages of the chain with their step numbers;
 3. the first step at which each page is reached orders the chain; its last page tells why
    the chain ended.
 
@@ -125,9 +125,12 @@ def resolve_chains(facts: DataFrame, materialize: bool = True) -> tuple[DataFram
         joined = walk.join(h, "k", "left")
         here = F.struct(F.col("k").alias("k"), F.col("t").alias("t"))
         ahead = F.struct(F.col("to").alias("k"), (F.col("t") + F.lit(2**level)).alias("t"))
-        walk = joined.select(
+        stepped = joined.select(
             F.explode(F.when(F.col("to").isNotNull(), F.array(here, ahead)).otherwise(F.array(here))).alias("w")
         ).select("w.k", "w.t")
+        # Only a page's earliest step matters: a later visit (around a cycle) can reach
+        # nothing sooner. Keeping one row per page bounds the walk by the page count.
+        walk = stepped.groupBy("k").agg(F.min("t").alias("t"))
     walk = keep(walk)
 
     first_visit = walk.groupBy("k").agg(F.min("t").alias("t"))

@@ -21,7 +21,7 @@ from threadloom.operators.ledger import ledger_mark, ledger_pending, ledger_seed
 from threadloom.session import new_run_dir
 from threadloom.sources.appendonly import AppendOnlyTable, LedgerSnapshots
 from threadloom.sources.idlists import id_list_scan
-from threadloom.sources.store import read_table, table_path
+from threadloom.sources.store import read_table, spread, table_path
 
 RAW_POST_COLUMNS = ["post_id", "fetch_at", "raw_data"]
 RAW_COMMENT_COLUMNS = ["comment_id", "post_id", "fetch_at", "raw_data"]
@@ -199,9 +199,10 @@ def page_ingest_counts(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def unreachable_pages(spark: SparkSession, store_dir: str) -> DataFrame:
     """Landed comment pages that no chain uses, with why: no_chain, duplicate or orphan."""
-    from threadloom.session import cut_lineage
-
-    pages = cut_lineage(_landed(spark, store_dir, "comment_pages").withColumn("_row", F.monotonically_increasing_id()))
+    # Row ids are taken at the file scan, whose splits and row order are the same every
+    # time it runs, so both uses below (and any recomputed task) see the same ids.
+    scan = spark.read.parquet(table_path(store_dir, "comment_pages"))
+    pages = spread(scan.withColumn("_row", F.monotonically_increasing_id()))
     chosen = choose_pages(pages, row_id="_row")
     facts = page_facts(chosen)
     reached, status = resolve_chains(facts)

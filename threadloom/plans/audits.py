@@ -59,19 +59,24 @@ def deletion_audit_of(b: ReadyBuild) -> DataFrame:
 
 
 def _removal_counts(rows: DataFrame, authors: DataFrame, kind: str) -> DataFrame:
+    """One row of author and row counts for one kind, from a single aggregate.
+
+    Snapshot rows and content rows are tagged and unioned, then counted together with
+    ``count_if``, so both sides are scanned once and no join of results is needed.
+    """
     flagged = authors.withColumn("_x", F.col("deleted") & F.col("id").isNotNull())
-    author_counts = flagged.agg(
-        F.count_if(F.col("_x")).alias("authors_excluded"), F.count_if(~F.col("_x")).alias("authors_retained")
-    )
     deleted_ids = flagged.where("_x").select(F.col("id").alias("_did"), F.lit(True).alias("_hit"))
     marked = rows.join(deleted_ids, rows["author_id"] == deleted_ids["_did"], "left")
-    row_counts = marked.agg(
-        F.count_if(F.col("_hit").isNotNull()).alias("rows_excluded"),
-        F.count_if(F.col("_hit").isNull()).alias("rows_retained"),
-    )
-    return author_counts.crossJoin(row_counts).select(
-        F.lit(kind).alias("kind"), "authors_excluded", "authors_retained", "rows_excluded", "rows_retained"
+    tagged = flagged.select(F.lit(True).alias("_author"), F.col("_x").alias("_flag")).unionByName(
+        marked.select(F.lit(False).alias("_author"), F.col("_hit").isNotNull().alias("_flag"))
     )
+    a, fl = F.col("_author"), F.col("_flag")
+    return tagged.agg(
+        F.count_if(a & fl).alias("authors_excluded"),
+        F.count_if(a & ~fl).alias("authors_retained"),
+        F.count_if(~a & fl).alias("rows_excluded"),
+        F.count_if(~a & ~fl).alias("rows_retained"),
+    ).select(F.lit(kind).alias("kind"), "authors_excluded", "authors_retained", "rows_excluded", "rows_retained")
 
 
 def author_removal_audit_of(b: ReadyBuild) -> DataFrame:

@@ -200,16 +200,14 @@ def approx_top_commenters_of(b: ReadyBuild, share: float = 0.01) -> DataFrame:
     """Authors with more than ``share`` of the in-window comments.
 
     Per-author counts combine map-side before the shuffle, so the reduced table holds one
-    row per author; the threshold is a one-row aggregate joined on. Counts are exact, which
-    is within any counting-error bound.
+    row per author; the threshold comes from the total row count, a single number. Counts
+    are exact, which is within any counting-error bound.
     """
     rows = b.ready_comments.where(F.col("author_id").isNotNull())
+    total = rows.count()
     counts = rows.groupBy("author_id").agg(F.count(F.lit(1)).alias("n"))
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("n") > F.col("_total") * F.lit(share))
-        .select("author_id", F.col("n").cast("double").alias("comments_est"))
+    return counts.where(F.col("n") > F.lit(total * share)).select(
+        "author_id", F.col("n").cast("double").alias("comments_est")
     )
 
 

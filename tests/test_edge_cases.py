@@ -258,3 +258,21 @@ def test_further_payload_keys_as_columns(spark):
     assert json.loads(got["r3"]) == {"a": 1} and got["r1"] is None and got["r2"] is None
     texts = spark.createDataFrame([(json.dumps(body["post"]),)], "t string")
     assert discover_keys(texts, "t", ["id", "title"]) == sorted(set(body["post"]) - {"id", "title"})
+
+
+def test_strict_ingest_raises_on_bad_chain(spark, tmp_path):
+    from threadloom.plans.ingest import IngestRun
+
+    store = str(tmp_path / "store")
+    spark.createDataFrame([("p1", False, False)], "post_id string, post_fetched boolean, comment_fetched boolean").write.parquet(f"{store}/fetch_status.parquet")
+    spark.createDataFrame([(1, "l.csv", 1, "p1")], "line_id long, list_name string, line_no long, line string").write.parquet(f"{store}/id_lines.parquet")
+    spark.createDataFrame([], "post_id string, fetch_at timestamp, raw_data string").write.parquet(f"{store}/raw_posts.parquet")
+    spark.createDataFrame([], "comment_id string, post_id string, fetch_at timestamp, raw_data string").write.parquet(f"{store}/raw_comments.parquet")
+    page = json.dumps({"comments": [{"id": "c1", "post_id": "p1"}], "has_more": True})
+    pages = spark.createDataFrame([("p1", None, T0, page)], "requested_id string, page_cursor string, fetch_at timestamp, body string")
+    lenient = IngestRun(spark, store, str(tmp_path / "w1"))
+    assert [r.status for r in lenient.ingest_comments(pages).collect()] == ["missing_cursor"]
+    assert [r.comment_id for r in lenient.comments.read().collect()] == ["c1"]
+    assert lenient.ledger.current().collect()[0].comment_fetched is False
+    with pytest.raises(ValueError, match="p1"):
+        IngestRun(spark, store, str(tmp_path / "w2"), strict=True).ingest_comments(pages)

@@ -30,7 +30,10 @@ RAW_COMMENT_COLUMNS = ["comment_id", "post_id", "fetch_at", "raw_data"]
 class IngestRun:
     """Raw tables and ledger of one ingest workspace."""
 
-    def __init__(self, spark: SparkSession, store_dir: str, work_dir: str | None = None):
+    def __init__(self, spark: SparkSession, store_dir: str, work_dir: str | None = None, strict: bool = False):
+        """``strict`` makes a run fail on a chain that is not complete or a response without a
+        post id (after storing what it could), instead of reporting it and leaving it pending."""
+        self.strict = strict
         self.spark = spark
         self.store_dir = store_dir
         self.work_dir = work_dir or new_run_dir(spark, "ingest")
@@ -65,6 +68,7 @@ class IngestRun:
         self.ledger.publish(ledger_mark(seeded, complete, "comment"))
         report = status.where(F.col("status") != "complete")
         self.reports["comment_chains"] = report
+        self._fail_if_strict(report, "requested_id", "comment chains not complete")
         return report
 
     def ingest_posts(self, responses: DataFrame) -> DataFrame:
@@ -78,8 +82,16 @@ class IngestRun:
         self.ledger.publish(ledger_mark(seeded, done, "post"))
         report = keyed.where(~F.col("ok")).select("requested_id", "fetch_at")
         self.reports["post_errors"] = report
+        self._fail_if_strict(report, "requested_id", "post responses without a post id")
         return report
 
+    def _fail_if_strict(self, report: DataFrame, key: str, what: str) -> None:
+        if not self.strict:
+            return
+        first = [r[key] for r in report.select(key).limit(5).collect()]
+        if first:
+            raise ValueError(f"{what}: {', '.join(map(str, first))}")
+
 
 def _landed(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     return read_table(spark, store_dir, name)

@@ -25,6 +25,7 @@ CASES = [
     ("incomplete_window_posts", reports.incomplete_window_posts, reports_sql.INCOMPLETE_WINDOW_POSTS_SQL),
     ("author_status_conflicts", reports.author_status_conflicts, reports_sql.AUTHOR_STATUS_CONFLICTS_SQL),
     ("raw_to_ready", pipeline.raw_to_ready, reports_sql.RAW_TO_READY_SQL),
+    ("comment_activity_daily", reports.comment_activity_daily, reports_sql.COMMENT_ACTIVITY_DAILY_SQL),
 ]
 
 

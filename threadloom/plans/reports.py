@@ -267,3 +267,19 @@ def approx_comment_delay_quantiles(spark: SparkSession, store_dir: str) -> DataF
 def approx_top_commenters(spark: SparkSession, store_dir: str) -> DataFrame:
     """Authors holding more than 1% of the in-window comments."""
     return approx_top_commenters_of(build_from_store(spark, store_dir, materialize=True))
+
+
+def comment_activity_daily_of(b: ReadyBuild) -> DataFrame:
+    """Per UTC day of comment creation: in-window comments, distinct commenters, posts commented."""
+    c = b.ready_comments.withColumn("_us", instant_micros(F.col("created_at"))).where(F.col("_us").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.col("_us") / F.lit(86_400 * 1_000_000)).cast("int"))
+    return c.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_distinct("author_id").alias("commenters"),
+        F.count_distinct("post_id").alias("posts"),
+    )
+
+
+def comment_activity_daily(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per UTC day: in-window comments written that day, distinct commenters, posts commented on."""
+    return comment_activity_daily_of(build_from_store(spark, store_dir, materialize=True))

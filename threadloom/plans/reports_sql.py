@@ -185,3 +185,10 @@ UNION ALL SELECT 'ready_comment_authors',
 STREAM_WINDOW_COMMENTS_SQL = READY_CTES + """
 SELECT fetch_at, id, post_id, created_at, author_id, offset_us FROM in_window
 """
+
+COMMENT_ACTIVITY_DAILY_SQL = READY_CTES + """
+SELECT (created_at::TIMESTAMPTZ AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS comments,
+    count(DISTINCT author_id)::BIGINT AS commenters, count(DISTINCT post_id)::BIGINT AS posts
+FROM ready_comments WHERE created_at IS NOT NULL
+GROUP BY 1
+"""

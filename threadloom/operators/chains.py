@@ -94,12 +94,10 @@ def resolve_chains(facts: DataFrame, materialize: bool = True) -> tuple[DataFram
     """
     keep = cut_lineage if materialize else (lambda d: d)
     facts = keep(facts.select("requested_id", "page_cursor", "valid", "has_more", "next_cursor", "comments"))
-    nodes = keep(
-        facts.select(
-            _key("requested_id", "page_cursor").alias("k"),
-            F.when(F.col("valid") & F.col("has_more") & F.col("next_cursor").isNotNull(),
-                   _key("requested_id", "next_cursor")).alias("want"),
-        )
+    nodes = facts.select(
+        _key("requested_id", "page_cursor").alias("k"),
+        F.when(F.col("valid") & F.col("has_more") & F.col("next_cursor").isNotNull(),
+               _key("requested_id", "next_cursor")).alias("want"),
     )
     keys = nodes.select(F.col("k").alias("_t"))
     hop = keep(

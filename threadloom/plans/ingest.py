@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from threadloom.operators.chains import choose_pages, page_facts, resolve_chains
 from threadloom.operators.landed import comment_page_explode, new_raw_comments, new_raw_posts, post_response_rows
 from threadloom.operators.ledger import ledger_mark, ledger_pending, ledger_seed
-from threadloom.session import new_run_dir
+from threadloom.session import cut_lineage, new_run_dir
 from threadloom.sources.appendonly import AppendOnlyTable, LedgerSnapshots
 from threadloom.sources.idlists import id_list_scan
 from threadloom.sources.store import read_table, spread, table_path
@@ -55,7 +55,9 @@ class IngestRun:
         seeded = self.seeded()
         pending = ledger_pending(seeded, "comment").select(F.col("post_id").alias("_pending"))
         mine = pages.join(pending, pages["requested_id"] == pending["_pending"], "left_semi")
-        chosen = choose_pages(mine)
+        # The chosen page per key feeds both the chain walk and the explode of reached pages;
+        # choosing sorts the page bodies, so it is done once and written.
+        chosen = cut_lineage(choose_pages(mine), "chosen-pages")
         facts = page_facts(chosen)
         reached, status = resolve_chains(facts)
         on_chain = chosen.alias("p").join(

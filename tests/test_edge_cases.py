@@ -276,3 +276,28 @@ def test_strict_ingest_raises_on_bad_chain(spark, tmp_path):
     assert lenient.ledger.current().collect()[0].comment_fetched is False
     with pytest.raises(ValueError, match="p1"):
         IngestRun(spark, store, str(tmp_path / "w2"), strict=True).ingest_comments(pages)
+
+
+def test_id_list_files_are_read_and_numbered(spark, tmp_path):
+    import csv
+
+    from threadloom.sources.idlists import read_id_list_files
+
+    folder = tmp_path / "lists"
+    folder.mkdir()
+    texts = {
+        "ids_a.csv": "post_id\n  p1 \np2,from_feed\n\n\"p3,x\"\nP1\n",
+        "ids_b.csv": "p2\n\t\n,x\np4\n",
+    }
+    for name, text in texts.items():
+        (folder / name).write_text(text)
+    lines = read_id_list_files(spark, str(folder)).orderBy("line_id").collect()
+    want = []
+    for name in sorted(texts):
+        for i, line in enumerate(texts[name].split("\n")[:-1], start=1):
+            want.append((name, i, line))
+    assert [(r.list_name, r.line_no, r.line) for r in lines] == want
+    assert [r.line_id for r in lines] == list(range(1, len(want) + 1))
+    ids = [r.post_id for r in id_list_scan(read_id_list_files(spark, str(folder))).orderBy("line_id").collect()]
+    expected = [next(csv.reader([ln]))[0].strip() for _, _, ln in want if ln and next(csv.reader([ln]), [""])[0].strip()]
+    assert ids == expected

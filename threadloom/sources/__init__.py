@@ -9,7 +9,7 @@ from threadloom.sources.store import (
     table_path,
     write_table,
 )
-from threadloom.sources.idlists import id_list_scan
+from threadloom.sources.idlists import id_list_scan, read_id_list_files
 
 __all__ = [
     "RAW_REQUIRED_COLUMNS",
@@ -20,4 +20,5 @@ __all__ = [
     "table_path",
     "write_table",
     "id_list_scan",
+    "read_id_list_files",
 ]

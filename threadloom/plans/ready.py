@@ -11,7 +11,9 @@ The order of the steps is part of the result:
 
 ``ReadyBuild`` builds each intermediate once. The parsed posts and the flattened comment
 occurrences are the expensive parts (JSON parsing); with ``materialize=True`` they are
-written once to the shared checkpoint folder and every output reads them from there.
+written once to the shared checkpoint folder and every output reads them from there, as are
+the other intermediates that feed more than one output (retained posts, window-kept
+comments, both author snapshot tables), so no join or aggregate runs twice.
 """
 
 from __future__ import annotations
@@ -94,8 +96,8 @@ class ReadyBuild:
         self.validate_json = validate_json
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return cut_lineage(df) if self.materialize else df
+    def _keep(self, df: DataFrame, label: str = "ready") -> DataFrame:
+        return cut_lineage(df, label) if self.materialize else df
 
     # ---- posts -------------------------------------------------------------------
     @cached_property
@@ -116,11 +118,11 @@ class ReadyBuild:
     @cached_property
     def post_author_snapshots(self) -> DataFrame:
         """Latest author snapshot per id over live posts, before removal, with ``deleted``."""
-        return latest_authors(self.live_posts, "id")
+        return self._keep(latest_authors(self.live_posts, "id"), "post-authors")
 
     @cached_property
     def retained_posts(self) -> DataFrame:
-        return drop_rows_by_deleted_authors(self.live_posts, self.post_author_snapshots)
+        return self._keep(drop_rows_by_deleted_authors(self.live_posts, self.post_author_snapshots), "retained-posts")
 
     @cached_property
     def ready_posts(self) -> DataFrame:
@@ -194,11 +196,11 @@ class ReadyBuild:
     @cached_property
     def window_kept(self) -> DataFrame:
         """Live occurrences kept by the window rule (an id with any in-window copy)."""
-        return keep_ids_with_window_copy(self.live_comments, self.in_window)
+        return self._keep(keep_ids_with_window_copy(self.live_comments, self.in_window), "window-kept")
 
     @cached_property
     def comment_author_snapshots(self) -> DataFrame:
-        return latest_authors(self.window_kept, "id")
+        return self._keep(latest_authors(self.window_kept, "id"), "comment-authors")
 
     @cached_property
     def ready_comments(self) -> DataFrame:

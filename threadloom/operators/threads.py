@@ -11,7 +11,7 @@ Every output occurrence carries:
 * ``depth`` (0 for the raw row's comment), ``pos`` (its position within its level),
 * ``parent_pos`` / ``parent_id`` (the holding comment's position and id; null at depth 0),
 * ``list_index`` (0-based index in the parent's ``replies`` list),
-* ``path`` (positions of its ancestors, root first), and
+* ``path`` (positions of its ancestors, root first; empty unless ``keep_path``), and
 * the parsed comment fields, without ``replies`` unless ``keep_replies`` is set,
 * optionally chosen fields of its parent (``parent_<field>``) and its own JSON text.
 """
@@ -68,6 +68,7 @@ def tree_nodes(
     count_replies: bool = False,
     parent_fields: list[str] | None = None,
     keep_text: bool = False,
+    keep_path: bool = False,
 ) -> Column:
     """Array of all comment occurrences of one tree, walked breadth first.
 
@@ -121,7 +122,7 @@ def tree_nodes(
                         p["n"]["id"],
                         p["root_id"],
                         k,
-                        F.concat(p["path"], F.array(p["pos"])),
+                        F.concat(p["path"], F.array(p["pos"])) if keep_path else empty_path,
                         parse(r),
                         _parent_info(schema, parent_fields, p["n"]),
                         own_text(r),
@@ -152,6 +153,7 @@ def flatten_trees(
     count_replies: bool = False,
     parent_fields: list[str] | None = None,
     keep_text: bool = False,
+    keep_path: bool = False,
 ) -> DataFrame:
     """One row per comment occurrence of every tree in ``raw``.
 
@@ -162,7 +164,7 @@ def flatten_trees(
     """
     carry = carry if carry is not None else ["fetch_at"]
     schema = comment_struct(entities_as_json=entities_as_json, fields=fields)
-    nodes = tree_nodes(F.col(json_col), schema, max_depth, keep_replies, count_replies, parent_fields, keep_text)
+    nodes = tree_nodes(F.col(json_col), schema, max_depth, keep_replies, count_replies, parent_fields, keep_text, keep_path)
     exploded = raw.select(*carry, F.explode(nodes).alias("o"))
     node_fields = [f.name for f in schema.fields if keep_replies or f.name != "replies"]
     if count_replies:

@@ -157,7 +157,11 @@ def subtree_sizes_of(raw_comments: DataFrame) -> DataFrame:
     hot however large a thread is.
     """
     flat = flatten_trees(
-        raw_comments.select(F.col("comment_id").alias("_row"), "raw_data"), carry=["_row"], max_depth=None, fields=[]
+        raw_comments.select(F.col("comment_id").alias("_row"), "raw_data"),
+        carry=["_row"],
+        max_depth=None,
+        fields=[],
+        keep_path=True,
     )
     below = (
         flat.select("_row", "depth", F.posexplode("path").alias("_level", "_pos"))

@@ -26,6 +26,7 @@ CASES = [
     ("author_status_conflicts", reports.author_status_conflicts, reports_sql.AUTHOR_STATUS_CONFLICTS_SQL),
     ("raw_to_ready", pipeline.raw_to_ready, reports_sql.RAW_TO_READY_SQL),
     ("comment_activity_daily", reports.comment_activity_daily, reports_sql.COMMENT_ACTIVITY_DAILY_SQL),
+    ("thread_depth_profile", reports.thread_depth_profile, reports_sql.THREAD_DEPTH_PROFILE_SQL),
 ]
 
 

@@ -202,9 +202,14 @@ class ReadyBuild:
     def comment_author_snapshots(self) -> DataFrame:
         return self._keep(latest_authors(self.window_kept, "id"), "comment-authors")
 
+    @cached_property
+    def comments_by_live_authors(self) -> DataFrame:
+        """Window-kept occurrences whose author is not deleted, with all their columns."""
+        return drop_rows_by_deleted_authors(self.window_kept, self.comment_author_snapshots)
+
     @cached_property
     def ready_comments(self) -> DataFrame:
-        kept = drop_rows_by_deleted_authors(self.window_kept, self.comment_author_snapshots)
+        kept = self.comments_by_live_authors
         return kept.select(*READY_COMMENT_COLUMNS, *[F.col("x_" + k).alias(k) for k in self.comment_extra])
 
     @cached_property

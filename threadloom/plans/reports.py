@@ -283,3 +283,16 @@ def comment_activity_daily_of(b: ReadyBuild) -> DataFrame:
 def comment_activity_daily(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per UTC day: in-window comments written that day, distinct commenters, posts commented on."""
     return comment_activity_daily_of(build_from_store(spark, store_dir, materialize=True))
+
+
+def thread_depth_profile_of(b: ReadyBuild) -> DataFrame:
+    """Per retained post and reply depth: its in-window comment rows at that depth."""
+    posts = b.ready_posts.select(F.col("id").alias("_pid"))
+    c = b.comments_by_live_authors
+    on_posts = c.join(posts, c["post_id"] == posts["_pid"], "left_semi")
+    return on_posts.groupBy("post_id", "depth").agg(F.count(F.lit(1)).alias("comments"))
+
+
+def thread_depth_profile(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per retained post and reply depth (0-5): in-window comments at that depth."""
+    return thread_depth_profile_of(build_from_store(spark, store_dir, materialize=True))

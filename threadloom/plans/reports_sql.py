@@ -192,3 +192,11 @@ SELECT (created_at::TIMESTAMPTZ AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGI
 FROM ready_comments WHERE created_at IS NOT NULL
 GROUP BY 1
 """
+
+THREAD_DEPTH_PROFILE_SQL = READY_CTES + """
+SELECT k.post_id, k.depth::INT AS depth, count(*)::BIGINT AS comments
+FROM kept k
+WHERE NOT EXISTS (SELECT 1 FROM comment_deleted d WHERE d.id = k.author_id)
+    AND k.post_id IN (SELECT id FROM ready_posts)
+GROUP BY k.post_id, k.depth
+"""

@@ -25,6 +25,7 @@ CASES = [
     ("deleted_authors", rawstore.deleted_authors, rawstore_sql.DELETED_AUTHORS_SQL, ()),
     ("author_karma_change", rawstore.author_karma_change, rawstore_sql.AUTHOR_KARMA_CHANGE_SQL, ()),
     ("community_renames", rawstore.community_renames, rawstore_sql.COMMUNITY_RENAMES_SQL, ()),
+    ("author_first_seen", rawstore.author_first_seen, rawstore_sql.AUTHOR_FIRST_SEEN_SQL, ()),
     ("raw_json_validate", rawstore.raw_json_validate, rawstore_sql.RAW_JSON_VALIDATE_SQL, ()),
     ("raw_store_check", rawstore.raw_store_check, rawstore_sql.RAW_STORE_CHECK_SQL, ()),
 ]

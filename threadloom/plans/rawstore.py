@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from threadloom.functions.flags import deleted_flag
 from threadloom.functions.jsontext import json_kind, json_preview, json_valid
+from threadloom.functions.times import instant_micros
 from threadloom.operators.payloads import (
     AUTHOR_COLUMNS,
     author_deleted,
@@ -369,6 +370,37 @@ def author_karma_change_of(occ: DataFrame) -> DataFrame:
     )
 
 
+def author_first_seen_of(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
+    """Per author id: first snapshot fetch, earliest own post or comment, and their counts."""
+    occ = author_occurrences(raw_posts, raw_comments).where(F.col("id").isNotNull())
+    seen = occ.groupBy("id").agg(F.min("fetch_at").alias("first_fetch_at"))
+    posts = expand_posts(raw_posts.select("fetch_at", "raw_data")).select(
+        F.col("author_id").alias("id"), F.lit(1).alias("_p"), F.lit(0).alias("_c"), instant_micros(F.col("created_at")).alias("_us")
+    )
+    flat = flatten_trees(raw_comments, carry=[], max_depth=None, fields=["author_id", "created_at"])
+    comments = flat.select(
+        F.col("author_id").alias("id"), F.lit(0).alias("_p"), F.lit(1).alias("_c"), instant_micros(F.col("created_at")).alias("_us")
+    )
+    written = (
+        posts.unionByName(comments)
+        .where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.timestamp_micros(F.min("_us")).alias("first_content_at"),
+            F.sum("_p").cast("long").alias("posts"),
+            F.sum("_c").cast("long").alias("comments"),
+        )
+    )
+    both = seen.join(written, "id", "full")
+    return both.select(
+        "id",
+        "first_fetch_at",
+        "first_content_at",
+        F.coalesce("posts", F.lit(0)).cast("long").alias("posts"),
+        F.coalesce("comments", F.lit(0)).cast("long").alias("comments"),
+    )
+
+
 def community_renames_of(raw_posts: DataFrame) -> DataFrame:
     p = expand_posts(raw_posts.select("fetch_at", "raw_data")).where(F.col("submolt.id").isNotNull())
     s = p.select("fetch_at", F.col("submolt.id").alias("id"), F.col("submolt.display_name").alias("display_name"))
@@ -523,6 +555,11 @@ def author_karma_change(spark: SparkSession, store_dir: str) -> DataFrame:
     return author_karma_change_of(occ)
 
 
+def author_first_seen(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per author: first stored snapshot, earliest own post or comment, and how many of each."""
+    return author_first_seen_of(_raw(spark, store_dir, "raw_posts"), _raw(spark, store_dir, "raw_comments"))
+
+
 def community_renames(spark: SparkSession, store_dir: str) -> DataFrame:
     """Communities whose display name changed across stored post snapshots."""
     return community_renames_of(_raw(spark, store_dir, "raw_posts"))

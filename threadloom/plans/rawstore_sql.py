@@ -214,3 +214,21 @@ SELECT fetch_at, j->>'$.id' AS id, j->>'$.post_id' AS post_id, j->>'$.content' A
     CASE WHEN json_type(j, '$.replies') <> 'NULL' THEN (j->'$.replies')::VARCHAR END AS replies
 FROM c
 """
+
+AUTHOR_FIRST_SEEN_SQL = _OCCURRENCES + """
+, seen AS (SELECT id, min(fetch_at) AS first_fetch_at FROM occ WHERE id IS NOT NULL GROUP BY id),
+written AS (
+    SELECT json_extract_string(raw_data, '$.post.author_id') AS id, 1 AS p, 0 AS c,
+        epoch_us(json_extract_string(raw_data, '$.post.created_at')::TIMESTAMPTZ) AS us
+    FROM raw_posts WHERE json_type(raw_data, '$.post') = 'OBJECT'
+    UNION ALL
+    SELECT node->>'$.author_id', 0, 1, epoch_us((node->>'$.created_at')::TIMESTAMPTZ) FROM tree
+),
+w AS (
+    SELECT id, make_timestamp(min(us)) AS first_content_at, sum(p)::BIGINT AS posts, sum(c)::BIGINT AS comments
+    FROM written WHERE id IS NOT NULL GROUP BY id
+)
+SELECT coalesce(s.id, w.id) AS id, s.first_fetch_at, w.first_content_at,
+    coalesce(w.posts, 0)::BIGINT AS posts, coalesce(w.comments, 0)::BIGINT AS comments
+FROM seen s FULL JOIN w ON s.id = w.id
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("unreachable_pages", ingest.unreachable_pages, ingest_sql.UNREACHABLE_PAGES_SQL, ()),
     ("ingest_posts", ingest.ingest_posts, ingest_sql.INGEST_POSTS_SQL, ("raw_data",)),
     ("ingest_comments", ingest.ingest_comments, ingest_sql.INGEST_COMMENTS_SQL, ("raw_data",)),
+    ("next_page_requests", ingest.next_page_requests, ingest_sql.NEXT_PAGE_REQUESTS_SQL, ()),
     ("latest_post_version", versions.latest_post_version, ingest_sql.LATEST_POST_VERSION_SQL, ()),
     ("post_version_conflicts", versions.post_version_conflicts, ingest_sql.POST_VERSION_CONFLICTS_SQL, ()),
     ("landing_quality_daily", versions.landing_quality_daily, ingest_sql.LANDING_QUALITY_DAILY_SQL, ()),

@@ -246,3 +246,39 @@ def ingest_comments(spark: SparkSession, store_dir: str) -> DataFrame:
     run = IngestRun(spark, store_dir)
     run.ingest_comments(_landed(spark, store_dir, "comment_pages"))
     return run.comments.read()
+
+
+def next_page_requests_of(run: IngestRun, pages: DataFrame) -> DataFrame:
+    """The comment page a collector should request next for each post still pending.
+
+    From the landed pages of pending posts, resolved as chains: an incomplete chain asks
+    for the cursor its last page points to; an invalid last page is asked for again (its
+    own cursor); a chain with no first page landed, a missing cursor or a cycle restarts
+    from the first page (cursor null). Complete chains need no request.
+    """
+    seeded = run.seeded()
+    pending = ledger_pending(seeded, "comment").select("post_id")
+    mine = pages.join(pending.select(F.col("post_id").alias("_p")), pages["requested_id"] == F.col("_p"), "left_semi")
+    facts = page_facts(choose_pages(mine))
+    reached, status = resolve_chains(facts)
+    last = reached.groupBy("requested_id").agg(F.max(F.struct("page_no", "page_cursor", "next_cursor")).alias("_l"))
+    s = status.join(last, "requested_id", "left")
+    cursor = (
+        F.when(F.col("status") == "incomplete", F.col("_l.next_cursor"))
+        .when(F.col("status") == "invalid", F.col("_l.page_cursor"))
+        .otherwise(F.lit(None).cast("string"))
+    )
+    known = s.where(F.col("status") != "complete").select(
+        F.col("requested_id").alias("post_id"), "status", cursor.alias("request_cursor"), F.col("pages").alias("pages_reached")
+    )
+    unseen = pending.join(status.select(F.col("requested_id").alias("post_id")), "post_id", "left_anti").select(
+        "post_id", F.lit("not_landed").alias("status"), F.lit(None).cast("string").alias("request_cursor"),
+        F.lit(0).cast("long").alias("pages_reached"),
+    )
+    return known.unionByName(unseen)
+
+
+def next_page_requests(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per post with comments pending: its chain status and the cursor to request next."""
+    run = IngestRun(spark, store_dir)
+    return next_page_requests_of(run, read_table(spark, store_dir, "comment_pages"))

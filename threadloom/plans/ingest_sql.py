@@ -374,3 +374,21 @@ UNION ALL SELECT 'ready_comment_authors',
 
 
 LANDED_TO_READY_SQL = _ready_counts_over(INGEST_POSTS_SQL, INGEST_COMMENTS_SQL)
+
+NEXT_PAGE_REQUESTS_SQL = _SEEDED.replace("WITH ids AS", "WITH RECURSIVE ids AS") + """
+, pending AS (SELECT DISTINCT post_id FROM seeded WHERE NOT comment_fetched),
+pending_pages AS (SELECT * FROM comment_pages WHERE requested_id IN (SELECT post_id FROM pending)),
+""" + chain_ctes("pending_pages") + """
+, last_page AS (
+    SELECT o.requested_id, o.page_cursor, o.nxt FROM on_chain o
+    JOIN (SELECT requested_id, max(page_no) AS m FROM on_chain GROUP BY requested_id) t
+        ON t.requested_id = o.requested_id AND t.m = o.page_no
+)
+SELECT s.requested_id AS post_id, s.status,
+    CASE WHEN s.status = 'incomplete' THEN l.nxt WHEN s.status = 'invalid' THEN l.page_cursor END AS request_cursor,
+    s.pages AS pages_reached
+FROM chain_status s LEFT JOIN last_page l ON l.requested_id = s.requested_id
+WHERE s.status <> 'complete'
+UNION ALL
+SELECT post_id, 'not_landed', NULL, 0 FROM pending WHERE post_id NOT IN (SELECT requested_id FROM chain_status)
+"""

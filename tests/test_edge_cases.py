@@ -301,3 +301,33 @@ def test_id_list_files_are_read_and_numbered(spark, tmp_path):
     ids = [r.post_id for r in id_list_scan(read_id_list_files(spark, str(folder))).orderBy("line_id").collect()]
     expected = [next(csv.reader([ln]))[0].strip() for _, _, ln in want if ln and next(csv.reader([ln]), [""])[0].strip()]
     assert ids == expected
+
+
+def test_next_page_requests_rules(spark, tmp_path):
+    from threadloom.plans.ingest import IngestRun, next_page_requests_of
+
+    store = str(tmp_path / "store")
+    ids = ["gap", "bad", "nocur", "done", "none"]
+    spark.createDataFrame([(i, False, False) for i in ids], "post_id string, post_fetched boolean, comment_fetched boolean").write.parquet(
+        f"{store}/fetch_status.parquet"
+    )
+    spark.createDataFrame([], "line_id long, list_name string, line_no long, line string").write.parquet(f"{store}/id_lines.parquet")
+
+    def page(rid, cur, body):
+        return (rid, cur, T0, json.dumps(body) if isinstance(body, dict) else body)
+
+    rows = [
+        page("gap", None, {"comments": [], "has_more": True, "next_cursor": "k2"}),
+        page("bad", None, {"comments": [], "has_more": True, "next_cursor": "k1"}),
+        page("bad", "k1", '{"comments": ['),
+        page("nocur", None, {"comments": [], "has_more": True}),
+        page("done", None, {"comments": [], "has_more": False}),
+    ]
+    pages = spark.createDataFrame(rows, "requested_id string, page_cursor string, fetch_at timestamp, body string")
+    got = {r.post_id: (r.status, r.request_cursor, r.pages_reached) for r in next_page_requests_of(IngestRun(spark, store, str(tmp_path / "w")), pages).collect()}
+    assert got == {
+        "gap": ("incomplete", "k2", 1),
+        "bad": ("invalid", "k1", 2),
+        "nocur": ("missing_cursor", None, 1),
+        "none": ("not_landed", None, 0),
+    }

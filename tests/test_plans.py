@@ -23,3 +23,15 @@ def test_raw_scan_prunes_columns(spark, small_dir):
     b = ready.build_from_store(spark, small_dir)
     plan = _plan(b.ready_posts)
     assert "ReadSchema: struct<fetch_at:timestamp,raw_data:string>" in plan
+
+
+def test_chain_plans(spark, small_dir):
+    from threadloom.operators.chains import choose_pages, page_facts, resolve_chains
+    from threadloom.sources.store import read_table
+
+    facts = page_facts(choose_pages(read_table(spark, small_dir, "comment_pages")))
+    reached, status = resolve_chains(facts)
+    for df in (reached, status):
+        plan = _plan(df)
+        for op in FORBIDDEN:
+            assert op not in plan

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.llm import quality, secrets, sharding, simhash
+from threadloom.llm import bpe, mixing, quality, repeats, secrets, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +53,24 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its SimHash fingerprint and the smallest id among its near-duplicates."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), "doc_id", "text", shingle=3, radius=2)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, repeated or dropped so that each source's share goes with the root of its bytes."""
+    docs = _table(spark, folder, "documents")
+    return mixing.mix(docs, "source", "text", mixing.source_rates(docs, "source", "text", power=0.5))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of their ids and of the text decoded from them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = bpe.encode(_table(spark, folder, "documents"), "doc_id", "text", tokenizer)
+    digests = encoded.select("doc_id", "ids", F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.size("ids").cast("long").alias("n_tokens"))
+    decoded = bpe.decode(digests, "doc_id", "ids", tokenizer, carry=("n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, how many lie in passages of 35 words found elsewhere too, and a digest of the rest."""
+    cleaned = repeats.remove_repeats(_table(spark, folder, "documents"), "doc_id", "text", window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -18,7 +18,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the space before it, or a run of white space less the last space: pieces never cross these.
 CHUNKS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 TRIE_WORDS = 50_000  # words in one trie
-KNOWN_CHUNKS = 1_000_000  # encodings a task remembers before it starts afresh
+KNOWN_CHUNKS = 600_000  # encodings a task remembers before it starts afresh
 
 
 class Codec:
@@ -43,12 +43,10 @@ class Codec:
             a, b = self.ids[left], self.ids[right]
             self.ranks[a, b] = rank
             self.made.setdefault(self.ids[left + right], (rank, a, b))
-        lengths: dict[str, set[int]] = {}
-        for token in self.ids:
-            lengths.setdefault(token[-2:], set()).add(len(token))
-        #: lengths of the tokens that end in two given characters, longest first
-        self.lengths = {end: sorted(found | {1}, reverse=True) for end, found in lengths.items()}
-        self.longest = max(map(len, self.ids))
+        #: every start of a token: what a path's end can still grow from
+        self.starts = {token[:n] for token in self.ids for n in range(len(token) + 1)}
+        self.states: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+        self.whole: dict[int, bool] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
         # byte-level files write printable bytes as themselves and the others as characters from 256 on
@@ -66,9 +64,6 @@ class Codec:
         Takes the two tokens' merges back, latest first, and looks for a merge across the
         border that would have come before the one taken back. Of equal merges the left one comes first.
         """
-        known = self.pairs.get((a, b))
-        if known is not None:
-            return known
         left, right, joined_left, joined_right = a, b, len(self.ranks), len(self.ranks)
         apart = True
         while True:
@@ -86,16 +81,24 @@ class Codec:
         self.pairs[a, b] = apart
         return apart
 
-    @lru_cache(maxsize=None)
+    def _state(self, end: str) -> tuple[str, list[tuple[int, int]]]:
+        """The longest part of a path's ``end`` that starts a token, and the tokens (with lengths) the path ends in, longest first."""
+        state = end
+        while state not in self.starts:
+            state = state[1:]
+        self.states[end] = state, [(self.ids[state[i:]], len(state) - i) for i in range(len(state)) if state[i:] in self.ids]
+        return self.states[end]
+
     def _whole(self, token: int) -> bool:
         """Whether a token's own characters merge into it."""
         parts = [self.ids[c] for c in self.text[token]]
         while len(parts) > 1:
             rank, at = min((self.ranks.get(p, len(self.ranks)), i) for i, p in enumerate(zip(parts, parts[1:])))
             if rank == len(self.ranks):
-                return False
+                break
             parts[at : at + 2] = [self.ids[self.text[parts[at]] + self.text[parts[at + 1]]]]
-        return parts == [token]
+        self.whole[token] = parts == [token]
+        return self.whole[token]
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Encode distinct words (in the file's byte alphabet) through a trie of them.
@@ -110,9 +113,11 @@ class Codec:
             for c in word:
                 node = node.setdefault(c, {})
             node[""] = word
-        last, tail, stack = [-1], "", [(iter(trie.items()), "")]
+        last, stack = [-1], [(iter(trie.items()), "")]
+        states, pairs, whole = self.states, self.pairs, self.whole
         while stack:
-            c, below = next(stack[-1][0], (None, None))
+            items, state = stack[-1]
+            c, below = next(items, (None, None))
             if c is None:
                 stack.pop()
                 last.pop()
@@ -123,33 +128,50 @@ class Codec:
                     at -= len(self.text[last[at]])
                 yield below, tokens[::-1]
             else:
-                tail, depth = (stack[-1][1] + c)[-self.longest :], len(last)
-                for n in self.lengths.get(tail[-2:], (1,)):
-                    if n > depth:
-                        continue
-                    token = self.ids.get(tail[-n:])
-                    if token is not None and (self._whole(token) if n == depth else self._apart(last[depth - n], token)):
+                depth = len(last)
+                state, ends = states.get(state + c) or self._state(state + c)
+                for token, n in ends:
+                    if n < depth:
+                        fits = pairs.get((last[depth - n], token))
+                        if fits is None:
+                            fits = self._apart(last[depth - n], token)
+                    else:
+                        fits = whole.get(token)
+                        if fits is None:
+                            fits = self._whole(token)
+                    if fits:
                         last.append(token)
                         break
-                stack.append((iter(below.items()), tail))
+                stack.append((iter(below.items()), state))
 
-    def encode(self, texts: list[str], specials: bool) -> list[list[int]]:
-        """Token ids of each text; ``specials``: added tokens' strings in a text become those tokens."""
-        border = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if specials and self.added else None
-        split = [[CHUNKS.findall(part) if k % 2 == 0 else [part] for k, part in enumerate(border.split(t) if border else [t])] for t in texts]
+    def encode(self, texts: Sequence[str], specials: bool) -> Iterator[list[int]]:
+        """Token ids of each text; ``specials``: added tokens' strings in a text become those tokens.
+
+        The texts are read twice: once to encode the words not met before, all in one go, and once to look all words up.
+        """
         if len(self.known) > KNOWN_CHUNKS:
             self.known.clear()
             self.pairs.clear()
-        new = {c for parts in split for chunks in parts[::2] for c in chunks}.difference(self.known)
-        pieces = {c: [p for p, _ in self.split(c)] for c in new}
+            self.states.clear()
+        border = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if specials and self.added else None
+        new: set[str] = set()
+        for text in texts:
+            for part in border.split(text)[::2] if border else [text]:
+                new.update(CHUNKS.findall(part))
+        pieces = {c: [p for p, _ in self.split(c)] for c in new.difference(self.known)}
         words = sorted({p for found in pieces.values() for p in found})
         of_word = dict(chain.from_iterable(self.encode_words(words[i : i + TRIE_WORDS]) for i in range(0, len(words), TRIE_WORDS)))
         for chunk, found in pieces.items():
             self.known[chunk] = tuple(chain.from_iterable(map(of_word.__getitem__, found)))
-        return [
-            list(chain.from_iterable(chain.from_iterable(map(self.known.__getitem__, chunks)) if k % 2 == 0 else [self.added[chunks[0]]] for k, chunks in enumerate(parts)))
-            for parts in split
-        ]
+        del new, pieces, words, of_word
+        for text in texts:
+            ids: list[int] = []
+            for k, part in enumerate(border.split(text) if border else [text]):
+                if k % 2:
+                    ids.append(self.added[part])
+                else:
+                    ids.extend(chain.from_iterable(map(self.known.__getitem__, CHUNKS.findall(part))))
+            yield ids
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -161,7 +183,7 @@ def codec(file: str) -> Codec:
     return Codec(file)
 
 
-def _slices(column: pa.Array, most: int = 8 << 20) -> Iterator[pa.Array]:
+def _slices(column: pa.Array, most: int = 16 << 20) -> Iterator[pa.Array]:
     """Runs of rows of about ``most`` bytes, so that memory follows neither row counts nor text lengths."""
     sizes = np.cumsum(np.fromiter((len(x.as_buffer() or b"") if x.is_valid else 0 for x in column), np.int64, len(column)))
     cuts = [0, *(np.flatnonzero(np.diff(sizes // most)) + 1), len(column)] if len(column) else [0]
@@ -169,8 +191,8 @@ def _slices(column: pa.Array, most: int = 8 << 20) -> Iterator[pa.Array]:
         yield column.slice(a, b - a)
 
 
-def encode(docs: DataFrame, key: str, text: str, tokenizer: str, specials: bool = True) -> DataFrame:
-    """``key`` and ``ids`` (token ids) of every row of ``docs``.
+def encode(docs: DataFrame, key: str, text: str, tokenizer: str, specials: bool = True, decoded: bool = False) -> DataFrame:
+    """``key`` and ``ids`` (token ids) of every row of ``docs``; with ``decoded``, also the text that the ids give back.
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file that the session's own process can
     read; tasks get its content (a megabyte or two). A null text counts as empty and has no
@@ -183,18 +205,23 @@ def encode(docs: DataFrame, key: str, text: str, tokenizer: str, specials: bool
         for batch in it:
             at = 0
             for part in _slices(batch.column(1)):
-                found = codec(file.value).encode([t or "" for t in part.to_pylist()], specials)
-                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.fromiter(chain.from_iterable(found), np.int32, ends[-1])))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), ids], ["key", "ids"])
+                tool = codec(file.value)
+                lists, texts = [], []
+                for ids in tool.encode([t or "" for t in part.to_pylist()], specials):
+                    lists.append(np.array(ids, np.int32))
+                    if decoded:
+                        texts.append(tool.decode(ids))
+                ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+                columns = [batch.column(0).slice(at, len(part)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(lists)))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())] if decoded else columns, ["key", "ids", "text"][: 2 + decoded])
                 at += len(part)
 
     rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
-    return rows.mapInArrow(batches, f"key {rows.schema[0].dataType.simpleString()}, ids array<int>").withColumnRenamed("key", key)
+    return rows.mapInArrow(batches, f"key {rows.schema[0].dataType.simpleString()}, ids array<int>" + ", text string" * decoded).withColumnRenamed("key", key)
 
 
-def decode(encoded: DataFrame, key: str, ids: str, tokenizer: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    """``key``, ``text`` and the ``carry`` columns of every row; null ids give an empty text.
+def decode(encoded: DataFrame, key: str, ids: str, tokenizer: str) -> DataFrame:
+    """``key`` and ``text`` of every row; null ids give an empty text.
 
     Bytes that are not UTF-8, as when a character's tokens were cut, become U+FFFD.
     """
@@ -203,9 +230,8 @@ def decode(encoded: DataFrame, key: str, ids: str, tokenizer: str, carry: tuple[
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in it:
-            texts = [codec(file.value).decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), *batch.columns[1:]], ["text", *batch.schema.names[1:]])
+            texts = [codec(file.value).decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["key", "text"])
 
-    rows = encoded.select(encoded[ids].alias("ids"), encoded[key], *(encoded[c] for c in carry))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[1:])
-    return rows.mapInArrow(batches, f"text string, {fields}")
+    rows = encoded.select(encoded[key].alias("key"), encoded[ids].alias("ids"))
+    return rows.mapInArrow(batches, f"key {rows.schema[0].dataType.simpleString()}, text string").withColumnRenamed("key", key)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +48,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
     moved = edges.join(least, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     return moved.union(least.select("hi", "m")).distinct()
+
+
+def group_names(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``component_id``, the smallest ``first`` in the node's component.
+
+    ``nodes`` has one row for each node, linked or not: ``node`` and ``first`` (nulls are passed over)."""
+    groups = connected_components(links).withColumnRenamed("node", "linked")
+    joined = nodes.join(groups, nodes["node"] == groups["linked"], "left").select("node", "first", F.coalesce("component", "node").alias("group"))
+    return joined.join(joined.groupBy("group").agg(F.min("first").alias("component_id")), "group").select("node", "component_id")
+
+
+def thinned(i: np.ndarray, j: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links among ``n`` items; if there are more links than items, fewer that join the same items."""
+    if len(i) <= n:
+        return i, j
+    label = np.arange(n)
+    while True:  # spread the smallest index along the links
+        before, low = label.copy(), np.minimum(label[i], label[j])
+        np.minimum.at(label, i, low)
+        np.minimum.at(label, j, low)
+        label = label[label]
+        if (label == before).all():
+            break
+    j = np.flatnonzero(label != np.arange(n))
+    return label[j], j

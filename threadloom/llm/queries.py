@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.llm import bpe, mixing, quality, repeats, secrets, sharding, simhash
+from threadloom.llm import bpe, embeddings, licences, mixing, quality, repeats, secrets, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,13 +64,39 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the text decoded from them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe.encode(_table(spark, folder, "documents"), "doc_id", "text", tokenizer)
-    digests = encoded.select("doc_id", "ids", F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.size("ids").cast("long").alias("n_tokens"))
-    decoded = bpe.decode(digests, "doc_id", "ids", tokenizer, carry=("n_tokens", "ids_sha256"))
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = bpe.encode(_table(spark, folder, "documents"), "doc_id", "text", tokenizer, decoded=True)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, how many lie in passages of 35 words found elsewhere too, and a digest of the rest."""
     cleaned = repeats.remove_repeats(_table(spark, folder, "documents"), "doc_id", "text", window=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the places of licence phrases, and the labels of phrases and longer wordings."""
+    found = licences.scan_licences(_table(spark, folder, "documents"), "doc_id", "text")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    words, named = F.col("places.word"), F.col("places.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        joined(named).alias("base_labels"),
+        joined(F.concat(named, F.col("spans.label"))).alias("labels"),
+        "score",
+        "spans",
+    )
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.95 or more, its group, and whether it stands for the group."""
+    linked = embeddings.near_duplicates(_table(spark, folder, "embeddings"), "vec_id", "embedding", threshold=0.95)
+    return linked.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

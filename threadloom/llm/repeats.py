@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from itertools import chain
 
@@ -13,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.session import cut_lineage, new_run_dir
+from threadloom.session import cut_lineage
 
 PACK_BYTES = 2 << 20  # text that a task works on at a time
 REPLY = "stage int, bucket int, pack long, hits binary"
@@ -138,8 +137,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, window: int = 35) -> Da
     probes the index. Around the hits, full windows are compared by longer hashes; those that
     repeat make up the maximal exact repeats. All copies are removed, within a document too.
 
-    Documents travel once, packed and compressed, into a bucketed table in the shared folder.
-    The comparisons get hashes only, each distinct one once for each pack, so a passage
+    Documents are packed and compressed into a table in the shared folder. The comparisons get hashes only, each distinct one once for each pack, so a passage
     that a third of all documents share is no hot key.
 
     Returns ``key``, ``text`` (kept words, joined by a space), ``n_words`` and ``n_removed`` for
@@ -151,9 +149,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, window: int = 35) -> Da
     block = (window + 1) // 2
     inputs = docs.rdd.getNumPartitions()
     buckets = 4 * max(8, inputs)
-    name = f"packs_{uuid.uuid4().hex}"
-    _packed(docs, key, text).write.bucketBy(max(8, inputs), "pack").option("path", new_run_dir(spark, "packs")).saveAsTable(name)
-    packs = spark.table(name)
+    packs = cut_lineage(_packed(docs, key, text), "packs")
     kind = docs.select(docs[key]).schema[0].dataType.simpleString()
 
     def opened(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -207,7 +203,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, window: int = 35) -> Da
                 )
 
     def answered(replies: DataFrame) -> DataFrame:
-        """Each pack beside what the buckets replied to it; the packs stay where they are."""
+        """Each pack beside what the buckets replied to it."""
         lists = replies.groupBy("pack").agg(F.collect_list(F.struct("stage", "bucket", "hits")).alias("replies"))
         return packs.join(lists, "pack", "left").select("pack", "body", "replies")
 

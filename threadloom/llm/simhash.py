@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.llm.components import connected_components
+from threadloom.llm.components import group_names, thinned
 from threadloom.session import cut_lineage
 
 TILE = 2048  # fingerprints on either side of one comparison: 4 million at a time
@@ -65,17 +65,7 @@ def close_pairs(a: np.ndarray, b: np.ndarray | None, radius: int) -> np.ndarray:
         i, j, every = i[i < j], j[i < j], a
     else:
         j, every = j + len(a), np.concatenate([a, b])
-    if len(i) > len(every):
-        label = np.arange(len(every))
-        while True:  # spread the smallest index along the links
-            before, low = label.copy(), np.minimum(label[i], label[j])
-            np.minimum.at(label, i, low)
-            np.minimum.at(label, j, low)
-            label = label[label]
-            if (label == before).all():
-                break
-        j = np.flatnonzero(label != np.arange(len(every)))
-        i = label[j]
+    i, j = thinned(i, j, len(every))
     return np.stack([every[i], every[j]])
 
 
@@ -129,8 +119,5 @@ def near_duplicates(docs: DataFrame, key: str, text: str, shingle: int = 3, radi
     """
     rows = cut_lineage(fingerprints(docs, key, text, shingle), "fingerprints")
     prints = cut_lineage(rows.groupBy("print").agg(F.min("key").alias("first")), "distinct-fingerprints")
-    groups = connected_components(print_links(prints, radius))
-    joined = prints.join(groups, prints["print"] == groups["node"], "left").select("print", "first", F.coalesce("component", "print").alias("group"))
-    named = joined.groupBy("group").agg(F.min("first").alias("component_id"))
-    owner = joined.join(named, "group").select("print", "component_id")
+    owner = group_names(prints.withColumnRenamed("print", "node"), print_links(prints, radius)).withColumnRenamed("node", "print")
     return rows.join(owner, "print").select(F.col("key").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -87,10 +87,10 @@ class Rule:
     name: str
     rejects: Callable[..., Column]
 
-    def condition(self, known: Sequence[str] = ()) -> Column:
+    def condition(self, text: Column, words: Column, known: Sequence[str] = ()) -> Column:
         """Measures in ``known`` are columns already; others are computed when the rule is reached."""
         needs = signature(self.rejects).parameters
-        return self.rejects(*(F.col(m) if m in known else MEASURES[m](F.col("text"), F.col("words")) for m in needs))
+        return self.rejects(*(F.col(m) if m in known else MEASURES[m](text, words) for m in needs))
 
 
 #: Too short or repetitive texts, symbol-ridden markup, shouting, repeated lines, and words of unusual length.
@@ -122,7 +122,7 @@ def order_rules(docs: DataFrame, text: str, rules: Sequence[Rule] = RULES, sampl
     rate = {}
     for rule in rules:
         begun = time.perf_counter()
-        hits = sample.agg(F.count_if(rule.condition())).first()[0]
+        hits = sample.agg(F.count_if(rule.condition(F.col("text"), F.col("words")))).first()[0]
         rate[rule] = hits / (time.perf_counter() - begun)
     return sorted(rules, key=lambda r: -rate[r])
 
@@ -136,8 +136,14 @@ def judge(docs: DataFrame, text: str, rules: Sequence[Rule] = RULES, report: Seq
     table gives an empty result.
     """
     measured = _prepared(docs, text).select("*", *(MEASURES[m](F.col("text"), F.col("words")).alias(m) for m in report))
-    first = F.coalesce(*(F.when(r.condition(report), r.name) for r in order_rules(docs, text, rules, sample_rows)))
-    return measured.select("doc", *report, first.alias("rejected_by"))
+    ordered = order_rules(docs, text, rules, sample_rows)
+
+    def first(row: Column) -> Column:
+        return F.coalesce(*(F.when(r.condition(row["text"], row["words"], report), r.name) for r in ordered))
+
+    # the one-element array keeps the words from being split anew at each use when a filter is pushed down
+    rejected = F.transform(F.array(F.struct("text", "words")), first)[0]
+    return measured.select("doc", *report, rejected.alias("rejected_by"))
 
 
 def keep_good(docs: DataFrame, text: str, rules: Sequence[Rule] = RULES) -> DataFrame:

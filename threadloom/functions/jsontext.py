@@ -16,6 +16,10 @@ STRICT_JSON = {
     "allowUnquotedControlChars": "false",
 }
 
+# The parser refuses deeper nesting, longer strings and longer numbers than these. A nested
+# value that is read as text stays limited to 1,000 levels: the writer's limit has no option.
+ANY_SIZE = {"maxNestingDepth": "2147483647", "maxStringLen": "2147483647", "maxNumLen": "2147483647"}
+
 # Spark's parser stops after the first complete value and ignores what follows, so the
 # text is parsed as the first element of an array closed by a marker string: trailing
 # text, a second value or an empty text then breaks the array or its length.
@@ -23,6 +27,11 @@ _END_MARK = "\u0000threadloom-end\u0000"
 _END_MARK_JSON = '"\\u0000threadloom-end\\u0000"'
 
 
+def parse_json(text: Column | str, schema, options: dict[str, str] | None = None) -> Column:
+    """``from_json`` without the parser's limits on nesting depth and value lengths."""
+    return F.from_json(text, schema, ANY_SIZE | (options or {}))
+
+
 def strict_json_options() -> dict[str, str]:
     return dict(STRICT_JSON)
 
@@ -30,7 +39,7 @@ def strict_json_options() -> dict[str, str]:
 def json_valid(text: Column | str) -> Column:
     """True when ``text`` is exactly one JSON value in standard syntax; false for null."""
     t = F.col(text) if isinstance(text, str) else text
-    wrapped = F.from_json(
+    wrapped = parse_json(
         F.concat(F.lit("["), t, F.lit("\n," + _END_MARK_JSON + "]")), "array<string>", STRICT_JSON
     )
     return F.coalesce(

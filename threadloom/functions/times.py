@@ -15,4 +15,5 @@ def instant_micros(text: Column) -> Column:
     Texts carry ``Z`` or an explicit offset, so the session time zone plays no part, and
     windows measured in microseconds are exact elapsed time across clock changes.
     """
-    return F.unix_micros(text.try_cast("timestamp"))
+    dated = F.when(text.rlike(r"^\s*\d{4,6}-\d{1,2}-\d{1,2}"), text)  # a bare year or clock time is no instant
+    return F.unix_micros(dated.try_cast("timestamp"))

@@ -24,7 +24,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.functions.jsontext import json_valid
+from threadloom.functions.jsontext import json_valid, parse_json
 from threadloom.session import cut_lineage
 
 PAGE_FIELDS = "struct<comments: array<string>, has_more: variant, next_cursor: variant>"
@@ -34,7 +34,7 @@ STATUSES = ["complete", "incomplete", "missing_cursor", "cyclic", "invalid", "no
 
 def counted_ids(comments) -> F.Column:
     """Number of list elements whose ``id`` is a non-empty string."""
-    ids = F.transform(comments, lambda e: F.from_json(e, "struct<id: variant>")["id"])
+    ids = F.transform(comments, lambda e: parse_json(e, "struct<id: variant>")["id"])
     return F.size(
         F.filter(
             ids,
@@ -59,7 +59,7 @@ def choose_pages(pages: DataFrame, row_id: str | None = None) -> DataFrame:
 
 def page_facts(chosen: DataFrame) -> DataFrame:
     """Per chosen page: valid object body, has_more, next cursor and the comment count."""
-    parsed = F.from_json(F.col("body"), PAGE_FIELDS)
+    parsed = parse_json(F.col("body"), PAGE_FIELDS)
     valid = json_valid(F.col("body")) & parsed.isNotNull() & F.col("body").rlike(r"^\s*\{")
     hm = parsed["has_more"]
     nc = parsed["next_cursor"]

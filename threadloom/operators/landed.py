@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.functions.jsontext import json_kind, json_valid
+from threadloom.functions.jsontext import json_kind, json_valid, parse_json
 from threadloom.operators.snapshots import pick_per_key
 
 
@@ -53,11 +53,11 @@ COMMENT_LIST = "struct<comments: array<string>>"
 def comment_page_explode(pages: DataFrame) -> DataFrame:
     """One row per list element with a non-empty string id, subtree kept as JSON text."""
     valid = json_valid(F.col("body"))
-    parsed = F.when(valid, F.from_json(F.col("body"), COMMENT_LIST))
+    parsed = F.when(valid, parse_json(F.col("body"), COMMENT_LIST))
     rows = pages.select(
         "requested_id", "page_cursor", "fetch_at", F.posexplode(parsed["comments"]).alias("list_index", "raw_data")
     )
-    ids = F.from_json(F.col("raw_data"), "struct<id: variant, post_id: variant>")
+    ids = parse_json(F.col("raw_data"), "struct<id: variant, post_id: variant>")
     rows = rows.withColumn("_ids", ids)
     post_id = F.when(json_kind(F.col("_ids.post_id")) == "string", F.try_variant_get(F.col("_ids.post_id"), "$", "string")).otherwise(
         F.when(json_kind(F.col("_ids.post_id")).isin("number", "boolean"), F.to_json(F.col("_ids.post_id")))

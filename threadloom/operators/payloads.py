@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadloom.functions.flags import deleted_flag, has_visible_char
+from threadloom.functions.jsontext import parse_json
 
 # Author object keys as the API sends them (camelCase), with the types we read them as.
 AUTHOR_STRUCT = T.StructType(
@@ -132,7 +133,7 @@ def expand_posts(raw_posts: DataFrame, entities_as_json: bool = False, keep: lis
     decoded ``deleted`` flag.
     """
     keep = keep or []
-    env = F.from_json(F.col("raw_data"), envelope_struct(entities_as_json))
+    env = parse_json(F.col("raw_data"), envelope_struct(entities_as_json))
     parsed = raw_posts.select("fetch_at", *keep, env.post.alias("p"))
     out = parsed.where(F.col("p").isNotNull()).select("fetch_at", *keep, "p.*")
     return out.withColumn("deleted", deleted_flag(F.col("is_deleted")))
@@ -169,7 +170,7 @@ def extra_key_columns(text: Column, keys: list[str], prefix: str = "") -> list[C
     """
     if not keys:
         return []
-    parsed = F.from_json(text, extra_key_struct(keys))
+    parsed = parse_json(text, extra_key_struct(keys))
     cols = []
     for k in keys:
         v = parsed[k]
@@ -184,6 +185,6 @@ def discover_keys(objects: DataFrame, text_col: str, known: list[str]) -> list[s
     One aggregate over the distinct key names; only that (small) list of names reaches the
     driver.
     """
-    keys = F.map_keys(F.from_json(F.col(text_col), "map<string,string>"))
+    keys = F.map_keys(parse_json(F.col(text_col), "map<string,string>"))
     found = objects.select(F.explode(keys).alias("k")).distinct()
     return sorted(r.k for r in found.collect() if r.k not in set(known))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threadloom.functions.jsontext import parse_json
 from threadloom.operators.payloads import comment_struct
 
 
@@ -77,7 +78,7 @@ def tree_nodes(
     """
 
     def parse(text: Column) -> Column:
-        return F.from_json(text, schema)
+        return parse_json(text, schema)
 
     empty_path = F.array().cast("array<int>")
     parsed_root = parse(json_text)

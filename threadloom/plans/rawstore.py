@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadloom.functions.flags import deleted_flag
-from threadloom.functions.jsontext import json_kind, json_preview, json_valid
+from threadloom.functions.jsontext import json_kind, json_preview, json_valid, parse_json
 from threadloom.functions.times import instant_micros
 from threadloom.operators.payloads import (
     AUTHOR_COLUMNS,
@@ -72,7 +72,7 @@ _COMMENT_JSON = T.StructType(
 
 
 def expand_comment_json_of(raw_comments: DataFrame) -> DataFrame:
-    c = raw_comments.select("fetch_at", F.from_json("raw_data", _COMMENT_JSON).alias("c"))
+    c = raw_comments.select("fetch_at", parse_json("raw_data", _COMMENT_JSON).alias("c"))
     return c.select(
         "fetch_at",
         "c.id",
@@ -262,8 +262,8 @@ def _raw_value(v: Column, text: Column) -> Column:
 
 
 def deleted_flag_values_of(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
-    env = F.from_json("raw_data", "post struct<is_deleted variant>")
-    env_text = F.from_json("raw_data", "post struct<is_deleted string>")
+    env = parse_json("raw_data", "post struct<is_deleted variant>")
+    env_text = parse_json("raw_data", "post struct<is_deleted string>")
     posts = (
         raw_posts.select(env.post.alias("p"), env_text.post.is_deleted.alias("_txt"))
         .where(F.col("p").isNotNull())
@@ -273,7 +273,7 @@ def deleted_flag_values_of(raw_posts: DataFrame, raw_comments: DataFrame) -> Dat
     comments = flat.select(
         F.lit("comment").alias("kind"),
         F.col("is_deleted").alias("_v"),
-        F.from_json("node_json", "is_deleted string").is_deleted.alias("_txt"),
+        parse_json("node_json", "is_deleted string").is_deleted.alias("_txt"),
     )
     both = posts.unionByName(comments).select(
         "kind", _raw_value(F.col("_v"), F.col("_txt")).alias("raw_value"), deleted_flag(F.col("_v")).alias("deleted")
@@ -288,7 +288,7 @@ _KEY_ENTRY = "array<struct<kind:string,key_name:string,t:string>>"
 
 def _object_keys(kind: str, text: Column, when: Column | None = None) -> Column:
     """(kind, key, json type) for each top-level key of a JSON object text; empty if not wanted."""
-    m = F.from_json(text, "map<string,variant>")
+    m = parse_json(text, "map<string,variant>")
     keys = F.transform(
         F.map_entries(m),
         lambda e: F.struct(F.lit(kind).alias("kind"), e["key"].alias("key_name"), json_kind(e["value"]).alias("t")),
@@ -299,7 +299,7 @@ def _object_keys(kind: str, text: Column, when: Column | None = None) -> Column:
 
 
 def payload_key_inventory_of(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
-    env = F.from_json("raw_data", "post variant")
+    env = parse_json("raw_data", "post variant")
     posts = raw_posts.select(env.post.alias("p")).where(json_kind(F.col("p")) == "object")
     author = F.variant_get("p", "$.author", "variant")
     submolt = F.variant_get("p", "$.submolt", "variant")
@@ -311,7 +311,7 @@ def payload_key_inventory_of(raw_posts: DataFrame, raw_comments: DataFrame) -> D
         ).alias("k")
     )
     flat = flatten_trees(raw_comments, carry=[], max_depth=None, fields=[], keep_text=True)
-    node = F.from_json("node_json", "author variant")
+    node = parse_json("node_json", "author variant")
     comment_keys = flat.select(
         F.concat(
             _object_keys("comment", F.col("node_json"), F.col("depth") == 0),

@@ -23,7 +23,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.functions.jsontext import json_preview, json_valid
+from threadloom.functions.jsontext import json_preview, json_valid, parse_json
 from threadloom.operators.cleaning import (
     drop_rows_by_deleted_authors,
     keep_ids_with_window_copy,
@@ -107,7 +107,7 @@ class ReadyBuild:
             raw = _require_valid_json(raw, "raw_posts")
         posts = expand_posts(raw.select("fetch_at", "raw_data"), keep=["raw_data"] if self.post_extra else None)
         if self.post_extra:
-            post_text = F.to_json(F.from_json(F.col("raw_data"), "struct<post: variant>")["post"])
+            post_text = F.to_json(parse_json(F.col("raw_data"), "struct<post: variant>")["post"])
             posts = posts.select("*", *extra_key_columns(post_text, self.post_extra, "x_")).drop("raw_data")
         return self._keep(posts)
 

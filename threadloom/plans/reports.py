@@ -114,7 +114,8 @@ def _delays(b: ReadyBuild) -> DataFrame:
 
 def comment_delay_histogram_of(b: ReadyBuild) -> DataFrame:
     spark = b.raw_posts.sparkSession
-    d = _delays(b).withColumn("delay_hour", F.floor(F.col("delay_us") / US_PER_HOUR).cast("int"))
+    # a kept comment may have copies outside the window; they are no in-window delays
+    d = _delays(b).where(F.col("delay_us").between(0, TWO_DAYS_US)).withColumn("delay_hour", F.floor(F.col("delay_us") / US_PER_HOUR).cast("int"))
     counts = d.groupBy("delay_hour").agg(F.count(F.lit(1)).alias("comments"))
     hours = spark.range(0, 49).select(F.col("id").cast("int").alias("delay_hour"))
     return (
@@ -153,16 +154,16 @@ def author_status_conflicts_of(b: ReadyBuild) -> DataFrame:
 
 # ---- estimates for ranking at scale -------------------------------------------------
 
-# Relative standard deviation of the distinct-count sketches; 1% keeps estimates well
-# inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches (log2 of their slots): small groups are counted nearly
+# exactly, and large ones stay well inside a 5% error bound.
+DISTINCT_LG_K = 14
 # Rank accuracy of the quantile sketch (relative rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_commenters_of(b: ReadyBuild) -> DataFrame:
     est = b.ready_comments.groupBy("post_id").agg(
-        F.approx_count_distinct("author_id", DISTINCT_RSD).alias("commenters_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("author_id", DISTINCT_LG_K)).alias("commenters_est")
     )
     posts = b.ready_posts.select(F.col("id").alias("post_id"))
     return posts.join(est, "post_id", "left").select(
@@ -176,7 +177,7 @@ def approx_community_authors_of(b: ReadyBuild) -> DataFrame:
     est = (
         posts.unionByName(comments)
         .groupBy("submolt_id")
-        .agg(F.approx_count_distinct("author_id", DISTINCT_RSD).alias("authors_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", DISTINCT_LG_K)).alias("authors_est"))
     )
     return groups.join(est, groups["submolt_id"].eqNullSafe(est["submolt_id"]), "left").select(
         groups["submolt_id"], F.coalesce("authors_est", F.lit(0)).cast("double").alias("authors_est")

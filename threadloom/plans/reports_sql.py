@@ -107,6 +107,7 @@ COMMENT_DELAY_HISTOGRAM_SQL = READY_CTES + """
 , d AS (
     SELECT floor((epoch_us(c.created_at::TIMESTAMPTZ) - epoch_us(p.created_at::TIMESTAMPTZ)) / 3600000000.0)::INT AS h
     FROM ready_comments c JOIN ready_posts p ON c.post_id = p.id
+    WHERE epoch_us(c.created_at::TIMESTAMPTZ) - epoch_us(p.created_at::TIMESTAMPTZ) BETWEEN 0 AND 172800000000
 )
 SELECT hours.h::INT AS delay_hour, count(d.h)::BIGINT AS comments
 FROM range(0, 49) hours(h) LEFT JOIN d ON d.h = hours.h

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.functions.flags import deleted_flag
-from threadloom.functions.jsontext import json_kind, json_valid
+from threadloom.functions.jsontext import json_kind, json_valid, parse_json
 from threadloom.operators.landed import comment_page_explode, keyed_post
 from threadloom.operators.payloads import envelope_struct, post_struct
 from threadloom.operators.threads import tree_nodes
@@ -18,9 +18,9 @@ US_PER_DAY = 86_400 * 1_000_000
 
 def _post_fields(payload: Column) -> Column:
     """The post object of a payload: the ``post`` value, or the whole object without a wrapper."""
-    has_wrapper = F.from_json(payload, "struct<post: variant>")["post"].isNotNull()
-    wrapped = F.from_json(payload, envelope_struct())["post"]
-    bare = F.from_json(payload, post_struct())
+    has_wrapper = parse_json(payload, "struct<post: variant>")["post"].isNotNull()
+    wrapped = parse_json(payload, envelope_struct())["post"]
+    bare = parse_json(payload, post_struct())
     return F.when(has_wrapper, wrapped).otherwise(bare)
 
 
@@ -94,8 +94,8 @@ def comment_version_changes_of(raw_comments: DataFrame, pages: DataFrame) -> Dat
     )
     j = stored.join(latest, "comment_id")
     fields = "struct<content: string, is_deleted: variant>"
-    s = F.from_json("_stored", fields)
-    n = F.from_json("_latest", fields)
+    s = parse_json("_stored", fields)
+    n = parse_json("_latest", fields)
     out = j.select(
         "comment_id",
         "stored_fetch_at",

@@ -15,9 +15,9 @@ def first_csv_field(line: Column) -> Column:
     any text after the closing quote up to the next comma is kept, as the common CSV
     readers do. An unquoted field runs to the first comma.
     """
-    quoted_body = F.regexp_extract(line, r'^"((?:[^"]|"")*)', 1)
-    closed = line.rlike(r'^"(?:[^"]|"")*"')
-    after_close = F.regexp_extract(line, r'^"(?:[^"]|"")*"([^,]*)', 1)
+    quoted_body = F.regexp_extract(line, r'^"((?:[^"]++|"")*+)', 1)
+    closed = line.rlike(r'^"(?:[^"]++|"")*+"')
+    after_close = F.regexp_extract(line, r'^"(?:[^"]++|"")*+"([^,]*)', 1)
     quoted = F.concat(F.replace(quoted_body, F.lit('""'), F.lit('"')), F.when(closed, after_close).otherwise(F.lit("")))
     return F.when(line.startswith('"'), quoted).otherwise(F.substring_index(line, ",", 1))
 

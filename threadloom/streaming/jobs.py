@@ -18,7 +18,7 @@ from threadloom.operators.landed import keyed_post
 from threadloom.operators.payloads import AUTHOR_COLUMNS, AUTHOR_STRUCT, author_deleted, conform_author
 from threadloom.operators.threads import flatten_trees
 from threadloom.functions.flags import deleted_flag
-from threadloom.functions.jsontext import json_valid
+from threadloom.functions.jsontext import json_valid, parse_json
 from threadloom.plans.ingest import IngestRun
 from threadloom.plans.ready import ReadyBuild
 from threadloom.sources.appendonly import AppendOnlyTable, committed_folders
@@ -110,9 +110,9 @@ def stream_page_chain_status(
 def _author_occurrences_of_posts(responses: DataFrame) -> DataFrame:
     """Authors of keyed post responses (the post object, or the whole unwrapped object)."""
     pid = keyed_post(F.col("body"))
-    wrapped = F.from_json(F.col("body"), "struct<post: variant>")["post"]
+    wrapped = parse_json(F.col("body"), "struct<post: variant>")["post"]
     post_text = F.when(wrapped.isNotNull(), F.to_json(wrapped)).otherwise(F.col("body"))
-    author = F.from_json(post_text, f"struct<author: {AUTHOR_STRUCT.simpleString()}>")["author"]
+    author = parse_json(post_text, f"struct<author: {AUTHOR_STRUCT.simpleString()}>")["author"]
     keyed = responses.select("fetch_at", pid.alias("container_id"), author.alias("author")).where(
         F.col("container_id").isNotNull()
     )
@@ -121,7 +121,7 @@ def _author_occurrences_of_posts(responses: DataFrame) -> DataFrame:
 
 def _author_occurrences_of_pages(pages: DataFrame) -> DataFrame:
     comments = pages.where(json_valid(F.col("body"))).select(
-        "fetch_at", F.explode(F.from_json(F.col("body"), "struct<comments: array<string>>")["comments"]).alias("raw_data")
+        "fetch_at", F.explode(parse_json(F.col("body"), "struct<comments: array<string>>")["comments"]).alias("raw_data")
     )
     flat = flatten_trees(comments, carry=["fetch_at"], max_depth=None, fields=["author"])
     return flat.select(F.col("id").alias("container_id"), *conform_author(F.col("author"), F.col("fetch_at")))

@@ -54,6 +54,11 @@ def json_preview(text: Column | str, width: int = 120) -> Column:
     return F.translate(F.substring(t, 1, width), "\n", " ")
 
 
+def json_string(v: Column) -> Column:
+    """The text of a variant that holds a JSON string; null for any other type."""
+    return F.when(json_kind(v) == "string", F.try_variant_get(v, "$", "string"))
+
+
 def json_kind(v: Column) -> Column:
     """JSON type name of a variant value: array, boolean, null, number, object or string.
 

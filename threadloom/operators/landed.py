@@ -25,12 +25,11 @@ def keyed_post(body: Column) -> Column:
     The post is the value of a top-level ``post`` key when present (even when null),
     else the whole object; it must be an object with a non-empty string ``id``.
     """
-    v = F.try_parse_json(body)
-    wrapped = F.try_variant_get(v, "$.post", "variant")
-    post = F.when(wrapped.isNotNull(), wrapped).otherwise(v)
-    pid = F.try_variant_get(post, "$.id", "variant")
-    ok = json_valid(body) & (json_kind(v) == "object") & (json_kind(post) == "object") & _nonempty_string(pid)
-    return F.when(ok, F.try_variant_get(pid, "$", "string"))
+    # only the id is read as a variant, which refuses objects that repeat a key
+    parsed = parse_json(body, "struct<id: variant, post: struct<id: variant>>")
+    keys = F.json_object_keys(body)  # null unless the text is an object
+    pid = F.when(F.array_contains(keys, "post"), parsed["post"]["id"]).when(keys.isNotNull(), parsed["id"])
+    return F.when(json_valid(body) & _nonempty_string(pid), F.try_variant_get(pid, "$", "string"))
 
 
 def post_response_rows(responses: DataFrame, keep_body: bool = False) -> DataFrame:

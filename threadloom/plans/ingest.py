@@ -21,10 +21,11 @@ from threadloom.operators.ledger import ledger_mark, ledger_pending, ledger_seed
 from threadloom.session import cut_lineage, new_run_dir
 from threadloom.sources.appendonly import AppendOnlyTable, LedgerSnapshots
 from threadloom.sources.idlists import id_list_scan
-from threadloom.sources.store import read_table, spread, table_path
+from threadloom.sources.store import read_table, table_path
 
 RAW_POST_COLUMNS = ["post_id", "fetch_at", "raw_data"]
 RAW_COMMENT_COLUMNS = ["comment_id", "post_id", "fetch_at", "raw_data"]
+OUTCOME_COLUMNS = ["kind", "post_id", "outcome", "offered"]
 
 
 class IngestRun:
@@ -42,7 +43,7 @@ class IngestRun:
             spark, [table_path(store_dir, "raw_comments")], f"{self.work_dir}/raw_comments", RAW_COMMENT_COLUMNS
         )
         self.ledger = LedgerSnapshots(spark, table_path(store_dir, "fetch_status"), f"{self.work_dir}/fetch_status")
-        self.reports: dict[str, DataFrame] = {}
+        self.outcomes = AppendOnlyTable(spark, [], f"{self.work_dir}/outcomes", OUTCOME_COLUMNS)
 
     def listed_ids(self) -> DataFrame:
         return id_list_scan(read_table(self.spark, self.store_dir, "id_lines"))
@@ -50,10 +51,29 @@ class IngestRun:
     def seeded(self) -> DataFrame:
         return ledger_seed(self.ledger.current(), self.listed_ids())
 
-    def ingest_comments(self, pages: DataFrame) -> DataFrame:
-        """Store the reached pages of pending posts; mark posts whose chain is complete."""
+    def _pending(self, seeded: DataFrame, kind: str, again: DataFrame | None) -> DataFrame:
+        pending = ledger_pending(seeded, kind).select("post_id")
+        both = pending if again is None else pending.union(again.select("post_id")).distinct()
+        return both.withColumnRenamed("post_id", "_pending")
+
+    def _store_outcomes(self, kind: str, pending: DataFrame, found: DataFrame) -> DataFrame:
+        """Write how each pending ID fared, beside the ledger; ``found``: requested_id, outcome, offered."""
+        every = pending.join(found, pending["_pending"] == found["requested_id"], "left").select(
+            F.lit(kind).alias("kind"),
+            F.col("_pending").alias("post_id"),
+            F.coalesce("outcome", F.lit("not_landed")).alias("outcome"),
+            F.coalesce("offered", F.lit(0)).cast("long").alias("offered"),
+        )
+        return self.spark.read.parquet(self.outcomes.append(every))
+
+    def ingest_comments(self, pages: DataFrame, again: DataFrame | None = None) -> DataFrame:
+        """Store the reached pages of pending posts; mark posts whose chain is complete.
+
+        Posts in ``again`` (``post_id``) are taken as pending whatever the ledger says.
+        Returns the chains that are not complete; ``outcomes`` keeps how every pending post fared.
+        """
         seeded = self.seeded()
-        pending = ledger_pending(seeded, "comment").select(F.col("post_id").alias("_pending"))
+        pending = self._pending(seeded, "comment", again)
         mine = pages.join(pending, pages["requested_id"] == pending["_pending"], "left_semi")
         # The chosen page per key feeds both the chain walk and the explode of reached pages;
         # choosing sorts the page bodies, so it is done once and written.
@@ -66,24 +86,28 @@ class IngestRun:
         ).select("p.requested_id", "p.page_cursor", "p.fetch_at", "p.body")
         rows = new_raw_comments(comment_page_explode(on_chain), self.comments.read())
         self.comments.append(rows)
-        complete = status.where(F.col("status") == "complete").select(F.col("requested_id").alias("post_id"))
-        self.ledger.publish(ledger_mark(seeded, complete, "comment"))
+        outcomes = self._store_outcomes("comment", pending, status.select("requested_id", F.col("status").alias("outcome"), F.col("comments").alias("offered")))
+        self.ledger.publish(ledger_mark(seeded, outcomes.where("outcome = 'complete'"), "comment"))
         report = status.where(F.col("status") != "complete")
-        self.reports["comment_chains"] = report
         self._fail_if_strict(report, "requested_id", "comment chains not complete")
         return report
 
-    def ingest_posts(self, responses: DataFrame) -> DataFrame:
-        """Store keyed responses of pending posts; mark every requested id with a keyed response."""
+    def ingest_posts(self, responses: DataFrame, again: DataFrame | None = None) -> DataFrame:
+        """Store keyed responses of pending posts; mark every requested id with a keyed response.
+
+        Posts in ``again`` (``post_id``) are taken as pending whatever the ledger says.
+        Returns the responses without a post id; ``outcomes`` keeps how every pending post fared.
+        """
         seeded = self.seeded()
-        pending = ledger_pending(seeded, "post").select(F.col("post_id").alias("_pending"))
+        pending = self._pending(seeded, "post", again)
         mine = responses.join(pending, responses["requested_id"] == pending["_pending"], "left_semi")
         keyed = post_response_rows(mine, keep_body=True)
         self.posts.append(new_raw_posts(keyed, self.posts.read()))
-        done = keyed.where(F.col("ok")).select(F.col("requested_id").alias("post_id"))
-        self.ledger.publish(ledger_mark(seeded, done, "post"))
+        found = keyed.groupBy("requested_id").agg(F.count_if("ok").alias("offered"))
+        outcome = F.when(F.col("offered") > 0, "complete").otherwise("no_post_id")
+        outcomes = self._store_outcomes("post", pending, found.withColumn("outcome", outcome))
+        self.ledger.publish(ledger_mark(seeded, outcomes.where("outcome = 'complete'"), "post"))
         report = keyed.where(~F.col("ok")).select("requested_id", "fetch_at")
-        self.reports["post_errors"] = report
         self._fail_if_strict(report, "requested_id", "post responses without a post id")
         return report
 
@@ -213,10 +237,9 @@ def page_ingest_counts(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def unreachable_pages(spark: SparkSession, store_dir: str) -> DataFrame:
     """Landed comment pages that no chain uses, with why: no_chain, duplicate or orphan."""
-    # Row ids are taken at the file scan, whose splits and row order are the same every
-    # time it runs, so both uses below (and any recomputed task) see the same ids.
+    # A row is known by its file and place there, which are the same however a scan is split.
     scan = spark.read.parquet(table_path(store_dir, "comment_pages"))
-    pages = spread(scan.withColumn("_row", F.monotonically_increasing_id()))
+    pages = scan.withColumn("_row", F.struct("_metadata.file_path", "_metadata.row_index"))
     chosen = choose_pages(pages, row_id="_row")
     facts = page_facts(chosen)
     reached, status = resolve_chains(facts)
@@ -248,6 +271,14 @@ def ingest_comments(spark: SparkSession, store_dir: str) -> DataFrame:
     return run.comments.read()
 
 
+def ingest_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Ingest landed pages and responses; returns how each pending post and comment thread fared."""
+    run = IngestRun(spark, store_dir)
+    run.ingest_comments(_landed(spark, store_dir, "comment_pages"))
+    run.ingest_posts(_landed(spark, store_dir, "post_responses"))
+    return run.outcomes.read()
+
+
 def next_page_requests_of(run: IngestRun, pages: DataFrame) -> DataFrame:
     """The comment page a collector should request next for each post still pending.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadloom.functions.flags import deleted_flag
-from threadloom.functions.jsontext import json_kind, json_preview, json_valid, parse_json
+from threadloom.functions.jsontext import json_kind, json_preview, json_string, json_valid, parse_json
 from threadloom.functions.times import instant_micros
 from threadloom.operators.payloads import (
     AUTHOR_COLUMNS,
@@ -37,54 +37,41 @@ def _raw(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
 # ---- payload expansion -------------------------------------------------------------
 
 
+def _object_fields(texts: list[str], counts: list[str], flags: list[str], nested: list[str]) -> T.StructType:
+    """Texts are read as variants, since a value of any type can be read as text."""
+    kinds = [(texts, T.VariantType()), (counts, T.LongType()), (flags, T.BooleanType()), (nested, T.VariantType())]
+    return T.StructType([T.StructField(name, kind) for names, kind in kinds for name in names])
+
+
+_POST_TEXTS = ["id", "title", "content", "created_at", "author_id"]
+_POST_JSON = _object_fields(_POST_TEXTS, ["upvotes", "downvotes"], ["is_pinned"], ["is_deleted", "author", "submolt"])
+_COMMENT_TEXTS = ["id", "post_id", "content", "created_at", "author_id"]
+_COMMENT_JSON = _object_fields(_COMMENT_TEXTS, ["upvotes", "downvotes"], [], ["is_deleted", "author", "replies"])
+
+
 def expand_post_json_of(raw_posts: DataFrame) -> DataFrame:
-    p = expand_posts(raw_posts.select("fetch_at", "raw_data"), entities_as_json=True)
+    envelope = T.StructType([T.StructField("post", _POST_JSON)])
+    p = raw_posts.select("fetch_at", parse_json("raw_data", envelope)["post"].alias("p")).where("p IS NOT NULL")
     return p.select(
         "fetch_at",
-        "id",
-        "title",
-        "content",
-        "upvotes",
-        "downvotes",
-        "created_at",
-        "author_id",
-        "is_pinned",
-        variant_json(F.col("is_deleted")).alias("is_deleted"),
-        variant_json(F.col("author")).alias("author"),
-        variant_json(F.col("submolt")).alias("submolt"),
-    )
-
-
-_COMMENT_JSON = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("post_id", T.StringType()),
-        T.StructField("content", T.StringType()),
-        T.StructField("upvotes", T.LongType()),
-        T.StructField("downvotes", T.LongType()),
-        T.StructField("created_at", T.StringType()),
-        T.StructField("author_id", T.StringType()),
-        T.StructField("is_deleted", T.VariantType()),
-        T.StructField("author", T.VariantType()),
-        T.StructField("replies", T.VariantType()),
-    ]
-)
+        *(json_string(F.col(f"p.{c}")).alias(c) for c in ("id", "title", "content")),
+        "p.upvotes",
+        "p.downvotes",
+        *(json_string(F.col(f"p.{c}")).alias(c) for c in ("created_at", "author_id")),
+        "p.is_pinned",
+        *(variant_json(F.col(f"p.{c}")).alias(c) for c in ("is_deleted", "author", "submolt")),
+    )
 
 
 def expand_comment_json_of(raw_comments: DataFrame) -> DataFrame:
     c = raw_comments.select("fetch_at", parse_json("raw_data", _COMMENT_JSON).alias("c"))
     return c.select(
         "fetch_at",
-        "c.id",
-        "c.post_id",
-        "c.content",
+        *(json_string(F.col(f"c.{n}")).alias(n) for n in ("id", "post_id", "content")),
         "c.upvotes",
         "c.downvotes",
-        "c.created_at",
-        "c.author_id",
-        variant_json(F.col("c.is_deleted")).alias("is_deleted"),
-        variant_json(F.col("c.author")).alias("author"),
-        variant_json(F.col("c.replies")).alias("replies"),
+        *(json_string(F.col(f"c.{n}")).alias(n) for n in ("created_at", "author_id")),
+        *(variant_json(F.col(f"c.{n}")).alias(n) for n in ("is_deleted", "author", "replies")),
     )
 
 

@@ -9,7 +9,7 @@ community never collects its authors in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadloom.functions.times import TWO_DAYS_US, instant_micros
@@ -26,22 +26,22 @@ def _comments_with_post(b: ReadyBuild, post_cols: list[str]) -> DataFrame:
 
 
 def post_engagement_of(b: ReadyBuild) -> DataFrame:
-    c = _comments_with_post(b, [instant_micros(F.col("created_at")).alias("_post_us")])
-    c = c.withColumn("_us", instant_micros(F.col("created_at")))
-    per_post = c.groupBy("post_id").agg(
+    # comments are counted before they meet their posts, so a hot thread is combined where it is read
+    us = instant_micros(F.col("created_at"))
+    per_post = b.ready_comments.groupBy("post_id").agg(
         F.count(F.lit(1)).alias("comments"),
         F.count_distinct("author_id").alias("commenters"),
-        ((F.min("_us") - F.first("_post_us")) / US_PER_MINUTE).alias("first_reply_minutes"),
-        ((F.max("_us") - F.first("_post_us")) / US_PER_MINUTE).alias("last_reply_minutes"),
+        F.min(us).alias("_first"),
+        F.max(us).alias("_last"),
     )
-    posts = b.ready_posts.select(F.col("id").alias("post_id"), "submolt_name")
+    posts = b.ready_posts.select(F.col("id").alias("post_id"), "submolt_name", us.alias("_post_us"))
     return posts.join(per_post, "post_id", "left").select(
         "post_id",
         "submolt_name",
         F.coalesce("comments", F.lit(0)).cast("long").alias("comments"),
         F.coalesce("commenters", F.lit(0)).cast("long").alias("commenters"),
-        F.col("first_reply_minutes").cast("double"),
-        F.col("last_reply_minutes").cast("double"),
+        ((F.col("_first") - F.col("_post_us")) / US_PER_MINUTE).alias("first_reply_minutes"),
+        ((F.col("_last") - F.col("_post_us")) / US_PER_MINUTE).alias("last_reply_minutes"),
     )
 
 
@@ -270,11 +270,31 @@ def approx_top_commenters(spark: SparkSession, store_dir: str) -> DataFrame:
     return approx_top_commenters_of(build_from_store(spark, store_dir, materialize=True))
 
 
+def _utc_day(created_at: Column) -> Column:
+    return F.date_from_unix_date(F.floor(instant_micros(created_at) / F.lit(86_400 * 1_000_000)).cast("int"))
+
+
+def author_activity_daily_of(b: ReadyBuild) -> DataFrame:
+    """Per author and UTC day with any: retained posts and in-window comments written."""
+    kinds = [
+        table.select("author_id", _utc_day(F.col("created_at")).alias("activity_day"), F.lit(kind).alias("kind"))
+        for kind, table in (("post", b.ready_posts), ("comment", b.ready_comments))
+    ]
+    rows = kinds[0].unionByName(kinds[1]).where("author_id IS NOT NULL AND activity_day IS NOT NULL")
+    return rows.groupBy("author_id", "activity_day").agg(
+        F.count_if(F.col("kind") == "post").alias("posts"), F.count_if(F.col("kind") == "comment").alias("comments")
+    )
+
+
+def author_activity_daily(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per author and UTC day: retained posts and in-window comments written that day."""
+    return author_activity_daily_of(build_from_store(spark, store_dir, materialize=True))
+
+
 def comment_activity_daily_of(b: ReadyBuild) -> DataFrame:
     """Per UTC day of comment creation: in-window comments, distinct commenters, posts commented."""
-    c = b.ready_comments.withColumn("_us", instant_micros(F.col("created_at"))).where(F.col("_us").isNotNull())
-    day = F.date_from_unix_date(F.floor(F.col("_us") / F.lit(86_400 * 1_000_000)).cast("int"))
-    return c.groupBy(day.alias("day")).agg(
+    c = b.ready_comments.withColumn("day", _utc_day(F.col("created_at"))).where(F.col("day").isNotNull())
+    return c.groupBy("day").agg(
         F.count(F.lit(1)).alias("comments"),
         F.count_distinct("author_id").alias("commenters"),
         F.count_distinct("post_id").alias("posts"),
@@ -289,9 +309,8 @@ def comment_activity_daily(spark: SparkSession, store_dir: str) -> DataFrame:
 def thread_depth_profile_of(b: ReadyBuild) -> DataFrame:
     """Per retained post and reply depth: its in-window comment rows at that depth."""
     posts = b.ready_posts.select(F.col("id").alias("_pid"))
-    c = b.comments_by_live_authors
-    on_posts = c.join(posts, c["post_id"] == posts["_pid"], "left_semi")
-    return on_posts.groupBy("post_id", "depth").agg(F.count(F.lit(1)).alias("comments"))
+    c = b.comments_by_live_authors.groupBy("post_id", "depth").agg(F.count(F.lit(1)).alias("comments"))
+    return c.join(posts, c["post_id"] == posts["_pid"], "left_semi")
 
 
 def thread_depth_profile(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -57,10 +57,7 @@ class AppendOnlyTable:
         return self.base_paths + committed_folders(self.spark, self.parts_dir)
 
     def read(self) -> DataFrame:
-        from threadloom.sources.store import spread
-
-        paths = self.paths()
-        return spread(self.spark.read.parquet(*paths).select(*self.columns))
+        return self.spark.read.parquet(*self.paths()).select(*self.columns)
 
     def append(self, rows: DataFrame) -> str:
         n = len(committed_folders(self.spark, self.parts_dir))

@@ -9,12 +9,15 @@ nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.operators.chains import choose_pages, page_facts, resolve_chains
 from threadloom.operators.cleaning import window_offsets
 from threadloom.operators.landed import keyed_post
+from threadloom.operators.ledger import ledger_pending, ledger_seed
 from threadloom.operators.payloads import AUTHOR_COLUMNS, AUTHOR_STRUCT, author_deleted, conform_author
 from threadloom.operators.threads import flatten_trees
 from threadloom.functions.flags import deleted_flag
@@ -52,7 +55,9 @@ def resumable_ingest(
     Each micro-batch first keeps the landed rows (append-only, so a replay adds nothing
     new), then runs the batch ingest over every landed row of still-pending posts: a
     comment chain may span batches, and resolving it against all landed pages finds the
-    same chain whatever the split. Raw rows are appended before the ledger is published.
+    same chain whatever the split. A post that the batch touches also counts as pending if
+    it was so before the first batch: a later answer may carry another post, which a single
+    run over everything would store. Raw rows are appended before the ledger is published.
     Returns the current ledger.
     """
     if mode not in MODES:
@@ -62,13 +67,17 @@ def resumable_ingest(
                                    ["requested_id", "page_cursor", "fetch_at", "body"])
     landed_posts = AppendOnlyTable(spark, [], f"{work_dir}/landed/post_responses", ["requested_id", "fetch_at", "body"])
 
+    def touched(batch: DataFrame, kind: str) -> DataFrame:
+        first = ledger_seed(read_table(spark, store_dir, "fetch_status"), run.listed_ids())
+        return ledger_pending(first, kind).join(batch.select(F.col("requested_id").alias("post_id")), "post_id", "left_semi")
+
     def on_pages(batch: DataFrame, batch_id: int) -> None:
         landed_pages.append(batch)
-        run.ingest_comments(landed_pages.read())
+        run.ingest_comments(landed_pages.read(), again=touched(batch, "comment"))
 
     def on_posts(batch: DataFrame, batch_id: int) -> None:
         landed_posts.append(batch)
-        run.ingest_posts(landed_posts.read())
+        run.ingest_posts(landed_posts.read(), again=touched(batch, "post"))
 
     if mode in ("comments", "both") and landing_pages:
         _run(read_landing(spark, landing_pages, "comment_pages", files_per_batch), on_pages, f"{work_dir}/checkpoints/pages")
@@ -101,7 +110,8 @@ def stream_page_chain_status(
         _, status = resolve_chains(page_facts(choose_pages(pages)))
         old = current()
         merged = status if old is None else old.join(touched, "requested_id", "left_anti").unionByName(status)
-        merged.write.parquet(f"{snapshots}/snapshot-{batch_id:09d}")
+        # a batch that is run again after a stop writes a new folder; both hold the same rows
+        merged.write.parquet(f"{snapshots}/snapshot-{batch_id:09d}-{uuid.uuid4().hex[:8]}")
 
     _run(read_landing(spark, landing_pages, "comment_pages", files_per_batch), on_batch, f"{work_dir}/checkpoints/chains")
     return current()

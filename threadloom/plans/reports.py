@@ -1,9 +1,8 @@
 """Engagement reports over the ready tables: per post, community and author.
 
-All are aggregates keyed by post, community or author. Comment rows are joined to their
-post once; the hot thread (one post with a large share of the comments) is handled by a
-broadcast of the slim post side when adaptive execution measures it small, else by its
-skew-join split. Distinct counts aggregate on (group, author) pairs first, so a large
+All are aggregates keyed by post, community or author. Per-post reports combine comments
+before joining them to their posts, so a hot thread is combined where its rows are read.
+Distinct counts aggregate on (group, author) pairs first, so a large
 community never collects its authors in one task.
 """
 

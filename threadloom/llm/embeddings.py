@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,7 +131,7 @@ def _unmet(who: np.ndarray, node: np.ndarray, edges: np.ndarray, starts: np.ndar
 
 
 def _members(nodes: DataFrame, centres: dict[int, np.ndarray], overlap: int) -> DataFrame:
-    """A row for each node and cluster it belongs to, cut into tiles; ``home`` is its nearest cluster."""
+    """A row for each node and cluster it belongs to, cut into tiles; ``before`` has its clusters of smaller number, -1 for the others."""
 
     def assign(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in it:
@@ -140,12 +141,10 @@ def _members(nodes: DataFrame, centres: dict[int, np.ndarray], overlap: int) ->
                 sims = _matrix(part.column("vector")) @ centres.get(int(size), np.zeros((1, size))).T
                 order = np.argsort(-sims, axis=1)[:, :overlap]
                 rows = part.take(pa.array(np.repeat(np.arange(len(part)), order.shape[1])))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array([f"{size}:{c}" for c in order.ravel()]), pa.array(np.tile(np.arange(order.shape[1]) == 0, len(part)))],
-                    ["node", "vector", "copies", "cluster", "home"],
-                )
+                before = np.where(order[:, None, :] < order[:, :, None], order[:, None, :], -1).reshape(-1, order.shape[1])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([f"{size}:{c}" for c in order.ravel()]), pa.array(list(before), pa.list_(pa.int64()))], ["node", "vector", "copies", "cluster", "before"])
 
-    rows = cut_lineage(nodes.select("node", "vector", "copies").mapInArrow(assign, "node long, vector array<double>, copies long, cluster string, home boolean"), "cluster-members")
+    rows = cut_lineage(nodes.select("node", "vector", "copies").mapInArrow(assign, "node long, vector array<double>, copies long, cluster string, before array<long>"), "cluster-members")
     tiles = rows.groupBy("cluster").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     return rows.join(tiles, "cluster").withColumn("tile", F.pmod(F.xxhash64("node", F.lit(1)), "tiles").cast("int"))
 
@@ -155,45 +154,62 @@ def _build(table: pa.Table) -> pa.Table:
     return pa.table({"node": table["node"], "next": pa.array([node[g] for g in graph], pa.list_(pa.int64()))})
 
 
+def _tile_graph(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tile's unit vectors, and the edges between them as ``search`` takes them."""
+    ids, lists = table["node"].to_numpy(), table["next"].combine_chunks()
+    order = np.argsort(ids)
+    flat, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+    at = np.minimum(np.searchsorted(ids, flat, sorter=order), len(ids) - 1)
+    here = ids[order[at]] == flat  # neighbours in other tiles are searched there
+    sizes = np.bincount(np.repeat(np.arange(len(ids)), sizes)[here], minlength=len(ids))
+    return _matrix(table["vector"].combine_chunks()), order[at][here], sizes
+
+
+def _met_before(a: pa.Table, b: pa.Table) -> np.ndarray:
+    """Which rows of ``a`` and ``b`` also share a cluster of smaller number."""
+    x, y = (np.stack(t["before"].to_numpy()) for t in (a, b))
+    shared = np.intersect1d(x[x >= 0], y[y >= 0])
+    x, y = (np.stack([(v == c).any(1) for c in shared], axis=1).astype(np.float32) if len(shared) else np.zeros((len(v), 1), np.float32) for v in (x, y))
+    return x @ y.T > 0
+
+
 def _links(nodes: DataFrame, centres: dict[int, np.ndarray], overlap: int, threshold: float) -> DataFrame:
-    """By node: ``links`` to vectors that differ from it, and ``joined``, nodes that it must share a component with."""
+    """By node: ``links`` to vectors that differ from it, and ``joined``, nodes that it must share a component with.
+
+    Each pair of a cluster's tiles is one task, which searches both ways. A pair of vectors that meets in several
+    clusters counts in that of the smallest number; every pair found joins its components."""
     members = cut_lineage(_members(nodes, centres, overlap), "tiles")
     built = members.groupBy("cluster", "tile").applyInArrow(_build, "node long, next array<long>")
     graph = built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next"))
-    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    nodes_in = members.join(graph, "node").withColumn("from", every).withColumn("query", F.lit(False))
-    queries = members.withColumnRenamed("tile", "from").withColumn("tile", every).withColumn("next", F.lit(None).cast("array<long>")).withColumn("query", F.lit(True))
-    columns = ["cluster", "from", "tile", "node", "vector", "copies", "home", "next", "query"]
-
-    def find(table: pa.Table) -> pa.Table:
-        asked = table.filter(table["query"])
-        held = table.filter(pa.compute.invert(table["query"]))
-        if not len(asked) or not len(held):
+    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
+    rows = members.join(graph, "node").select("cluster", "tile", "node", "vector", "copies", "before", "next", other)
+    rows = rows.withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other")).drop("other")
+
+    def find(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, low, high = (k.as_py() for k in key)
+        a, b = (table.filter(pc.equal(table["tile"], t)) for t in (low, high))
+        if not len(a) or not len(b):
             return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "joined": pa.array([], pa.list_(pa.int64()))})
-        ids, names = held["node"].to_numpy(), asked["node"].to_numpy()
-        order = np.argsort(ids)
-        lists = held["next"].combine_chunks()
-        flat, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-        at = np.minimum(np.searchsorted(ids, flat, sorter=order), len(ids) - 1)
-        here = ids[order[at]] == flat  # neighbours in other tiles are searched there
-        sizes = np.bincount(np.repeat(np.arange(len(ids)), sizes)[here], minlength=len(ids))
-        q, n = search(_matrix(asked["vector"].combine_chunks()), _matrix(held["vector"].combine_chunks()), order[at][here], sizes, threshold)
-        # a node counts in its home cluster only, so each link of a query counts once
-        real = held["home"].to_numpy(zero_copy_only=False)[n] & (names[q] != ids[n])
-        q, n = q[real], n[real]
-        links = np.bincount(q, held["copies"].to_numpy()[n], len(names)).astype(np.int64)
-        i, j = thinned(q, n + len(names), len(names) + len(ids))
-        both = np.concatenate([names, ids])
-        ends = pa.array([[int(b)] for b in both[j]], pa.list_(pa.int64()))
+        x, y = _tile_graph(a), _tile_graph(b)
+        near = np.zeros((len(a), len(b)), bool)
+        near[search(x[0], *y, threshold)] = True
+        near.T[search(y[0], *x, threshold) if low < high else near.nonzero()] = True
+        if low == high:
+            np.fill_diagonal(near, False)
+        counted = near & ~_met_before(a, b)
+        sides = [(a, counted @ b["copies"].to_numpy())] + ([(b, a["copies"].to_numpy() @ counted)] if low < high else [])
+        i, j = near.nonzero()
+        i, j = thinned(i, j + len(a), len(a) + len(b)) if low < high else thinned(i, j, len(a))
+        both = np.concatenate([a["node"].to_numpy(), b["node"].to_numpy()])
+        ends = pa.array([[int(n)] for n in both[j]], pa.list_(pa.int64()))
         return pa.concat_tables(
             [
-                pa.table({"node": names, "links": links, "joined": pa.nulls(len(names), pa.list_(pa.int64()))}),
+                *(pa.table({"node": t["node"], "links": links, "joined": pa.nulls(len(t), pa.list_(pa.int64()))}) for t, links in sides),
                 pa.table({"node": both[i], "links": np.zeros(len(i), np.int64), "joined": ends}),
             ]
         )
 
-    rows = nodes_in.select(columns).union(queries.select(columns))
-    return cut_lineage(rows.groupBy("cluster", "from", "tile").applyInArrow(find, "node long, links long, joined array<long>"), "vector-links")
+    return cut_lineage(rows.groupBy("cluster", "low", "high").applyInArrow(find, "node long, links long, joined array<long>"), "vector-links")
 
 
 def recall(nodes: DataFrame, counts: DataFrame, threshold: float) -> float:

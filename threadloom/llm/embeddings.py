@@ -173,16 +173,20 @@ def _met_before(a: pa.Table, b: pa.Table) -> np.ndarray:
     return x @ y.T > 0
 
 
-def _links(nodes: DataFrame, centres: dict[int, np.ndarray], overlap: int, threshold: float) -> DataFrame:
+def _links(nodes: DataFrame, centres: dict[int, np.ndarray], overlap: int, threshold: float, exact: bool = False) -> DataFrame:
     """By node: ``links`` to vectors that differ from it, and ``joined``, nodes that it must share a component with.
 
     Each pair of a cluster's tiles is one task, which searches both ways. A pair of vectors that meets in several
-    clusters counts in that of the smallest number; every pair found joins its components."""
+    clusters counts in that of the smallest number; every pair found joins its components. With ``exact``, tiles are
+    compared whole instead of searched."""
     members = cut_lineage(_members(nodes, centres, overlap), "tiles")
-    built = members.groupBy("cluster", "tile").applyInArrow(_build, "node long, next array<long>")
-    graph = built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next"))
+    if exact:
+        members = members.withColumn("next", F.array().cast("array<long>"))
+    else:
+        built = members.groupBy("cluster", "tile").applyInArrow(_build, "node long, next array<long>")
+        members = members.join(built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next")), "node")
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
-    rows = members.join(graph, "node").select("cluster", "tile", "node", "vector", "copies", "before", "next", other)
+    rows = members.select("cluster", "tile", "node", "vector", "copies", "before", "next", other)
     rows = rows.withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other")).drop("other")
 
     def find(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -191,9 +195,12 @@ def _links(nodes: DataFrame, centres: dict[int, np.ndarray], overlap: int, thres
         if not len(a) or not len(b):
             return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "joined": pa.array([], pa.list_(pa.int64()))})
         x, y = _tile_graph(a), _tile_graph(b)
-        near = np.zeros((len(a), len(b)), bool)
-        near[search(x[0], *y, threshold)] = True
-        near.T[search(y[0], *x, threshold) if low < high else near.nonzero()] = True
+        if exact:
+            near = x[0] @ y[0].T >= threshold
+        else:
+            near = np.zeros((len(a), len(b)), bool)
+            near[search(x[0], *y, threshold)] = True
+            near.T[search(y[0], *x, threshold) if low < high else near.nonzero()] = True
         if low == high:
             np.fill_diagonal(near, False)
         counted = near & ~_met_before(a, b)
@@ -213,7 +220,10 @@ def _links(nodes: DataFrame, centres: dict[int, np.ndarray], overlap: int, thres
 
 
 def recall(nodes: DataFrame, counts: DataFrame, threshold: float) -> float:
-    """Share of the links of about ``AUDITED`` random nodes, by comparison with all vectors, that ``counts`` has."""
+    """Share of the links of about ``AUDITED`` random nodes, by comparison with all vectors, that ``counts`` has.
+
+    The least of three averages: over links, over nodes, and over groups (a node weighs less the more links it has),
+    so that one large group cannot hide what small ones miss."""
     part = max(1, nodes.count() // AUDITED)
     chosen = nodes.where(F.pmod(F.xxhash64("node", F.lit(2)), F.lit(part)) == 0).limit(2 * AUDITED).select("node", "vector").toArrow()
     if not len(chosen):
@@ -231,8 +241,10 @@ def recall(nodes: DataFrame, counts: DataFrame, threshold: float) -> float:
                     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(part.column("copies").to_numpy() @ near)], ["node", "true_links"])
 
     exact = nodes.select("node", "vector", "copies").mapInArrow(compare, "node long, true_links long").groupBy("node").agg(F.sum("true_links").alias("true_links"))
-    found, true = exact.join(counts, "node").agg(F.sum(F.least("links", "true_links")), F.sum("true_links")).first()
-    return found / true if true else 1.0
+    found, true = F.least(F.coalesce("links", F.lit(0)), "true_links"), F.col("true_links")
+    weight = 1 / (1 + true)
+    shares = exact.where("true_links > 0").join(counts, "node", "left").agg(F.sum(found) / F.sum(true), F.avg(found / true), F.sum(weight * found / true) / F.sum(weight)).first()
+    return 1.0 if shares[0] is None else min(shares)
 
 
 def near_duplicates(vectors: DataFrame, key: str, vector: str, threshold: float = 0.95, target: float = 0.97) -> DataFrame:
@@ -242,7 +254,8 @@ def near_duplicates(vectors: DataFrame, key: str, vector: str, threshold: float
     vector's neighbours from all its clusters are united. Every vector is then searched in its
     clusters' graphs, and links are those whose cosine, in double precision, reaches the
     threshold. A sample of vectors is compared with all others: below a recall of ``target``
-    the clusters overlap more and the search is repeated, up to ``MOST_OVERLAP``. Equal vectors are one node, and a
+    the clusters overlap more and the search is repeated; if ``MOST_OVERLAP`` is not enough, all vectors are compared
+    with each other, tile by tile. Equal vectors are one node, and a
     cluster too large for one task is searched tile by tile, whole.
 
     Returns, for each row, ``key``, ``n_links`` (other rows linked directly) and ``component_id`` (the smallest
@@ -264,9 +277,10 @@ def near_duplicates(vectors: DataFrame, key: str, vector: str, threshold: float
         centres[int(size)] = _centres(x, min(MOST_CENTRES, len(x), -(-total * len(x) // (len(sample) * SHARD))))
     overlap = 2
     while True:
-        found = _links(nodes, centres, overlap, threshold)
+        exact = overlap > MOST_OVERLAP
+        found = _links(nodes, {} if exact else centres, overlap, threshold, exact)
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        if overlap >= MOST_OVERLAP or recall(nodes, counts, threshold) >= target:
+        if exact or recall(nodes, counts, threshold) >= target:
             break
         overlap *= 2
     links = found.where("joined IS NOT NULL").select("node", F.explode("joined").alias("other"))

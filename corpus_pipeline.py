@@ -22,9 +22,14 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle=3, radius=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each group of near-duplicates: that with the smallest id, or any if no id is known.
+
+    Ids may be null or repeated, so every row gets a number of its own, stored with it."""
+    rows = cut_lineage(docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), F.col("row").alias("row"))
+    groups = simhash.near_duplicates(rows.select(order.alias("place"), F.col("doc.text").alias("text")), "place", "text", shingle=3, radius=2)
+    firsts = groups.where("place.row = component_id.row").select("place.row")
+    return rows.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,24 +32,67 @@ WORDINGS = {
         "licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
+    "gpl-2.0": [
+        "licensed under the GNU General Public License, version 2",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    ],
+    "lgpl-2.1": [
+        "licensed under the GNU Lesser General Public License, version 2.1",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "lgpl-3.0": [
+        "licensed under the GNU Lesser General Public License, version 3",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "agpl-3.0": [
+        "licensed under the GNU Affero General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"],
     "cc-by-nc-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "cc-by-sa-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "cc-by-nd-4.0": ["Licensed under CC BY-ND 4.0", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "cc-by-nc-sa-4.0": ["Licensed under CC BY-NC-SA 4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "cc-by-nc-nd-4.0": ["Licensed under CC BY-NC-ND 4.0", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
     "cc-by-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
 }
 
+#: What tells a licence from its siblings. A span must have, word by word, those of its label's that its wording has.
+MARKS = {
+    "apache-2.0": ["apache license version 2 0"],
+    "gpl-3.0": ["gnu general public license", "version 3"],
+    "gpl-2.0": ["gnu general public license", "version 2"],
+    "lgpl-2.1": ["gnu lesser general public license", "version 2 1"],
+    "lgpl-3.0": ["gnu lesser general public license", "version 3"],
+    "agpl-3.0": ["gnu affero general public license", "version 3"],
+    "mpl-2.0": ["mozilla public license v 2 0"],
+    "cc-by-nc-4.0": ["cc by nc 4 0", "attribution noncommercial 4 0"],
+    "cc-by-sa-4.0": ["cc by sa 4 0", "attribution sharealike 4 0"],
+    "cc-by-nd-4.0": ["cc by nd 4 0", "attribution noderivatives 4 0"],
+    "cc-by-nc-sa-4.0": ["cc by nc sa 4 0", "attribution noncommercial sharealike 4 0"],
+    "cc-by-nc-nd-4.0": ["cc by nc nd 4 0", "attribution noncommercial noderivatives 4 0"],
+    "cc-by-4.0": ["cc by 4 0", "attribution 4 0"],
+}
+
 
 def words_of(text: bytes) -> list[bytes]:
     return WORDS.findall(text.lower())
 
 
+def _line(words: list[bytes]) -> bytes:
+    return b" %b " % b" ".join(words)
+
+
 class Automaton:
     """A generalised suffix automaton: its states stand for all runs of words in the wordings."""
 
-    def __init__(self, phrases: Mapping[str, str], wordings: Mapping[str, list[str]]):
+    def __init__(self, phrases: Mapping[str, str], wordings: Mapping[str, list[str]], marks: Mapping[str, list[str]]):
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.templates = [(label, words_of(w.encode())) for label, group in wordings.items() for w in group]
+        #: by wording: the marks that it has
+        self.marks = [[m for m in map(_line, map(words_of, map(str.encode, marks.get(label, [])))) if m in _line(words)] for label, words in self.templates]
         starts = [(label, words_of(p.encode())) for label, p in phrases.items()]
         ends: list[dict[int, int]] = []
         for number, (_, words) in enumerate([*self.templates, *starts]):
@@ -157,32 +200,34 @@ class Automaton:
         return best
 
 
-def scan_licences(docs: DataFrame, key: str, text: str, phrases: Mapping[str, str] = PHRASES, wordings: Mapping[str, list[str]] = WORDINGS, least: int = 4, gap: int = 8, share: float = 0.8) -> DataFrame:
+def scan_licences(docs: DataFrame, key: str, text: str, phrases: Mapping[str, str] = PHRASES, wordings: Mapping[str, list[str]] = WORDINGS, marks: Mapping[str, list[str]] = MARKS, least: int = 4, gap: int = 8, share: float = 0.8) -> DataFrame:
     """Find licence phrases and wordings in every text.
 
     Each text is streamed once through an automaton of the wordings, which gives the longest run
     of words that ends at each word and stands in a wording. Runs of ``least`` words or more are chained; a
-    chain that covers ``share`` of a wording is a span with its label.
+    chain that covers ``share`` of a wording, with the ``marks`` that tell its licence from others, is a span with its label.
 
     Returns ``key``, ``n_words``, ``places`` (``word``, ``label``: every place of a phrase), ``spans``
     (``start``, ``end``, ``label``, ``share``: the best span of each label; words from 0, end exclusive) and ``score``,
     the largest share of any wording covered, 1 if a phrase was found. Null and empty texts have no
     words; repeated rows are scanned alike; other columns are ignored.
     """
-    tool = Automaton(phrases, wordings)
+    tool = Automaton(phrases, wordings, marks)
 
     def one(value: bytes | None) -> dict:
         words = words_of(value or b"")
         places, runs = tool.scan(words, least)
+        chains = tool.cover(runs, gap)
         found: dict[str, tuple[float, int, int]] = {}
-        for number, chain in tool.cover(runs, gap).items():
-            label = tool.templates[number][0]
-            found[label] = max(found.get(label, chain), chain)
+        for number, chain in chains.items():
+            label, line = tool.templates[number][0], _line(words[chain[1] : chain[2]])
+            if chain[0] >= share and all(m in line for m in tool.marks[number]):
+                found[label] = max(found.get(label, chain), chain)
         return {
             "n_words": len(words),
             "places": [{"word": w, "label": label} for w, label in places],
-            "spans": [{"start": a, "end": b, "label": label, "share": s} for label, (s, a, b) in found.items() if s >= share],
-            "score": 1.0 if places else max((s for s, *_ in found.values()), default=0.0),
+            "spans": [{"start": a, "end": b, "label": label, "share": s} for label, (s, a, b) in found.items()],
+            "score": 1.0 if places else max((s for s, *_ in chains.values()), default=0.0),
         }
 
     place = pa.struct([("word", pa.int64()), ("label", pa.string())])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -181,23 +182,33 @@ class Automaton:
             runs.append((len(words) - length, len(words), state))
         return places, runs
 
-    def cover(self, runs: list[tuple[int, int, int]], gap: int) -> dict[int, tuple[float, int, int]]:
+    def cover(self, runs: list[tuple[int, int, int]], gap: int) -> list[tuple[int, float, int, int]]:
         """Chain runs that follow each other in a wording, at most ``gap`` words apart in the text.
 
-        Returns, by wording, the largest share of its words in one chain, and the span of that chain."""
-        best: dict[int, tuple[float, int, int]] = {}
+        Returns every chain: its wording, the share of the wording's words in it, and its span."""
+        ended: list[tuple[int, int, int, int, int]] = []
         chains: dict[int, tuple[int, int, int, int]] = {}  # by wording: text start, text end, wording end, words
         for start, end, state in runs:
             for number, reached in self.ends[state].items():
                 begun, text_end, before, count = chains.get(number, (start, start, 0, 0))
                 fresh = min(end - max(start, text_end), reached - max(before, reached - (end - start)))
                 if start - text_end > gap or fresh <= 0 or reached <= before:
+                    if count:
+                        ended.append((number, *chains[number]))
                     begun, count, fresh = start, 0, end - start
                 chains[number] = begun, end, reached, count + fresh
-                share = min(1.0, (count + fresh) / len(self.templates[number][1]))
-                if share > best.get(number, (0.0,))[0]:
-                    best[number] = share, begun, end
-        return best
+        ended.extend((number, *chain) for number, chain in chains.items())
+        return [(number, min(1.0, count / len(self.templates[number][1])), begun, end) for number, begun, end, _, count in ended]
+
+
+def apart(spans: list[tuple[float, int, int]]) -> list[tuple[float, int, int]]:
+    """Of (share, start, end) that overlap, the one with the largest share, then the longest; by start."""
+    kept: list[tuple[int, int, float]] = []
+    for share, start, end in sorted(spans, key=lambda s: (-s[0], s[1] - s[2], s[1])):
+        at = bisect_left(kept, (end,))  # those before it start earlier than this one ends
+        if not at or kept[at - 1][1] <= start:
+            kept.insert(at, (start, end, share))
+    return [(share, start, end) for start, end, share in kept]
 
 
 def scan_licences(docs: DataFrame, key: str, text: str, phrases: Mapping[str, str] = PHRASES, wordings: Mapping[str, list[str]] = WORDINGS, marks: Mapping[str, list[str]] = MARKS, least: int = 4, gap: int = 8, share: float = 0.8) -> DataFrame:
@@ -208,7 +219,7 @@ def scan_licences(docs: DataFrame, key: str, text: str, phrases: Mapping[str, st
     chain that covers ``share`` of a wording, with the ``marks`` that tell its licence from others, is a span with its label.
 
     Returns ``key``, ``n_words``, ``places`` (``word``, ``label``: every place of a phrase), ``spans``
-    (``start``, ``end``, ``label``, ``share``: the best span of each label; words from 0, end exclusive) and ``score``,
+    (``start``, ``end``, ``label``, ``share``: every span, but of those of one label that overlap only the best; words from 0, end exclusive) and ``score``,
     the largest share of any wording covered, 1 if a phrase was found. Null and empty texts have no
     words; repeated rows are scanned alike; other columns are ignored.
     """
@@ -218,16 +229,15 @@ def scan_licences(docs: DataFrame, key: str, text: str, phrases: Mapping[str, st
         words = words_of(value or b"")
         places, runs = tool.scan(words, least)
         chains = tool.cover(runs, gap)
-        found: dict[str, tuple[float, int, int]] = {}
-        for number, chain in chains.items():
-            label, line = tool.templates[number][0], _line(words[chain[1] : chain[2]])
-            if chain[0] >= share and all(m in line for m in tool.marks[number]):
-                found[label] = max(found.get(label, chain), chain)
+        found: dict[str, list[tuple[float, int, int]]] = {}
+        for number, covered, start, end in chains:
+            if covered >= share and all(m in _line(words[start:end]) for m in tool.marks[number]):
+                found.setdefault(tool.templates[number][0], []).append((covered, start, end))
         return {
             "n_words": len(words),
             "places": [{"word": w, "label": label} for w, label in places],
-            "spans": [{"start": a, "end": b, "label": label, "share": s} for label, (s, a, b) in found.items()],
-            "score": 1.0 if places else max((s for s, *_ in chains.values()), default=0.0),
+            "spans": [{"start": a, "end": b, "label": label, "share": s} for label, group in found.items() for s, a, b in apart(group)],
+            "score": 1.0 if places else max((covered for _, covered, *_ in chains), default=0.0),
         }
 
     place = pa.struct([("word", pa.int64()), ("label", pa.string())])

@@ -17,11 +17,14 @@ FORMATS = (
 #: The characters of encoded keys; unbroken runs of them, a window long or more, are candidates.
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 WINDOW = 20
-#: Character classes by rising breadth: a candidate belongs to the first that holds all of it.
+#: Character classes by rising breadth: a window, like a find, belongs to the first that holds all of it.
 #: The last figure is the entropy, in bits a character, from which a window is too random.
 CLASSES = (("random_hex", "^[0-9a-fA-F]+$", 3.0), ("random_alnum", "^[0-9A-Za-z]+$", 3.8), ("random_base64", "", 3.9))
-#: Candidates that are no keys: no digit at all (words, names, paths, rulers), placeholders, and counting runs.
-ALLOWED = r"^[^0-9]++$|(?i:example|placeholder|changeme|dummy|sample|xxxxxx)|000000|01234567|12345678|abcdefgh"
+PLACEHOLDERS = r"(?i:example|placeholder|changeme|dummy|sample|xxxxxx)|000000|01234567|12345678|abcdefgh"
+#: Finds that are no keys: no digit at all (words, names, paths, rulers), placeholders, and counting runs.
+ALLOWED = rf"^[^0-9]++$|{PLACEHOLDERS}"
+#: A placeholder that is a word or number of its own, such as a folder's name. What stands beside it is judged without it.
+APART = rf"(?<![0-9A-Za-z])(?:[A-Z]?[a-z]{{0,12}}|[A-Z]{{0,12}}|[0-9]{{0,12}})(?:{PLACEHOLDERS})[A-Za-z]{{0,12}}[0-9]{{0,12}}(?![0-9A-Za-z])"
 
 PLACES = "array<struct<start:int,end:int,hit:string>>"
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -55,12 +58,15 @@ def _known(text: Column, rank: int) -> Column:
     return F.transform(places, lambda m: F.struct(m["start"], F.lit(rank).alias("rank"), m["end"], F.lit(kind).alias("kind")))
 
 
-def _random_part(hit: Column, threshold: Column) -> Column:
-    """From the first to the last window of ``hit`` whose Shannon entropy reaches ``threshold``.
+def _random_part(hit: Column, *thresholds: Column) -> Column:
+    """From the first to the last window of ``hit`` whose Shannon entropy reaches the threshold.
+
+    ``thresholds`` has one for all windows, or one for each of ``CLASSES``: a window's own characters tell its class.
 
     The window slides one character at a time. A character's count changes by one as it enters or
     leaves, and with it one term of ``sum(n * log2(n))``, from which the entropy follows.
     """
+    hexes, alnums, others = thresholds if len(thresholds) > 1 else thresholds * 3
     terms = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)))
 
     def slide(acc: Column, i: Column) -> Column:
@@ -69,32 +75,48 @@ def _random_part(hit: Column, threshold: Column) -> Column:
         less = F.when(leaves > 0, F.get(acc["counts"], leaves - 1)).otherwise(0)
         more = F.get(acc["counts"], enters - 1) - F.when(enters == leaves, 1).otherwise(0)
         total = acc["total"] - F.get(terms, less) + F.when(less > 0, F.get(terms, less - 1)).otherwise(0.0) - F.get(terms, more) + F.get(terms, more + 1)
+        not_hex = F.when(F.instr(F.lit("0123456789abcdefABCDEF"), F.substr(hit, i, F.lit(1))) == 0, i).otherwise(acc["not_hex"])
+        not_alnum = F.when(F.instr(F.lit("+/_=-"), F.substr(hit, i, F.lit(1))) > 0, i).otherwise(acc["not_alnum"])
+        threshold = F.when(i - not_hex >= WINDOW, hexes).when(i - not_alnum >= WINDOW, alnums).otherwise(others)
         high = (i >= WINDOW) & (F.lit(math.log2(WINDOW)) - total / WINDOW >= threshold)
         return F.struct(
             F.transform(acc["counts"], lambda n, k: n + F.when(k == enters - 1, 1).otherwise(0) - F.when(k == leaves - 1, 1).otherwise(0)).alias("counts"),
             total.alias("total"),
+            not_hex.alias("not_hex"),
+            not_alnum.alias("not_alnum"),
             F.when(high, F.coalesce(acc["first"], i - WINDOW)).otherwise(acc["first"]).alias("first"),
             F.when(high, i).otherwise(acc["last"]).alias("last"),
         )
 
     begin = F.struct(
-        F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last")
+        F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"),
+        F.lit(0.0).alias("total"),
+        F.lit(0).alias("not_hex"),  # the last place of a character that is no hex digit
+        F.lit(0).alias("not_alnum"),
+        F.lit(None).cast("int").alias("first"),
+        F.lit(None).cast("int").alias("last"),
     )
     return F.aggregate(F.sequence(F.lit(1), F.length(hit)), begin, slide, lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last")))
 
 
 def _random(text: Column) -> Column:
-    candidates = F.filter(_places(text, f"[0-9A-Za-z+/_=-]{{{WINDOW},}}"), lambda m: ~m["hit"].rlike(ALLOWED))
+    runs = F.filter(_places(text, f"[0-9A-Za-z+/_=-]{{{WINDOW},}}"), lambda m: m["hit"].rlike("[0-9]"))
+
+    def pieces(run: Column) -> Column:
+        found = _places(run["hit"], f"{APART}|(?:(?!{APART}).)++")
+        long = F.filter(found, lambda m: (F.length(m["hit"]) >= WINDOW) & ~m["hit"].rlike(f"^{APART}$"))
+        return F.transform(long, lambda m: F.struct((run["start"] + m["start"]).alias("start"), (run["start"] + m["end"]).alias("end"), m["hit"].alias("hit")))
 
     def judge(m: Column) -> Column:
-        def of_class(value: int) -> Column:
-            return F.coalesce(*(F.when(m["hit"].rlike(c[1]), F.lit(c[value])) for c in CLASSES))
+        part = _random_part(m["hit"], *(F.lit(c[2]) for c in CLASSES))
+        return _with(part, lambda p: F.struct((m["start"] + p["first"]).alias("start"), (m["start"] + p["last"]).alias("end"), F.substr(m["hit"], p["first"] + 1, p["last"] - p["first"]).alias("hit")))
 
-        rank = F.coalesce(*(F.when(m["hit"].rlike(c[1]), F.lit(len(FORMATS) + k)) for k, c in enumerate(CLASSES)))
-        part = _random_part(m["hit"], of_class(2))
-        return _with(part, lambda p: F.struct((m["start"] + p["first"]).alias("start"), rank.alias("rank"), (m["start"] + p["last"]).alias("end"), of_class(0).alias("kind")))
+    def named(m: Column) -> Column:
+        rank, kind = (F.coalesce(*(F.when(m["hit"].rlike(c[1]), F.lit(v)) for c, v in zip(CLASSES, values))) for values in (range(len(FORMATS), len(FORMATS) + len(CLASSES)), [c[0] for c in CLASSES]))
+        return F.struct(m["start"], rank.alias("rank"), m["end"], kind.alias("kind"))
 
-    return F.filter(F.transform(candidates, judge), lambda s: s["start"].isNotNull())
+    parts = F.transform(F.flatten(F.transform(runs, pieces)), judge)
+    return F.transform(F.filter(parts, lambda m: m["start"].isNotNull() & ~m["hit"].rlike(ALLOWED)), named)
 
 
 def secret_spans(text: Column) -> Column:

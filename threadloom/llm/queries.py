@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.llm import bpe, embeddings, licences, mixing, quality, repeats, secrets, sharding, simhash
+from threadloom.llm import bpe, clusters, embeddings, licences, merkle, mixing, quality, repeats, secrets, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +100,30 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector: its links at a cosine of 0.95 or more, its group, and whether it stands for the group."""
     linked = embeddings.near_duplicates(_table(spark, folder, "embeddings"), "vec_id", "embedding", threshold=0.95)
     return linked.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its hash, its source's and the dataset's, a digest of its proof, and whether the document still verifies.
+
+    To show that proofs catch changes, about a fifth of the documents are verified in lower case, so those with capitals fail.
+    """
+    docs = _table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, merkle.record_hash(*map(F.col, fields), F.translate("text", capitals, capitals.lower())))
+    manifest = merkle.build_manifest(docs, F.col("source"), F.col("doc_id"), merkle.record_hash(*map(F.col, fields), F.col("text")), {"doc_id": F.col("doc_id"), "changed": changed})
+    root = F.lit(manifest.root)
+    proved = merkle.prove(manifest, manifest.leaves).withColumn("folded_root", merkle.folded(F.coalesce("changed", "hash"), F.col("proof")))
+    return proved.select(
+        "doc_id", F.col("hash").alias("leaf"), "subroot", root.alias("root"), F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == root).alias("verified")
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, in steps of 1/64: its cluster of 16, how far it is from the centre, and how tight clusters are."""
+    vectors = _table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    steps = F.transform("embedding", lambda x: F.floor(F.lit(64) * x.cast("double")))
+    dealt = clusters.cluster(vectors.select("vec_id", F.when(finite, steps).alias("steps")), "vec_id", "steps", dims=64, k=16, rounds=3)
+    centre = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return dealt.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centre.alias("centroid_sha256"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ STRICT_JSON = {
 }
 
 # The parser refuses deeper nesting, longer strings and longer numbers than these. A nested
-# value that is read as text stays limited to 1,000 levels: the writer's limit has no option.
+# value that is read as text or variant stays limited to about 1,000 levels, whatever the
+# options; fields that no schema names are skipped at any depth. See ``functions.deepjson``.
 ANY_SIZE = {"maxNestingDepth": "2147483647", "maxStringLen": "2147483647", "maxNumLen": "2147483647"}
 
 # Spark's parser stops after the first complete value and ignores what follows, so the
@@ -42,10 +45,18 @@ def json_valid(text: Column | str) -> Column:
     wrapped = parse_json(
         F.concat(F.lit("["), t, F.lit("\n," + _END_MARK_JSON + "]")), "array<string>", STRICT_JSON
     )
-    return F.coalesce(
-        t.isNotNull() & (F.size(wrapped) == 2) & (F.element_at(wrapped, 2) == F.lit(_END_MARK)),
-        F.lit(False),
+    value = (F.size(wrapped) == 2) & (F.element_at(wrapped, 2) == F.lit(_END_MARK))
+    # An object's fields are checked but not copied, so it may nest to any depth.
+    objects = parse_json(
+        F.concat(F.lit("["), t, F.lit("\n,{" + _END_MARK_JSON + ":0}]")), f"array<struct<`{_END_MARK}`:int>>", STRICT_JSON
     )
+    fields = (F.size(objects) == 2) & (F.get(objects, F.lit(1))[_END_MARK] == 0)
+    return F.coalesce(F.when(t.rlike(r"^\s*\{"), fields).otherwise(value), F.lit(False))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def json_preview(text: Column | str, width: int = 120) -> Column:

@@ -21,26 +21,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.jsontext import json_valid, parse_json
+from threadloom.operators.landed import listed_comments
 from threadloom.session import cut_lineage
 
-PAGE_FIELDS = "struct<comments: array<string>, has_more: variant, next_cursor: variant>"
+PAGE_FIELDS = "struct<has_more: variant, next_cursor: variant>"
 
 STATUSES = ["complete", "incomplete", "missing_cursor", "cyclic", "invalid", "no_first_page"]
 
 
-def counted_ids(comments) -> F.Column:
-    """Number of list elements whose ``id`` is a non-empty string."""
-    ids = F.transform(comments, lambda e: parse_json(e, "struct<id: variant>")["id"])
-    return F.size(
-        F.filter(
-            ids,
-            lambda v: (F.schema_of_variant(v) == "STRING") & (F.try_variant_get(v, "$", "string") != ""),
-        )
-    )
+def counted_ids(comments: Column) -> Column:
+    """Number of a page's listed comments whose ``id`` is a non-empty string."""
+    ids = F.transform(comments, lambda e: parse_json(e["text"], "struct<id: variant>")["id"])
+    return F.size(F.filter(ids, lambda v: (F.schema_of_variant(v) == "STRING") & (F.try_variant_get(v, "$", "string") != "")))
 
 
 def choose_pages(pages: DataFrame, row_id: str | None = None) -> DataFrame:
@@ -70,7 +66,7 @@ def page_facts(chosen: DataFrame) -> DataFrame:
         valid.alias("valid"),
         F.when(valid, has_more).alias("has_more"),
         F.when(valid & (nxt != ""), nxt).alias("next_cursor"),
-        F.when(valid, F.coalesce(counted_ids(parsed["comments"]), F.lit(0))).otherwise(F.lit(0)).cast("long").alias(
+        F.when(valid, F.coalesce(counted_ids(listed_comments(F.when(valid, F.col("body")))), F.lit(0))).otherwise(F.lit(0)).cast("long").alias(
             "comments"
         ),
     )

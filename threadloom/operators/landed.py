@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadloom.functions.deepjson import is_deep, read_elements
 from threadloom.functions.jsontext import json_kind, json_valid, parse_json
 from threadloom.operators.snapshots import pick_per_key
 
@@ -46,16 +47,23 @@ def post_response_rows(responses: DataFrame, keep_body: bool = False) -> DataFra
     return keyed.select(*cols)
 
 
-COMMENT_LIST = "struct<comments: array<string>>"
+def listed_comments(body: Column) -> Column:
+    """The elements of a page's ``comments`` list as structs of ``list_index`` and ``text``; null without such a list.
+
+    Read natively, an element that is a string looks like the object it may spell out, and a deep
+    tree can't be copied. Pages where either may be so go through a reader that returns objects only.
+    """
+    odd = is_deep(body) | body.rlike(r'[\[,]\s*"\s*\{')
+    texts = parse_json(F.when(~odd, body), "struct<comments: array<string>>")["comments"]
+    native = F.transform(texts, lambda t, i: F.struct(i.alias("list_index"), t.alias("text")))
+    return F.when(odd, read_elements(F.when(odd, body), "comments")).otherwise(native)
 
 
 def comment_page_explode(pages: DataFrame) -> DataFrame:
-    """One row per list element with a non-empty string id, subtree kept as JSON text."""
-    valid = json_valid(F.col("body"))
-    parsed = F.when(valid, parse_json(F.col("body"), COMMENT_LIST))
-    rows = pages.select(
-        "requested_id", "page_cursor", "fetch_at", F.posexplode(parsed["comments"]).alias("list_index", "raw_data")
-    )
+    """One row per list element that is an object with a non-empty string id, subtree kept as JSON text."""
+    valid = pages.where(json_valid(F.col("body")))
+    rows = valid.select("requested_id", "page_cursor", "fetch_at", F.explode(listed_comments(F.col("body"))).alias("c"))
+    rows = rows.select("requested_id", "page_cursor", "fetch_at", "c.list_index", F.col("c.text").alias("raw_data"))
     ids = parse_json(F.col("raw_data"), "struct<id: variant, post_id: variant>")
     rows = rows.withColumn("_ids", ids)
     post_id = F.when(json_kind(F.col("_ids.post_id")) == "string", F.try_variant_get(F.col("_ids.post_id"), "$", "string")).otherwise(

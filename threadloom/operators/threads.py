@@ -6,14 +6,18 @@ The walk needs no shuffle and no job per level: every row iterates only as often
 own text could nest (one level per ``[`` it contains, capped by ``max_depth``) and stops
 doing work once its frontier is empty. Each node is parsed exactly once.
 
+Texts that may nest too deep for this (see ``functions.deepjson``) go two other ways. Down to
+a depth limit, the levels are read as typed fields in one parse, which skips all that lies
+deeper. Without a limit, a reader that does not recurse cuts the tree into its comments first.
+
 Every output occurrence carries:
 
 * ``depth`` (0 for the raw row's comment), ``pos`` (its position within its level),
 * ``parent_pos`` / ``parent_id`` (the holding comment's position and id; null at depth 0),
-* ``list_index`` (0-based index in the parent's ``replies`` list),
-* ``path`` (positions of its ancestors, root first; empty unless ``keep_path``), and
-* the parsed comment fields, without ``replies`` unless ``keep_replies`` is set,
-* optionally chosen fields of its parent (``parent_<field>``) and its own JSON text.
+* ``list_index`` (0-based index in the parent's ``replies`` list), and
+* the parsed comment fields, without ``replies``,
+* optionally chosen fields of its parent (``parent_<field>``) and its own JSON text, in which
+  what ``replies`` lists may be left out.
 """
 
 from __future__ import annotations
@@ -22,11 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadloom.functions.jsontext import parse_json
+from threadloom.functions.deepjson import is_deep, read_tree
+from threadloom.functions.jsontext import json_valid, let, parse_json
 from threadloom.operators.payloads import comment_struct
 
+TYPED_LEVELS = 16  # the most levels that are read as typed fields
+
 
-def _level_entry(depth, pos, parent_pos, parent_id, root_id, list_index, path, node, up, text) -> Column:
+def _level_entry(depth, pos, parent_pos, parent_id, root_id, list_index, node, up, text) -> Column:
     return F.struct(
         depth.cast("int").alias("depth"),
         pos.cast("int").alias("pos"),
@@ -34,7 +41,6 @@ def _level_entry(depth, pos, parent_pos, parent_id, root_id, list_index, path, n
         parent_id.cast("string").alias("parent_id"),
         root_id.cast("string").alias("root_id"),
         list_index.cast("int").alias("list_index"),
-        path.alias("path"),
         node.alias("n"),
         up.alias("up"),
         text.alias("t"),
@@ -51,55 +57,99 @@ def _parent_info(schema: T.StructType, parent_fields: list[str], node: Column |
     return F.struct(*[node[f].alias(f) for f in parent_fields])
 
 
-def _output(entry: Column, keep_replies: bool, count_replies: bool) -> Column:
+def _output(entry: Column, count_replies: bool) -> Column:
     node = entry["n"]
     if count_replies:
         replies = node["replies"]
         node = node.withField("reply_count", F.when(replies.isNull(), F.lit(0)).otherwise(F.size(replies)).cast("int"))
-    if not keep_replies:
-        node = node.dropFields("replies")
-    return entry.withField("n", node)
+    return entry.withField("n", node.dropFields("replies"))
+
+
+def _root(node: Column, up: Column, text: Column) -> Column:
+    return _level_entry(F.lit(0), F.lit(0), F.lit(None), F.lit(None), node["id"], F.lit(None), node, up, text)
+
+
+def _typed_nodes(json_text: Column, schema: T.StructType, max_depth: int, count_replies: bool, parent_fields: list[str]) -> Column:
+    """Levels 0 to ``max_depth`` through a schema that nests as deep; what lies deeper is never copied."""
+    own = [f for f in schema.fields if f.name != "replies"]
+    kind = T.StructType([T.StructField("counted", T.IntegerType())])
+    for _ in range(max_depth + 1):
+        kind = T.StructType([*own, T.StructField("replies", T.ArrayType(kind))])
+    no_text = F.lit(None).cast("string")
+
+    def from_level(level: Column, depth: int) -> Column:
+        shown = F.transform(level, lambda e: _output(e, count_replies))
+        if depth == max_depth:
+            return shown
+        children = F.flatten(
+            F.transform(
+                F.filter(level, lambda p: p["n"]["replies"].isNotNull()),
+                lambda p: F.transform(
+                    p["n"]["replies"],
+                    lambda r, k: _level_entry(
+                        p["depth"] + 1, F.lit(0), p["pos"], p["n"]["id"], p["root_id"], k, r, _parent_info(schema, parent_fields, p["n"]), no_text
+                    ),
+                ),
+            )
+        )
+        numbered = F.transform(children, lambda c, q: c.withField("pos", q))
+        return F.concat(shown, let(numbered, lambda below: from_level(below, depth + 1)))
+
+    root = _root(parse_json(json_text, kind), _parent_info(schema, parent_fields, None), no_text)
+    return let(F.array(root), lambda level: from_level(level, 0))
+
+
+def _read_nodes(json_text: Column, schema: T.StructType, max_depth: int | None, count_replies: bool, parent_fields: list[str], keep_text: bool) -> Column:
+    """All levels, from the comments' own texts as a reader that does not recurse cuts them out."""
+    parsed = F.transform(read_tree(json_text), lambda p: F.struct(p.alias("p"), parse_json(p["text"], schema).alias("n")))
+
+    def entries(every: Column) -> Column:
+        def entry(e: Column) -> Column:
+            at, up = e["p"], F.get(every, e["p"]["parent"])
+            info = F.when(at["parent"].isNotNull(), _parent_info(schema, parent_fields, up["n"])).otherwise(_parent_info(schema, parent_fields, None))
+            text = at["text"] if keep_text else F.lit(None).cast("string")
+            index = F.when(at["parent"].isNotNull(), at["list_index"])
+            return _output(_level_entry(at["depth"], at["pos"], up["p"]["pos"], up["n"]["id"], F.get(every, F.lit(0))["n"]["id"], index, e["n"], info, text), count_replies)
+
+        kept = every if max_depth is None else F.filter(every, lambda e: e["p"]["depth"] <= max_depth)
+        return F.transform(kept, entry)
+
+    return let(parsed, entries)
 
 
 def tree_nodes(
     json_text: Column,
     schema: T.StructType,
     max_depth: int | None = None,
-    keep_replies: bool = False,
     count_replies: bool = False,
     parent_fields: list[str] | None = None,
     keep_text: bool = False,
-    keep_path: bool = False,
 ) -> Column:
-    """Array of all comment occurrences of one tree, walked breadth first.
+    """Array of all comment occurrences of one tree, parents before their replies.
 
     ``schema`` must contain ``id`` and ``replies ARRAY<STRING>``. ``max_depth=None`` means
-    no limit; ``0`` keeps only the root.
+    no limit; ``0`` keeps only the root. Trees may nest to any depth.
     """
+    parent_fields = parent_fields or []
+    deep = is_deep(json_text) & json_valid(json_text)
+    if max_depth is not None and max_depth <= TYPED_LEVELS and not keep_text:
+        whole = _typed_nodes(json_text, schema, max_depth, count_replies, parent_fields)
+    else:
+        whole = _read_nodes(F.when(deep, json_text), schema, max_depth, count_replies, parent_fields, keep_text)
+    return F.when(deep, whole).otherwise(_folded_nodes(json_text, schema, max_depth, count_replies, parent_fields, keep_text))
+
+
+def _folded_nodes(json_text: Column, schema: T.StructType, max_depth: int | None, count_replies: bool, parent_fields: list[str], keep_text: bool) -> Column:
+    """All levels in turn, each parsed from the texts that the level above lists."""
 
     def parse(text: Column) -> Column:
         return parse_json(text, schema)
 
-    empty_path = F.array().cast("array<int>")
-    parsed_root = parse(json_text)
-    parent_fields = parent_fields or []
-
     def own_text(text: Column) -> Column:
         return text if keep_text else F.lit(None).cast("string")
 
-    root = _level_entry(
-        F.lit(0),
-        F.lit(0),
-        F.lit(None),
-        F.lit(None),
-        parsed_root["id"],
-        F.lit(None),
-        empty_path,
-        parsed_root,
-        _parent_info(schema, parent_fields, None),
-        own_text(json_text),
-    )
-    first = F.array(_output(root, keep_replies, count_replies))
+    root = _root(parse(json_text), _parent_info(schema, parent_fields, None), own_text(json_text))
+    first = F.array(_output(root, count_replies))
     if max_depth == 0:
         return first
 
@@ -123,7 +173,6 @@ def tree_nodes(
                         p["n"]["id"],
                         p["root_id"],
                         k,
-                        F.concat(p["path"], F.array(p["pos"])) if keep_path else empty_path,
                         parse(r),
                         _parent_info(schema, parent_fields, p["n"]),
                         own_text(r),
@@ -132,7 +181,7 @@ def tree_nodes(
             )
         )
         numbered = F.transform(children, lambda c, q: c.withField("pos", q))
-        level_out = F.transform(numbered, lambda c: _output(c, keep_replies, count_replies))
+        level_out = F.transform(numbered, lambda c: _output(c, count_replies))
         advanced = F.struct(
             numbered.alias("frontier"),
             F.concat(acc["levels"], F.array(level_out)).alias("levels"),
@@ -150,27 +199,25 @@ def flatten_trees(
     max_depth: int | None = 5,
     fields: list[str] | None = None,
     entities_as_json: bool = False,
-    keep_replies: bool = False,
     count_replies: bool = False,
     parent_fields: list[str] | None = None,
     keep_text: bool = False,
-    keep_path: bool = False,
 ) -> DataFrame:
     """One row per comment occurrence of every tree in ``raw``.
 
     Columns: the ``carry`` columns of the raw row (e.g. ``fetch_at``), ``depth``, ``pos``,
-    ``parent_pos``, ``parent_id``, ``root_id``, ``list_index``, ``path`` and the parsed
+    ``parent_pos``, ``parent_id``, ``root_id``, ``list_index`` and the parsed
     comment fields. Replies inherit only the carried columns; in particular a reply without
     ``post_id`` has a null ``post_id``.
     """
     carry = carry if carry is not None else ["fetch_at"]
     schema = comment_struct(entities_as_json=entities_as_json, fields=fields)
-    nodes = tree_nodes(F.col(json_col), schema, max_depth, keep_replies, count_replies, parent_fields, keep_text, keep_path)
+    nodes = tree_nodes(F.col(json_col), schema, max_depth, count_replies, parent_fields, keep_text)
     exploded = raw.select(*carry, F.explode(nodes).alias("o"))
-    node_fields = [f.name for f in schema.fields if keep_replies or f.name != "replies"]
+    node_fields = [f.name for f in schema.fields if f.name != "replies"]
     if count_replies:
         node_fields.append("reply_count")
-    meta = ["depth", "pos", "parent_pos", "parent_id", "root_id", "list_index", "path"]
+    meta = ["depth", "pos", "parent_pos", "parent_id", "root_id", "list_index"]
     extra = [F.col(f"o.up.{f}").alias(f"parent_{f}") for f in (parent_fields or [])]
     if keep_text:
         extra.append(F.col("o.t").alias("node_json"))

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threadloom.functions.deepjson import is_deep, read_member, read_tree
 from threadloom.functions.flags import deleted_flag
-from threadloom.functions.jsontext import json_kind, json_preview, json_string, json_valid, parse_json
+from threadloom.functions.jsontext import json_kind, json_preview, json_string, json_valid, let, parse_json
 from threadloom.functions.times import instant_micros
 from threadloom.operators.payloads import (
     AUTHOR_COLUMNS,
@@ -64,14 +65,20 @@ def expand_post_json_of(raw_posts: DataFrame) -> DataFrame:
 
 
 def expand_comment_json_of(raw_comments: DataFrame) -> DataFrame:
-    c = raw_comments.select("fetch_at", parse_json("raw_data", _COMMENT_JSON).alias("c"))
+    """A deep tree's ``replies`` are given as they are written; its other fields need no copy of them."""
+    raw = F.col("raw_data")
+    others = T.StructType([f for f in _COMMENT_JSON if f.name != "replies"])
+    whole = F.when(is_deep(raw), parse_json(raw, others).withField("replies", F.lit(None).cast("variant"))).otherwise(parse_json(raw, _COMMENT_JSON))
+    deep_replies = F.nullif(read_member(F.when(is_deep(raw), raw), "replies"), F.lit("null"))
+    c = raw_comments.select("fetch_at", whole.alias("c"), deep_replies.alias("deep_replies"))
     return c.select(
         "fetch_at",
         *(json_string(F.col(f"c.{n}")).alias(n) for n in ("id", "post_id", "content")),
         "c.upvotes",
         "c.downvotes",
         *(json_string(F.col(f"c.{n}")).alias(n) for n in ("created_at", "author_id")),
-        *(variant_json(F.col(f"c.{n}")).alias(n) for n in ("is_deleted", "author", "replies")),
+        *(variant_json(F.col(f"c.{n}")).alias(n) for n in ("is_deleted", "author")),
+        F.coalesce("deep_replies", variant_json(F.col("c.replies"))).alias("replies"),
     )
 
 
@@ -137,36 +144,21 @@ def thread_sizes_of(raw_comments: DataFrame) -> DataFrame:
 
 
 def subtree_sizes_of(raw_comments: DataFrame) -> DataFrame:
-    """Descendants and height of every occurrence.
+    """Descendants and height of every occurrence, counted within each row: no shuffle, however large a thread is."""
 
-    Each occurrence names its ancestors by (level, position); exploding that path gives
-    one (ancestor, descendant depth) pair per ancestor, which an aggregate keyed by the
-    raw row and the ancestor's place reduces. Keys are one per tree node, so no group is
-    hot however large a thread is.
-    """
-    flat = flatten_trees(
-        raw_comments.select(F.col("comment_id").alias("_row"), "raw_data"),
-        carry=["_row"],
-        max_depth=None,
-        fields=[],
-        keep_path=True,
-    )
-    below = (
-        flat.select("_row", "depth", F.posexplode("path").alias("_level", "_pos"))
-        .groupBy("_row", "_level", "_pos")
-        .agg(F.count(F.lit(1)).alias("descendants"), F.max("depth").alias("_deepest"))
-    )
-    joined = flat.join(
-        below,
-        (flat["_row"] == below["_row"]) & (flat["depth"] == below["_level"]) & (flat["pos"] == below["_pos"]),
-        "left",
-    )
-    return joined.select(
-        "id",
-        "root_id",
-        "depth",
-        F.coalesce("descendants", F.lit(0)).cast("long").alias("descendants"),
-        F.coalesce(F.col("_deepest") - F.col("depth"), F.lit(0)).cast("int").alias("height"),
+    def own_id(text: Column) -> Column:
+        return parse_json(text, "id string")["id"]
+
+    def with_root(nodes: Column) -> Column:
+        return let(own_id(F.get(nodes, F.lit(0))["text"]), lambda root: F.transform(nodes, lambda n: F.struct(n.alias("n"), root.alias("root_id"))))
+
+    rows = raw_comments.select(F.explode(let(read_tree(F.col("raw_data")), with_root)).alias("o"))
+    return rows.select(
+        own_id(F.col("o.n.text")).alias("id"),
+        "o.root_id",
+        "o.n.depth",
+        F.col("o.n.below").cast("long").alias("descendants"),
+        "o.n.height",
     )
 
 
@@ -237,37 +229,21 @@ def reply_author_pairs_of(raw_comments: DataFrame) -> DataFrame:
 # ---- deletion flags and keys -------------------------------------------------------
 
 
-def _raw_value(v: Column, text: Column) -> Column:
-    """The JSON text of a value as written: strings quoted, numbers as their own text."""
-    kind = json_kind(v)
-    return (
-        F.when(kind.isNull(), F.lit(None).cast("string"))
-        .when(kind == "string", F.to_json(v))
-        .when(kind == "null", F.lit("null"))
-        .otherwise(text)
-    )
-
-
 def deleted_flag_values_of(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
-    env = parse_json("raw_data", "post struct<is_deleted variant>")
-    env_text = parse_json("raw_data", "post struct<is_deleted string>")
+    """Numbers are shown by the characters of the payload, as Spark's parser would write ``1e2`` as ``100.0``."""
+    flag = "is_deleted"
     posts = (
-        raw_posts.select(env.post.alias("p"), env_text.post.is_deleted.alias("_txt"))
+        raw_posts.select("raw_data", parse_json("raw_data", "post struct<is_deleted variant>")["post"].alias("p"))
         .where(F.col("p").isNotNull())
-        .select(F.lit("post").alias("kind"), F.col("p.is_deleted").alias("_v"), "_txt")
-    )
-    flat = flatten_trees(raw_comments, carry=[], max_depth=None, fields=["is_deleted"], keep_text=True)
-    comments = flat.select(
-        F.lit("comment").alias("kind"),
-        F.col("is_deleted").alias("_v"),
-        parse_json("node_json", "is_deleted string").is_deleted.alias("_txt"),
-    )
-    both = posts.unionByName(comments).select(
-        "kind", _raw_value(F.col("_v"), F.col("_txt")).alias("raw_value"), deleted_flag(F.col("_v")).alias("deleted")
-    )
-    return both.groupBy("kind", "raw_value").agg(
-        F.first("deleted").alias("deleted"), F.count(F.lit(1)).alias("occurrences")
-    )
+        .select(F.lit("post").alias("kind"), F.col("p.is_deleted").alias("v"), read_member(F.when(json_kind(F.col("p.is_deleted")) == "number", F.col("raw_data")), "post").alias("text"))
+    )
+    nodes = raw_comments.select(F.explode(read_tree(F.col("raw_data"))).alias("n")).select(F.col("n.text").alias("text"))
+    comments = nodes.select(F.lit("comment").alias("kind"), parse_json("text", "is_deleted variant")[flag].alias("v"), "text")
+    both = posts.unionByName(comments)
+    kind = json_kind(F.col("v"))
+    number = read_member(F.when(kind == "number", F.col("text")), flag)
+    shown = both.select("kind", F.when(kind == "number", number).when(kind == "null", "null").otherwise(F.to_json("v")).alias("raw_value"), deleted_flag(F.col("v")).alias("deleted"))
+    return shown.groupBy("kind", "raw_value").agg(F.first("deleted").alias("deleted"), F.count(F.lit(1)).alias("occurrences"))
 
 
 _KEY_ENTRY = "array<struct<kind:string,key_name:string,t:string>>"

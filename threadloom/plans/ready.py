@@ -172,7 +172,7 @@ class ReadyBuild:
         )
         if self.comment_extra:
             flat = flat.select("*", *extra_key_columns(F.col("node_json"), self.comment_extra, "x_")).drop("node_json")
-        flat = flat.withColumn("deleted", deleted_flag(F.col("is_deleted"))).drop("is_deleted", "path")
+        flat = flat.withColumn("deleted", deleted_flag(F.col("is_deleted"))).drop("is_deleted")
         return self._keep(flat)
 
     @cached_property

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.functions.flags import deleted_flag
-from threadloom.functions.jsontext import json_kind, json_valid, parse_json
+from threadloom.functions.jsontext import json_valid, parse_json
 from threadloom.operators.landed import comment_page_explode, keyed_post
 from threadloom.operators.payloads import envelope_struct, post_struct
 from threadloom.operators.threads import tree_nodes
@@ -126,7 +126,7 @@ def landing_quality_daily_of(responses: DataFrame, pages: DataFrame) -> DataFram
         day("fetch_at").alias("fetch_day"),
         F.when(body.isNull(), "null_body")
         .when(~json_valid(body), "malformed")
-        .when(json_kind(F.try_parse_json(body)) != "object", "not_object")
+        .when(~body.rlike(r"^\s*\{"), "not_object")
         .otherwise("ok")
         .alias("outcome"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadloom.operators.chains import choose_pages, page_facts, resolve_chains
 from threadloom.operators.cleaning import window_offsets
-from threadloom.operators.landed import keyed_post
+from threadloom.operators.landed import keyed_post, listed_comments
 from threadloom.operators.ledger import ledger_pending, ledger_seed
 from threadloom.operators.payloads import AUTHOR_COLUMNS, AUTHOR_STRUCT, author_deleted, conform_author
 from threadloom.operators.threads import flatten_trees
@@ -131,8 +131,8 @@ def _author_occurrences_of_posts(responses: DataFrame) -> DataFrame:
 
 def _author_occurrences_of_pages(pages: DataFrame) -> DataFrame:
     comments = pages.where(json_valid(F.col("body"))).select(
-        "fetch_at", F.explode(parse_json(F.col("body"), "struct<comments: array<string>>")["comments"]).alias("raw_data")
-    )
+        "fetch_at", F.explode(listed_comments(F.col("body"))).alias("c")
+    ).select("fetch_at", F.col("c.text").alias("raw_data"))
     flat = flatten_trees(comments, carry=["fetch_at"], max_depth=None, fields=["author"])
     return flat.select(F.col("id").alias("container_id"), *conform_author(F.col("author"), F.col("fetch_at")))
 

@@ -8,7 +8,7 @@ import json
 
 import pytest
 
-from threadloom.plans import pipeline
+from threadloom.plans import pipeline, rawstore, ready
 from threadloom.sources.store import read_table
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -81,3 +81,58 @@ def test_lenient_quarantines_bad_payloads(spark, tmp_path):
     counts = _counts(pipeline.raw_to_ready_lenient(spark, store, str(tmp_path / "out")))
     assert counts["quarantine_payloads"] == 1
     assert counts["ready_posts"] == 1 and counts["ready_comments"] == 0
+
+
+def test_every_payload_field_is_kept_and_later_ones_join(spark, tmp_path):
+    def post(pid, **more):
+        return (pid, T0, json.dumps({"post": {"id": pid, "created_at": "2026-03-07T17:00:00Z", "submolt": {"id": "s", "Rules": [1]}, **more}}))
+
+    reply = {"id": "c2", "post_id": "p1", "created_at": "2026-03-07T18:00:00Z", "badge": {"n": 1}}
+    comment = {"id": "c1", "post_id": "p1", "created_at": "2026-03-07T18:00:00Z", "upvotes": 3, "replies": [reply]}
+    comments = [("c1", "p1", T0, json.dumps(comment))]
+    out = str(tmp_path / "out")
+    first = _store(spark, str(tmp_path / "a"), posts=[post("p1", upvotes=7, Title="T", title="t", **{"a b.c`d": True})], comments=comments)
+    filled = {(r.table_name, r.column_name): r.filled for r in pipeline.ready_all_fields(spark, first, out).collect()}
+    assert {c for t, c in filled if t == "ready_posts"} == {*ready.READY_POST_COLUMNS, "upvotes", "Title", "a b.c`d"}
+    assert filled["ready_comments", "badge"] == filled["ready_comments", "upvotes"] == filled["ready_post_communities", "Rules"] == 1
+    assert len([c for t, c in filled if t == "ready_comment_authors"]) == 13
+    second = _store(spark, str(tmp_path / "b"), posts=[post("p1", upvotes=7), post("p2", flair="new", upvotes=None)], comments=comments)
+    pipeline.raw_to_ready(spark, second, out, all_fields=True)
+    rows = {r.id: r for r in read_table(spark, out, "ready_posts").collect()}
+    assert (rows["p1"].upvotes, rows["p1"].flair, rows["p2"].upvotes, rows["p2"].flair) == ("7", None, None, "new")
+    assert {r.id: r.badge for r in read_table(spark, out, "ready_comments").collect()} == {"c1": None, "c2": '{"n":1}'}
+
+
+def test_readers_never_see_a_half_written_version(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    pipeline.raw_to_ready(spark, _store(spark, str(tmp_path / "a")), out)
+    real = pipeline.write_table
+
+    def failing(df, folder, name, mode="overwrite"):
+        if name == "ready_comments":
+            raise RuntimeError("stopped part-way")
+        return real(df, folder, name, mode)
+
+    gone = _store(spark, str(tmp_path / "b"), posts=[("p9", T0, json.dumps({"post": {"id": "p9"}}))])
+    with monkeypatch.context() as m:
+        m.setattr(pipeline, "write_table", failing)
+        with pytest.raises(RuntimeError):
+            pipeline.raw_to_ready(spark, gone, out)
+    assert [r.id for r in read_table(spark, out, "ready_posts").collect()] == ["p1"]
+    pipeline.raw_to_ready(spark, gone, out)
+    assert [r.id for r in read_table(spark, out, "ready_posts").collect()] == ["p9"]
+    assert read_table(spark, out, "ready_comments").count() == 0
+
+
+def test_valid_and_rejected_rows_make_up_the_input(spark, tmp_path):
+    rows = [("a", T0, '{"post":{}}'), ("a", T0, '{"post":{}}'), ("b", T0, None), ("c", T0, '{"post":'), ("d", T0, "[1, 2]")]
+    table = spark.createDataFrame(rows, "post_id string, fetch_at timestamp, raw_data string")
+    valid, rejected = rawstore.split_payloads(table, "raw_posts", str(tmp_path / "split"))
+    assert sorted(r.post_id for r in valid.collect()) == ["a", "a", "d"]
+    assert valid.columns == table.columns and valid.unionByName(rejected).exceptAll(table).isEmpty() and table.exceptAll(valid.unionByName(rejected)).isEmpty()
+    found = {r.row_id: (r.reason, r.preview) for r in rawstore.describe_rejected(rejected, "raw_posts").collect()}
+    assert found == {"b": ("null", None), "c": ("malformed", '{"post":')}
+    none, _ = rawstore.split_payloads(table.limit(0), "raw_posts", str(tmp_path / "empty"))
+    assert none.count() == 0
+    with pytest.raises(ValueError, match="raw_posts.*post"):
+        rawstore.raw_json_validate_of({"raw_posts": table.where("post_id = 'c'")}, str(tmp_path / "strict"), strict=True)

@@ -22,7 +22,8 @@ from threadloom.operators.payloads import (
     conform_author,
     discover_keys,
     expand_posts,
-    extra_key_columns,
+    found_keys,
+    further_fields,
 )
 from threadloom.operators.snapshots import pick_per_key
 from threadloom.operators.threads import flatten_trees, tree_nodes
@@ -36,7 +37,8 @@ __all__ = [
     "drop_deleted",
     "drop_rows_by_deleted_authors",
     "expand_posts",
-    "extra_key_columns",
+    "found_keys",
+    "further_fields",
     "first_versions",
     "flatten_trees",
     "keep_ids_with_window_copy",

@@ -157,26 +157,21 @@ def variant_json(v: Column) -> Column:
     return F.when(v.isNull() | (F.schema_of_variant(v) == "VOID"), F.lit(None)).otherwise(F.to_json(v))
 
 
-def extra_key_struct(keys: list[str]) -> T.StructType:
-    """Schema reading further payload keys as variants (shown as JSON text or plain text)."""
-    return T.StructType([T.StructField(k, T.VariantType()) for k in keys])
+def further_fields(fields: Column, known: list[str]) -> Column:
+    """An object's top-level values by key, without the ``known`` keys, from a ``map<string,variant>`` column.
 
+    A string value is given as its text, any other value as its JSON text, and a JSON null as null.
+    """
 
-def extra_key_columns(text: Column, keys: list[str], prefix: str = "") -> list[Column]:
-    """Further top-level keys of a JSON object text as string columns.
+    def as_text(_k: Column, v: Column) -> Column:
+        return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string")).otherwise(variant_json(v))
 
-    A string value is given as its text, any other value as its JSON text; a missing key
-    or JSON null gives null.
-    """
-    if not keys:
-        return []
-    parsed = parse_json(text, extra_key_struct(keys))
-    cols = []
-    for k in keys:
-        v = parsed[k]
-        as_text = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string")).otherwise(variant_json(v))
-        cols.append(as_text.alias(prefix + k))
-    return cols
+    return F.transform_values(F.map_filter(fields, lambda k, v: ~k.isin(known)), as_text)
+
+
+def found_keys(fields: DataFrame, column: str) -> list[str]:
+    """The distinct keys of a map column, sorted. Only the names reach the session's process."""
+    return sorted(r.k for r in fields.select(F.explode(F.map_keys(column)).alias("k")).distinct().collect())
 
 
 def discover_keys(objects: DataFrame, text_col: str, known: list[str]) -> list[str]:

@@ -128,27 +128,26 @@ def tree_nodes(
     """Array of all comment occurrences of one tree, parents before their replies.
 
     ``schema`` must contain ``id`` and ``replies ARRAY<STRING>``. ``max_depth=None`` means
-    no limit; ``0`` keeps only the root. Trees may nest to any depth.
+    no limit; ``0`` keeps only the root. Trees may nest to any depth. With ``keep_text``, all trees go through the
+    reader, whose texts are short: Spark's would hold all that lies below them, on every level.
     """
     parent_fields = parent_fields or []
-    deep = is_deep(json_text) & json_valid(json_text)
+    deep = json_valid(json_text) if keep_text else is_deep(json_text) & json_valid(json_text)
     if max_depth is not None and max_depth <= TYPED_LEVELS and not keep_text:
         whole = _typed_nodes(json_text, schema, max_depth, count_replies, parent_fields)
     else:
         whole = _read_nodes(F.when(deep, json_text), schema, max_depth, count_replies, parent_fields, keep_text)
-    return F.when(deep, whole).otherwise(_folded_nodes(json_text, schema, max_depth, count_replies, parent_fields, keep_text))
+    return F.when(deep, whole).otherwise(_folded_nodes(json_text, schema, max_depth, count_replies, parent_fields))
 
 
-def _folded_nodes(json_text: Column, schema: T.StructType, max_depth: int | None, count_replies: bool, parent_fields: list[str], keep_text: bool) -> Column:
+def _folded_nodes(json_text: Column, schema: T.StructType, max_depth: int | None, count_replies: bool, parent_fields: list[str]) -> Column:
     """All levels in turn, each parsed from the texts that the level above lists."""
 
     def parse(text: Column) -> Column:
         return parse_json(text, schema)
 
-    def own_text(text: Column) -> Column:
-        return text if keep_text else F.lit(None).cast("string")
-
-    root = _root(parse(json_text), _parent_info(schema, parent_fields, None), own_text(json_text))
+    no_text = F.lit(None).cast("string")
+    root = _root(parse(json_text), _parent_info(schema, parent_fields, None), no_text)
     first = F.array(_output(root, count_replies))
     if max_depth == 0:
         return first
@@ -175,7 +174,7 @@ def _folded_nodes(json_text: Column, schema: T.StructType, max_depth: int | None
                         k,
                         parse(r),
                         _parent_info(schema, parent_fields, p["n"]),
-                        own_text(r),
+                        no_text,
                     ),
                 ),
             )

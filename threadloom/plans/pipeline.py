@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadloom.functions.jsontext import json_valid
 from threadloom.plans.ingest import IngestRun
-from threadloom.plans.rawstore import rejected_payloads
+from threadloom.plans.rawstore import describe_rejected, split_payloads
 from threadloom.plans.ready import ReadyBuild
-from threadloom.session import new_run_dir
-from threadloom.sources.store import read_table, require_raw_store, try_read_table, write_table
+from threadloom.session import exact_names, new_run_dir
+from threadloom.sources.appendonly import mark_committed
+from threadloom.sources.store import new_version, read_table, require_raw_store, try_read_table, write_table
 
 READY_TABLES = [
     "ready_posts",
@@ -24,43 +26,55 @@ READY_TABLES = [
 COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
-def write_ready(build: ReadyBuild, out_dir: str) -> DataFrame:
-    """Replace the five ready tables in ``out_dir``; returns (table_name, row_count) as written.
+def write_ready(build: ReadyBuild, out_dir: str, others: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Replace the five ready tables (and ``others``) in ``out_dir``; returns (table_name, row_count) as written.
 
-    Each table is written whole with overwrite, one after another, so a rerun after a
-    failure part-way rewrites every table and leaves the same five. A stage emptied by
-    filtering is written as an empty table with its columns.
+    They are written as a new version, which readers see once all tables are complete, so nobody reads tables of
+    two runs, and a run that fails part-way changes nothing. A stage emptied by filtering is written as an
+    empty table with its columns.
     """
     spark = build.raw_posts.sparkSession
-    outputs = {
-        "ready_posts": build.ready_posts,
-        "ready_post_authors": build.ready_post_authors,
-        "ready_post_communities": build.ready_post_communities,
-        "ready_comments": build.ready_comments,
-        "ready_comment_authors": build.ready_comment_authors,
-    }
+    version = new_version(spark, out_dir)
     counts = []
-    for name in READY_TABLES:
-        write_table(outputs[name], out_dir, name)
-        counts.append((name, read_table(spark, out_dir, name).count()))
+    for name, df in ({name: getattr(build, name) for name in READY_TABLES} | (others or {})).items():
+        write_table(df, version, name)
+        counts.append((name, read_table(spark, version, name).count()))
+    mark_committed(spark, version)
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
 def raw_to_ready_tables(
-    spark: SparkSession, raw_posts: DataFrame | None, raw_comments: DataFrame | None, out_dir: str
+    spark: SparkSession, raw_posts: DataFrame | None, raw_comments: DataFrame | None, out_dir: str, all_fields: bool = False
 ) -> DataFrame:
     """Strict build: checks tables, columns, emptiness, JSON validity and compared times."""
     require_raw_store({"raw_posts": raw_posts, "raw_comments": raw_comments})
-    build = ReadyBuild(raw_posts, raw_comments, strict=True, validate_json=True, materialize=True)
-    return write_ready(build, out_dir)
+    with exact_names(spark) if all_fields else nullcontext():
+        build = ReadyBuild(raw_posts, raw_comments, strict=True, validate_json=True, materialize=True, all_fields=all_fields)
+        return write_ready(build, out_dir)
+
 
+def raw_to_ready(spark: SparkSession, store_dir: str, out_dir: str | None = None, all_fields: bool = False) -> DataFrame:
+    """Turn the raw store into the five ready tables; fails on a malformed store or payload.
 
-def raw_to_ready(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the raw store into the five ready tables; fails on a malformed store or payload."""
+    ``all_fields`` keeps every further payload field, as text. A field first seen in a later run gets its column then.
+    """
     out_dir = out_dir or new_run_dir(spark, "ready")
     posts = try_read_table(spark, store_dir, "raw_posts")
     comments = try_read_table(spark, store_dir, "raw_comments")
-    return raw_to_ready_tables(spark, posts, comments, out_dir)
+    return raw_to_ready_tables(spark, posts, comments, out_dir, all_fields)
+
+
+def ready_all_fields(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the ready tables with every payload field; returns each table's columns and how many rows fill them."""
+    out_dir = out_dir or new_run_dir(spark, "ready-all-fields")
+    raw_to_ready(spark, store_dir, out_dir, all_fields=True)
+    filled = []
+    with exact_names(spark):
+        for name in READY_TABLES:
+            table = read_table(spark, out_dir, name)
+            counts = table.agg(*(F.count(table[f"`{c.replace('`', '``')}`"]) for c in table.columns)).first()
+            filled += [(name, c, n) for c, n in zip(table.columns, counts)]
+    return spark.createDataFrame(filled, "table_name string, column_name string, filled long")
 
 
 def raw_to_ready_lenient(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,21 +85,16 @@ def raw_to_ready_lenient(spark: SparkSession, store_dir: str, out_dir: str | Non
     window). Returns the five ready tables' counts plus the quarantine count.
     """
     out_dir = out_dir or new_run_dir(spark, "ready-lenient")
-    posts = read_table(spark, store_dir, "raw_posts")
-    comments = read_table(spark, store_dir, "raw_comments")
-    require_raw_store({"raw_posts": posts, "raw_comments": comments})
-    rejected = rejected_payloads(posts, "raw_posts").unionByName(rejected_payloads(comments, "raw_comments"))
-    write_table(rejected, out_dir, "quarantine_payloads")
-    good_posts = posts.where(json_valid(F.col("raw_data")))
-    good_comments = comments.where(json_valid(F.col("raw_data")))
-    build = ReadyBuild(good_posts, good_comments, strict=False, materialize=True)
-    counts = write_ready(build, out_dir)
-    quarantined = read_table(spark, out_dir, "quarantine_payloads").count()
-    extra = spark.createDataFrame([("quarantine_payloads", quarantined)], COUNTS_SCHEMA)
-    return counts.unionByName(extra)
-
-
-def landed_to_ready(spark: SparkSession, store_dir: str, work_dir: str | None = None) -> DataFrame:
+    raw = {name: read_table(spark, store_dir, name) for name in ("raw_posts", "raw_comments")}
+    require_raw_store(raw)
+    work = new_run_dir(spark, "validated")
+    (posts, bad_posts), (comments, bad_comments) = (split_payloads(df, name, work) for name, df in raw.items())
+    rejected = describe_rejected(bad_posts, "raw_posts").unionByName(describe_rejected(bad_comments, "raw_comments"))
+    build = ReadyBuild(posts, comments, strict=False, materialize=True)
+    return write_ready(build, out_dir, {"quarantine_payloads": rejected})
+
+
+def landed_to_ready(spark: SparkSession, store_dir: str, work_dir: str | None = None, all_fields: bool = False) -> DataFrame:
     """Ingest landed comment pages then post responses, then rebuild the ready tables.
 
     The updated raw tables and ledger live in the run's work folder; the ready tables are
@@ -95,4 +104,4 @@ def landed_to_ready(spark: SparkSession, store_dir: str, work_dir: str | None =
     run = IngestRun(spark, store_dir, work_dir)
     run.ingest_comments(read_table(spark, store_dir, "comment_pages"))
     run.ingest_posts(read_table(spark, store_dir, "post_responses"))
-    return raw_to_ready_tables(spark, run.posts.read(), run.comments.read(), f"{run.work_dir}/ready")
+    return raw_to_ready_tables(spark, run.posts.read(), run.comments.read(), f"{run.work_dir}/ready", all_fields)

@@ -7,6 +7,8 @@ map-side-combining aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,7 @@ from threadloom.operators.payloads import (
 )
 from threadloom.operators.snapshots import pick_per_key
 from threadloom.operators.threads import flatten_trees, tree_nodes
+from threadloom.session import new_run_dir
 from threadloom.sources.store import RAW_REQUIRED_COLUMNS, raw_store_check as _raw_store_check
 from threadloom.sources.store import read_table, try_read_table
 
@@ -392,34 +395,40 @@ PAYLOAD_TABLES = {
 }
 
 
-def rejected_payloads(df: DataFrame, table: str) -> DataFrame:
+def split_payloads(df: DataFrame, table: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the rows with valid and with rejected payloads apart, in one scan, and return both, unchanged."""
+    payload, _ = PAYLOAD_TABLES[table]
+    path, flag = f"{out_dir}/{table}", "payload_valid"
+    df.withColumn(flag, json_valid(F.col(payload))).write.partitionBy(flag).parquet(path)
+    stored = df.sparkSession.read.schema(T.StructType([*df.schema.fields, T.StructField(flag, T.BooleanType())])).parquet(path)
+    return stored.where(F.col(flag)).drop(flag), stored.where(~F.col(flag)).drop(flag)
+
+
+def describe_rejected(rejected: DataFrame, table: str) -> DataFrame:
+    """Where each rejected row comes from, why it was rejected, and how its payload begins."""
     payload, key = PAYLOAD_TABLES[table]
-    p = F.col(payload)
-    return df.where(~json_valid(p)).select(
+    return rejected.select(
         F.lit(table).alias("table_name"),
         F.col(key).alias("row_id"),
         "fetch_at",
-        F.when(p.isNull(), "null").otherwise("malformed").alias("reason"),
-        json_preview(p).alias("preview"),
+        F.when(F.col(payload).isNull(), "null").otherwise("malformed").alias("reason"),
+        json_preview(F.col(payload)).alias("preview"),
     )
 
 
-def valid_payloads(df: DataFrame, table: str) -> DataFrame:
-    payload, _ = PAYLOAD_TABLES[table]
-    return df.where(json_valid(F.col(payload)))
-
+def raw_json_validate_of(tables: dict[str, DataFrame], out_dir: str, strict: bool = False) -> DataFrame:
+    """Split each table's rows into valid and rejected ones under ``out_dir``; returns what was rejected.
 
-def raw_json_validate_of(tables: dict[str, DataFrame], strict: bool = False) -> DataFrame:
-    rejected = None
+    ``strict`` fails on the first rejected row instead, quoting how it begins.
+    """
+    found = []
     for name, df in tables.items():
-        r = rejected_payloads(df, name)
-        rejected = r if rejected is None else rejected.unionByName(r)
-    if strict:
-        first = rejected.limit(1).collect()
+        _, rejected = split_payloads(df, name, out_dir)
+        found.append(describe_rejected(rejected, name))
+        first = found[-1].first() if strict else None
         if first:
-            row = first[0]
-            raise ValueError(f"{row.table_name} payload is not valid JSON near: {row.preview!r}")
-    return rejected
+            raise ValueError(f"{name} holds a payload that is not valid JSON: {first.preview!r}")
+    return reduce(DataFrame.unionByName, found)
 
 
 # ---- jobs over a store folder ------------------------------------------------------
@@ -528,10 +537,10 @@ def community_renames(spark: SparkSession, store_dir: str) -> DataFrame:
     return community_renames_of(_raw(spark, store_dir, "raw_posts"))
 
 
-def raw_json_validate(spark: SparkSession, store_dir: str, strict: bool = False) -> DataFrame:
-    """Rejected payload rows (null or not valid JSON) of the raw and landed tables."""
+def raw_json_validate(spark: SparkSession, store_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Split the raw and landed tables into rows with valid payloads and rejected ones; returns the latter."""
     tables = {name: _raw(spark, store_dir, name) for name in PAYLOAD_TABLES}
-    return raw_json_validate_of(tables, strict=strict)
+    return raw_json_validate_of(tables, out_dir or new_run_dir(spark, "validated"), strict=strict)
 
 
 def raw_store_check(spark: SparkSession, store_dir: str, strict: bool = False) -> DataFrame:

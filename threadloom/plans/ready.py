@@ -30,7 +30,7 @@ from threadloom.operators.cleaning import (
     latest_authors,
     window_offsets,
 )
-from threadloom.operators.payloads import AUTHOR_COLUMNS, expand_posts, extra_key_columns
+from threadloom.operators.payloads import AUTHOR_COLUMNS, expand_posts, found_keys, further_fields
 from threadloom.operators.snapshots import pick_per_key
 from threadloom.operators.threads import flatten_trees
 from threadloom.functions.flags import deleted_flag
@@ -65,7 +65,7 @@ def _excluded():
 def _require_valid_json(raw: DataFrame, table: str) -> DataFrame:
     """Filter that passes every row and fails the job on a null or malformed payload."""
     msg = F.concat(
-        F.lit(f"{table}.raw_data is not valid JSON near: "),
+        F.lit(f"{table} holds a payload that is not valid JSON: "),
         F.coalesce(json_preview(F.col("raw_data")), F.lit("<null>")),
     )
     return raw.where(F.when(json_valid(F.col("raw_data")), F.lit(True)).otherwise(F.raise_error(msg)))
@@ -84,11 +84,14 @@ class ReadyBuild:
         materialize: bool = False,
         post_extra: list[str] | None = None,
         comment_extra: list[str] | None = None,
+        all_fields: bool = False,
     ):
-        """``post_extra`` / ``comment_extra`` name further payload keys to carry as text
-        columns after the declared ones (see ``payloads.discover_keys``)."""
-        self.post_extra = list(post_extra or [])
-        self.comment_extra = list(comment_extra or [])
+        """``post_extra`` / ``comment_extra`` name further payload keys to carry as text columns after the declared
+        ones. ``all_fields`` carries every key that any payload has, those of communities too. As keys may differ in case
+        only, it needs a session that tells names apart by case (``session.exact_names``)."""
+        self.all_fields = all_fields
+        self._post_extra = list(post_extra or [])
+        self._comment_extra = list(comment_extra or [])
         self.raw_posts = raw_posts
         self.raw_comments = raw_comments
         self.max_depth = max_depth
@@ -99,16 +102,34 @@ class ReadyBuild:
     def _keep(self, df: DataFrame, label: str = "ready") -> DataFrame:
         return cut_lineage(df, label) if self.materialize else df
 
+    @cached_property
+    def post_extra(self) -> list[str]:
+        return found_keys(self.wrapped_posts, "further") if self.all_fields else self._post_extra
+
+    @cached_property
+    def comment_extra(self) -> list[str]:
+        return found_keys(self.flat_comments, "further") if self.all_fields else self._comment_extra
+
+    @cached_property
+    def community_extra(self) -> list[str]:
+        return found_keys(self.retained_posts, "of_community") if self.all_fields else []
+
     # ---- posts -------------------------------------------------------------------
     @cached_property
     def wrapped_posts(self) -> DataFrame:
         raw = self.raw_posts
         if self.validate_json:
             raw = _require_valid_json(raw, "raw_posts")
-        posts = expand_posts(raw.select("fetch_at", "raw_data"), keep=["raw_data"] if self.post_extra else None)
-        if self.post_extra:
-            post_text = F.to_json(parse_json(F.col("raw_data"), "struct<post: variant>")["post"])
-            posts = posts.select("*", *extra_key_columns(post_text, self.post_extra, "x_")).drop("raw_data")
+        more = self.all_fields or self._post_extra
+        posts = expand_posts(raw.select("fetch_at", "raw_data"), keep=["raw_data"] if more else None)
+        if more:
+            fields = parse_json("raw_data", "post map<string,variant>")["post"]
+            community = parse_json("raw_data", "post struct<submolt: map<string,variant>>")["post"]["submolt"]
+            posts = posts.select(
+                "*",
+                further_fields(fields, [*READY_POST_COLUMNS, "author", "submolt"]).alias("further"),
+                further_fields(community, READY_COMMUNITY_COLUMNS).alias("of_community"),
+            ).drop("raw_data")
         return self._keep(posts)
 
     @cached_property
@@ -137,7 +158,7 @@ class ReadyBuild:
             F.col("submolt.id").alias("submolt_id"),
             F.col("submolt.name").alias("submolt_name"),
             F.col("submolt.display_name").alias("submolt_display_name"),
-            *[F.col("x_" + k).alias(k) for k in self.post_extra],
+            *[F.col("further")[k].alias(k) for k in self.post_extra],
         )
 
     @cached_property
@@ -152,9 +173,12 @@ class ReadyBuild:
             F.col("submolt.id").alias("sid"),
             F.col("submolt.name").alias("name"),
             F.col("submolt.display_name").alias("display_name"),
+            *[F.col("of_community")[k].alias(f"x_{i}") for i, k in enumerate(self.community_extra)],
         )
-        latest = pick_per_key(rows, "sid", ["fetch_at", "_post"], ["fetch_at", "name", "display_name"])
-        return latest.select("fetch_at", F.col("sid").alias("id"), "name", "display_name")
+        values = [c for c in rows.columns if c not in ("_post", "sid")]
+        latest = pick_per_key(rows, "sid", ["fetch_at", "_post"], values)
+        more = [F.col(f"x_{i}").alias(k) for i, k in enumerate(self.community_extra)]
+        return latest.select("fetch_at", F.col("sid").alias("id"), "name", "display_name", *more)
 
     # ---- comments ----------------------------------------------------------------
     @cached_property
@@ -163,15 +187,17 @@ class ReadyBuild:
         raw = self.raw_comments
         if self.validate_json:
             raw = _require_valid_json(raw, "raw_comments")
+        more = bool(self.all_fields or self._comment_extra)
         flat = flatten_trees(
             raw.select("fetch_at", "raw_data"),
             carry=["fetch_at"],
             max_depth=self.max_depth,
             fields=COMMENT_FIELDS,
-            keep_text=bool(self.comment_extra),
+            keep_text=more,
         )
-        if self.comment_extra:
-            flat = flat.select("*", *extra_key_columns(F.col("node_json"), self.comment_extra, "x_")).drop("node_json")
+        if more:
+            fields = parse_json("node_json", "map<string,variant>")
+            flat = flat.withColumn("further", further_fields(fields, [*READY_COMMENT_COLUMNS, "author", "replies"])).drop("node_json")
         flat = flat.withColumn("deleted", deleted_flag(F.col("is_deleted"))).drop("is_deleted")
         return self._keep(flat)
 
@@ -210,7 +236,7 @@ class ReadyBuild:
     @cached_property
     def ready_comments(self) -> DataFrame:
         kept = self.comments_by_live_authors
-        return kept.select(*READY_COMMENT_COLUMNS, *[F.col("x_" + k).alias(k) for k in self.comment_extra])
+        return kept.select(*READY_COMMENT_COLUMNS, *[F.col("further")[k].alias(k) for k in self.comment_extra])
 
     @cached_property
     def ready_comment_authors(self) -> DataFrame:

@@ -39,6 +39,12 @@ def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(out)
 
 
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Make a folder of finished tables visible to ``committed_folders``, in one step."""
+    p, fs = _fs(spark, f"{folder}/_SUCCESS")
+    fs.create(p, False).close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))

@@ -1,15 +1,20 @@
 """The store: a folder holding one Parquet table per name (``<folder>/<name>.parquet``).
 
-Raw tables are keyed and append-only (first version wins); ready tables are replaced
-whole on each run.
+Raw tables are keyed and append-only (first version wins). Tables that belong together, like the
+ready tables, are replaced all at once: each run writes them to a version folder of their own
+and then marks it as complete, and readers take the newest complete version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from threadloom.sources.appendonly import committed_folders, path_exists
+
 # Columns each raw table must have; extra columns are allowed.
 RAW_REQUIRED_COLUMNS = {
     "raw_posts": ["post_id", "fetch_at", "raw_data"],
@@ -30,7 +35,19 @@ def table_path(store_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(store_dir, name))
+    """The table in the newest complete version of the store, or in the store's own folder."""
+    versions = committed_folders(spark, f"{store_dir.rstrip('/')}/versions")
+    newest = table_path(versions[-1], name) if versions else None
+    return spark.read.parquet(newest if newest and path_exists(spark, newest) else table_path(store_dir, name))
+
+
+def new_version(spark: SparkSession, store_dir: str) -> str:
+    """A folder for the next version of a store's tables. Readers see it once ``appendonly.mark_committed`` is called on it.
+
+    Earlier versions stay, as someone may be reading them; whoever runs the store deletes old ones.
+    """
+    parent = f"{store_dir.rstrip('/')}/versions"
+    return f"{parent}/{len(committed_folders(spark, parent)):06d}-{uuid.uuid4().hex[:8]}"
 
 
 def try_read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame | None:

@@ -5,7 +5,7 @@ pages are never gathered per post. Instead the links form a functional graph ove
 keys ``(requested_id, page_cursor)`` and the chain is walked by pointer doubling:
 
 1. ``hop[0]`` maps each page to its successor; ``hop[k+1] = hop[k] . hop[k]`` (one join
-   per level, ``ceil(log2(longest possible chain))`` levels);
+   per level), without the pages whose chain ends sooner, until no page is left;
 2. starting from every first page at step 0, each level ``k`` (high to low) adds the page
    ``2**k`` steps further for every page already reached, keeping each page's earliest
    step, which enumerates exactly the pages of the chain with their step numbers;
@@ -96,23 +96,23 @@ def resolve_chains(facts: DataFrame, materialize: bool = True) -> tuple[DataFram
                _key("requested_id", "next_cursor")).alias("want"),
     )
     keys = nodes.select(F.col("k").alias("_t"))
-    hop = keep(
-        nodes.join(keys, nodes["want"] == keys["_t"], "left").select("k", F.col("_t").alias("to"))
-    )
-    group_sizes = facts.groupBy("requested_id").agg(F.count(F.lit(1)).alias("n"))
-    longest = group_sizes.agg(F.max("n")).first()[0] or 0
-    levels = max(1, math.ceil(math.log2(longest + 1)))
-
-    hops = [hop]
-    for _ in range(1, levels):
-        a = hops[-1].alias("a")
-        b = hops[-1].alias("b")
-        nxt = a.join(b, F.col("a.to") == F.col("b.k"), "left").select(F.col("a.k").alias("k"), F.col("b.to").alias("to"))
-        hops.append(keep(nxt))
+    # Only pages with a landed successor are linked, and on each level only those with a page 2**level
+    # steps on: finished pages leave the tables, so the levels of a chain shrink until none is left.
+    hop = keep(nodes.where("want IS NOT NULL").join(keys, nodes["want"] == keys["_t"]).select("k", F.col("_t").alias("to")))
+    longest = hop.groupBy("k.r").count().agg(F.max("count")).first()[0] or 0
+    levels = math.ceil(math.log2(longest + 1))  # enough for a cycle, whose pages never finish
+
+    hops = [hop] if levels else []
+    while 0 < len(hops) < levels:
+        a, b = hops[-1].alias("a"), hops[-1].alias("b")
+        further = keep(a.join(b, F.col("a.to") == F.col("b.k")).select(F.col("a.k").alias("k"), F.col("b.to").alias("to")))
+        if further.isEmpty():
+            break
+        hops.append(further)
 
     starts = facts.where(F.col("page_cursor").isNull()).select(_key("requested_id", "page_cursor").alias("k"))
     walk = starts.select("k", F.lit(0).cast("long").alias("t"))
-    for level in reversed(range(levels)):
+    for level in reversed(range(len(hops))):
         # Each reached page stays and, when it has a page 2**level steps on, adds that
         # page: one left join per level, so the plan grows linearly and needs no writes.
         h = hops[level]
@@ -140,7 +140,7 @@ def resolve_chains(facts: DataFrame, materialize: bool = True) -> tuple[DataFram
     ).select(reached["requested_id"], reached["page_cursor"], "page_no", "valid", "has_more", "next_cursor", "comments")
 
     successor = hop.select(
-        F.col("k.r").alias("_r"), _cursor_of(F.col("k")).alias("_c"), F.col("to").isNotNull().alias("_linked")
+        F.col("k.r").alias("_r"), _cursor_of(F.col("k")).alias("_c"), F.lit(True).alias("_linked")
     )
     last = on_chain.groupBy("requested_id").agg(
         F.max(F.struct("page_no", "valid", "has_more", "next_cursor", "page_cursor")).alias("_last"),

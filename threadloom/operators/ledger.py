@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FLAGS = {"post": "post_fetched", "comment": "comment_fetched"}
@@ -24,15 +24,12 @@ def ledger_pending(ledger: DataFrame, kind: str | None = None, limit: int | None
     for k in kinds:
         if k not in FLAGS:
             raise ValueError(f"unknown ledger flag kind: {k!r} (expected one of {sorted(FLAGS)})")
-    parts = [
-        ledger.where(~F.col(FLAGS[k])).select(F.lit(k).alias("kind"), "post_id") for k in kinds
-    ]
+    parts = [ledger.where(~F.col(FLAGS[k])).select(F.lit(k).alias("kind"), "post_id") for k in kinds]
+    if limit is not None:
+        parts = [p.orderBy("post_id").limit(limit) for p in parts]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    if limit is not None:
-        w = Window.partitionBy("kind").orderBy("post_id")
-        out = out.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).drop("_rn")
     return out
 
 

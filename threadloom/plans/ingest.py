@@ -7,7 +7,8 @@ finds the rows already stored and only publishes the ledger.
 
 The starting state is a store folder (``raw_posts``, ``raw_comments``, ``fetch_status``,
 ``id_lines``); everything a run writes goes to its work folder, under the shared folder
-named by ``spark.checkpoint.dir`` unless given.
+named by ``spark.checkpoint.dir`` unless given. A later run that is given the same work folder
+goes on from what the earlier ones stored there.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from threadloom.operators.chains import choose_pages, page_facts, resolve_chains
 from threadloom.operators.landed import comment_page_explode, new_raw_comments, new_raw_posts, post_response_rows
 from threadloom.operators.ledger import ledger_mark, ledger_pending, ledger_seed
-from threadloom.session import cut_lineage, new_run_dir
+from threadloom.session import cut_lineage, new_run_dir, scratch
 from threadloom.sources.appendonly import AppendOnlyTable, LedgerSnapshots
 from threadloom.sources.idlists import id_list_scan
 from threadloom.sources.store import read_table, table_path
@@ -51,10 +52,9 @@ class IngestRun:
     def seeded(self) -> DataFrame:
         return ledger_seed(self.ledger.current(), self.listed_ids())
 
-    def _pending(self, seeded: DataFrame, kind: str, again: DataFrame | None) -> DataFrame:
-        pending = ledger_pending(seeded, kind).select("post_id")
-        both = pending if again is None else pending.union(again.select("post_id")).distinct()
-        return both.withColumnRenamed("post_id", "_pending")
+    def _pending(self, seeded: DataFrame, kind: str, posts: DataFrame | None) -> DataFrame:
+        pending = ledger_pending(seeded, kind) if posts is None else posts
+        return pending.select(F.col("post_id").alias("_pending")).distinct()
 
     def _store_outcomes(self, kind: str, pending: DataFrame, found: DataFrame) -> DataFrame:
         """Write how each pending ID fared, beside the ledger; ``found``: requested_id, outcome, offered."""
@@ -66,48 +66,50 @@ class IngestRun:
         )
         return self.spark.read.parquet(self.outcomes.append(every))
 
-    def ingest_comments(self, pages: DataFrame, again: DataFrame | None = None) -> DataFrame:
+    def ingest_comments(self, pages: DataFrame, posts: DataFrame | None = None) -> DataFrame:
         """Store the reached pages of pending posts; mark posts whose chain is complete.
 
-        Posts in ``again`` (``post_id``) are taken as pending whatever the ledger says.
-        Returns the chains that are not complete; ``outcomes`` keeps how every pending post fared.
+        ``posts`` (``post_id``) names the posts to work on, whatever the ledger has pending.
+        Returns the landed chains that are not complete; ``outcomes`` keeps how every post worked on fared.
         """
-        seeded = self.seeded()
-        pending = self._pending(seeded, "comment", again)
-        mine = pages.join(pending, pages["requested_id"] == pending["_pending"], "left_semi")
-        # The chosen page per key feeds both the chain walk and the explode of reached pages;
-        # choosing sorts the page bodies, so it is done once and written.
-        chosen = cut_lineage(choose_pages(mine), "chosen-pages")
-        facts = page_facts(chosen)
-        reached, status = resolve_chains(facts)
-        on_chain = chosen.alias("p").join(
-            reached.alias("r"),
-            (F.col("p.requested_id") == F.col("r.requested_id")) & F.col("p.page_cursor").eqNullSafe(F.col("r.page_cursor")),
-        ).select("p.requested_id", "p.page_cursor", "p.fetch_at", "p.body")
-        rows = new_raw_comments(comment_page_explode(on_chain), self.comments.read())
-        self.comments.append(rows)
-        outcomes = self._store_outcomes("comment", pending, status.select("requested_id", F.col("status").alias("outcome"), F.col("comments").alias("offered")))
-        self.ledger.publish(ledger_mark(seeded, outcomes.where("outcome = 'complete'"), "comment"))
-        report = status.where(F.col("status") != "complete")
+        with scratch(self.spark):
+            seeded = self.seeded()
+            pending = self._pending(seeded, "comment", posts)
+            mine = pages.join(pending, pages["requested_id"] == pending["_pending"], "left_semi")
+            # The chosen page per key feeds both the chain walk and the explode of reached pages;
+            # choosing sorts the page bodies, so it is done once and written.
+            chosen = cut_lineage(choose_pages(mine), "chosen-pages")
+            reached, status = resolve_chains(page_facts(chosen))
+            on_chain = chosen.alias("p").join(
+                reached.alias("r"),
+                (F.col("p.requested_id") == F.col("r.requested_id")) & F.col("p.page_cursor").eqNullSafe(F.col("r.page_cursor")),
+            ).select("p.requested_id", "p.page_cursor", "p.fetch_at", "p.body")
+            self.comments.append(new_raw_comments(comment_page_explode(on_chain), self.comments.read()))
+            found = status.select("requested_id", F.col("status").alias("outcome"), F.col("comments").alias("offered"))
+            outcomes = self._store_outcomes("comment", pending, found)
+            self.ledger.publish(ledger_mark(seeded, outcomes.where("outcome = 'complete'"), "comment"))
+        report = outcomes.where("outcome NOT IN ('complete', 'not_landed')").select(
+            F.col("post_id").alias("requested_id"), F.col("outcome").alias("status"), F.col("offered").alias("comments")
+        )
         self._fail_if_strict(report, "requested_id", "comment chains not complete")
         return report
 
-    def ingest_posts(self, responses: DataFrame, again: DataFrame | None = None) -> DataFrame:
+    def ingest_posts(self, responses: DataFrame, posts: DataFrame | None = None) -> DataFrame:
         """Store keyed responses of pending posts; mark every requested id with a keyed response.
 
-        Posts in ``again`` (``post_id``) are taken as pending whatever the ledger says.
-        Returns the responses without a post id; ``outcomes`` keeps how every pending post fared.
+        ``posts`` (``post_id``) names the posts to work on, whatever the ledger has pending.
+        Returns the responses without a post id; ``outcomes`` keeps how every post worked on fared.
         """
         seeded = self.seeded()
-        pending = self._pending(seeded, "post", again)
+        pending = self._pending(seeded, "post", posts)
         mine = responses.join(pending, responses["requested_id"] == pending["_pending"], "left_semi")
         keyed = post_response_rows(mine, keep_body=True)
+        report = keyed.where(~F.col("ok")).select("requested_id", "fetch_at")
         self.posts.append(new_raw_posts(keyed, self.posts.read()))
         found = keyed.groupBy("requested_id").agg(F.count_if("ok").alias("offered"))
         outcome = F.when(F.col("offered") > 0, "complete").otherwise("no_post_id")
         outcomes = self._store_outcomes("post", pending, found.withColumn("outcome", outcome))
         self.ledger.publish(ledger_mark(seeded, outcomes.where("outcome = 'complete'"), "post"))
-        report = keyed.where(~F.col("ok")).select("requested_id", "fetch_at")
         self._fail_if_strict(report, "requested_id", "post responses without a post id")
         return report
 
@@ -131,9 +133,9 @@ def id_list_scan_job(spark: SparkSession, store_dir: str) -> DataFrame:
     return id_list_scan(read_table(spark, store_dir, "id_lines")).select("line_id", "list_name", "line_no", "post_id")
 
 
-def ledger_seed_job(spark: SparkSession, store_dir: str) -> DataFrame:
+def ledger_seed_job(spark: SparkSession, store_dir: str, work_dir: str | None = None) -> DataFrame:
     """Seed the ledger with every listed ID not yet in it, published as a new snapshot."""
-    run = IngestRun(spark, store_dir)
+    run = IngestRun(spark, store_dir, work_dir)
     return run.ledger.publish(run.seeded())
 
 
@@ -143,9 +145,9 @@ def ledger_pending_job(spark: SparkSession, store_dir: str, kind: str | None = N
     return ledger_pending(run.seeded(), kind, limit)
 
 
-def ledger_mark_complete_job(spark: SparkSession, store_dir: str) -> DataFrame:
+def ledger_mark_complete_job(spark: SparkSession, store_dir: str, work_dir: str | None = None) -> DataFrame:
     """Set ledger flags for posts found in the raw store, published as a new snapshot."""
-    run = IngestRun(spark, store_dir)
+    run = IngestRun(spark, store_dir, work_dir)
     ledger = run.ledger.current()
     ledger = ledger_mark(ledger, run.posts.read().select("post_id"), "post")
     ledger = ledger_mark(ledger, run.comments.read().select("post_id"), "comment")
@@ -201,17 +203,17 @@ def comment_page_explode_job(spark: SparkSession, store_dir: str) -> DataFrame:
     return comment_page_explode(_landed(spark, store_dir, "comment_pages"))
 
 
-def merge_raw_posts(spark: SparkSession, store_dir: str) -> DataFrame:
+def merge_raw_posts(spark: SparkSession, store_dir: str, work_dir: str | None = None) -> DataFrame:
     """The raw post store after appending every keyed landed response, first version wins."""
-    run = IngestRun(spark, store_dir)
+    run = IngestRun(spark, store_dir, work_dir)
     keyed = post_response_rows(_landed(spark, store_dir, "post_responses"), keep_body=True)
     run.posts.append(new_raw_posts(keyed, run.posts.read()))
     return run.posts.read()
 
 
-def merge_raw_comments(spark: SparkSession, store_dir: str) -> DataFrame:
+def merge_raw_comments(spark: SparkSession, store_dir: str, work_dir: str | None = None) -> DataFrame:
     """The raw comment store after appending every exploded landed page, first version wins."""
-    run = IngestRun(spark, store_dir)
+    run = IngestRun(spark, store_dir, work_dir)
     exploded = comment_page_explode(_landed(spark, store_dir, "comment_pages"))
     run.comments.append(new_raw_comments(exploded, run.comments.read()))
     return run.comments.read()
@@ -257,23 +259,23 @@ def unreachable_pages(spark: SparkSession, store_dir: str) -> DataFrame:
     return j.select("requested_id", "page_cursor", "fetch_at", reason.alias("reason"))
 
 
-def ingest_posts(spark: SparkSession, store_dir: str) -> DataFrame:
+def ingest_posts(spark: SparkSession, store_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store landed responses of pending posts and mark them fetched; returns the raw post store."""
-    run = IngestRun(spark, store_dir)
+    run = IngestRun(spark, store_dir, work_dir)
     run.ingest_posts(_landed(spark, store_dir, "post_responses"))
     return run.posts.read()
 
 
-def ingest_comments(spark: SparkSession, store_dir: str) -> DataFrame:
+def ingest_comments(spark: SparkSession, store_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store comment pages of pending posts, marking complete chains; returns the raw comment store."""
-    run = IngestRun(spark, store_dir)
+    run = IngestRun(spark, store_dir, work_dir)
     run.ingest_comments(_landed(spark, store_dir, "comment_pages"))
     return run.comments.read()
 
 
-def ingest_report(spark: SparkSession, store_dir: str) -> DataFrame:
+def ingest_report(spark: SparkSession, store_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest landed pages and responses; returns how each pending post and comment thread fared."""
-    run = IngestRun(spark, store_dir)
+    run = IngestRun(spark, store_dir, work_dir)
     run.ingest_comments(_landed(spark, store_dir, "comment_pages"))
     run.ingest_posts(_landed(spark, store_dir, "post_responses"))
     return run.outcomes.read()
@@ -313,3 +315,21 @@ def next_page_requests(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per post with comments pending: its chain status and the cursor to request next."""
     run = IngestRun(spark, store_dir)
     return next_page_requests_of(run, read_table(spark, store_dir, "comment_pages"))
+
+
+def monthly_ingest_runs(spark: SparkSession, store_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest landed responses month by month (UTC) into one lasting store; returns what each run added and left pending."""
+    pages, responses = _landed(spark, store_dir, "comment_pages"), _landed(spark, store_dir, "post_responses")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("fetch_at") / F.lit(86_400_000_000)).cast("int"))
+    month = F.date_format(day, "yyyy-MM")
+    months = pages.select(month.alias("m")).union(responses.select(month)).distinct().orderBy("m").collect()
+    work_dir = work_dir or new_run_dir(spark, "monthly-ingest")
+    report = []
+    for (name,) in months:
+        run = IngestRun(spark, store_dir, work_dir)
+        before = run.posts.read().count(), run.comments.read().count()
+        run.ingest_comments(pages.where(month <= name))
+        run.ingest_posts(responses.where(month <= name))
+        pending = run.ledger.current().agg(F.count_if(~F.col("post_fetched")), F.count_if(~F.col("comment_fetched"))).first()
+        report.append((name, run.posts.read().count() - before[0], run.comments.read().count() - before[1], *pending))
+    return spark.createDataFrame(report, "run_month string, posts_added long, comments_added long, posts_pending long, comments_pending long")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from threadloom.plans.ingest import IngestRun
 from threadloom.plans.rawstore import describe_rejected, split_payloads
 from threadloom.plans.ready import ReadyBuild
-from threadloom.session import exact_names, new_run_dir
+from threadloom.session import exact_names, new_run_dir, scratch
 from threadloom.sources.appendonly import mark_committed
 from threadloom.sources.store import new_version, read_table, require_raw_store, try_read_table, write_table
 
@@ -48,7 +48,7 @@ def raw_to_ready_tables(
 ) -> DataFrame:
     """Strict build: checks tables, columns, emptiness, JSON validity and compared times."""
     require_raw_store({"raw_posts": raw_posts, "raw_comments": raw_comments})
-    with exact_names(spark) if all_fields else nullcontext():
+    with scratch(spark), exact_names(spark) if all_fields else nullcontext():
         build = ReadyBuild(raw_posts, raw_comments, strict=True, validate_json=True, materialize=True, all_fields=all_fields)
         return write_ready(build, out_dir)
 
@@ -90,8 +90,9 @@ def raw_to_ready_lenient(spark: SparkSession, store_dir: str, out_dir: str | Non
     work = new_run_dir(spark, "validated")
     (posts, bad_posts), (comments, bad_comments) = (split_payloads(df, name, work) for name, df in raw.items())
     rejected = describe_rejected(bad_posts, "raw_posts").unionByName(describe_rejected(bad_comments, "raw_comments"))
-    build = ReadyBuild(posts, comments, strict=False, materialize=True)
-    return write_ready(build, out_dir, {"quarantine_payloads": rejected})
+    with scratch(spark):
+        build = ReadyBuild(posts, comments, strict=False, materialize=True)
+        return write_ready(build, out_dir, {"quarantine_payloads": rejected})
 
 
 def landed_to_ready(spark: SparkSession, store_dir: str, work_dir: str | None = None, all_fields: bool = False) -> DataFrame:

@@ -7,11 +7,32 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Intermediate tables written inside ``scratch``, while one is open.
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end the intermediate tables that ``cut_lineage`` writes inside, also after a failure.
+
+    For jobs that store what they return: nothing lazy that still reads an intermediate may leave the block.
+    """
+    made: list[str] = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
 
 @contextmanager
 def exact_names(spark: SparkSession) -> Iterator[None]:
@@ -62,5 +83,8 @@ def cut_lineage(df, label: str = "stage"):
     """
     spark = df.sparkSession
     path = new_run_dir(spark, f"materialized-{label}")
+    made = _intermediates.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -9,8 +9,6 @@ nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +22,10 @@ from threadloom.functions.flags import deleted_flag
 from threadloom.functions.jsontext import json_valid, parse_json
 from threadloom.plans.ingest import IngestRun
 from threadloom.plans.ready import ReadyBuild
-from threadloom.sources.appendonly import AppendOnlyTable, committed_folders
+from threadloom.session import scratch
+from threadloom.sources.appendonly import ChangeLog, LandedLog
 from threadloom.sources.store import read_table, write_table
-from threadloom.streaming.landing import read_landing
+from threadloom.streaming.landing import COMMENT_PAGES_SCHEMA, POST_RESPONSES_SCHEMA, read_landing
 
 MODES = ("comments", "posts", "both")
 
@@ -52,20 +51,18 @@ def resumable_ingest(
 ) -> DataFrame:
     """Ingest newly landed comment pages and/or post responses into the raw store and ledger.
 
-    Each micro-batch first keeps the landed rows (append-only, so a replay adds nothing
-    new), then runs the batch ingest over every landed row of still-pending posts: a
-    comment chain may span batches, and resolving it against all landed pages finds the
-    same chain whatever the split. A post that the batch touches also counts as pending if
-    it was so before the first batch: a later answer may carry another post, which a single
-    run over everything would store. Raw rows are appended before the ledger is published.
-    Returns the current ledger.
+    Each micro-batch first keeps the landed rows, by post, then runs the batch ingest for the posts it
+    touches, over all that has landed for them: a comment chain may span batches, and resolving it
+    against all of its pages finds the same chain whatever the split. Posts that a batch does not touch
+    are neither read nor resolved again. A touched post counts as pending if it was so before the first
+    batch: a later answer may carry another post, which a single run over everything would store. Raw rows
+    are appended before the ledger's changes. Returns the current ledger.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     run = IngestRun(spark, store_dir, work_dir)
-    landed_pages = AppendOnlyTable(spark, [], f"{work_dir}/landed/comment_pages",
-                                   ["requested_id", "page_cursor", "fetch_at", "body"])
-    landed_posts = AppendOnlyTable(spark, [], f"{work_dir}/landed/post_responses", ["requested_id", "fetch_at", "body"])
+    landed_pages = LandedLog(spark, f"{work_dir}/landed/comment_pages", COMMENT_PAGES_SCHEMA)
+    landed_posts = LandedLog(spark, f"{work_dir}/landed/post_responses", POST_RESPONSES_SCHEMA)
 
     def touched(batch: DataFrame, kind: str) -> DataFrame:
         first = ledger_seed(read_table(spark, store_dir, "fetch_status"), run.listed_ids())
@@ -73,11 +70,11 @@ def resumable_ingest(
 
     def on_pages(batch: DataFrame, batch_id: int) -> None:
         landed_pages.append(batch)
-        run.ingest_comments(landed_pages.read(), again=touched(batch, "comment"))
+        run.ingest_comments(landed_pages.of_posts(batch), touched(batch, "comment"))
 
     def on_posts(batch: DataFrame, batch_id: int) -> None:
         landed_posts.append(batch)
-        run.ingest_posts(landed_posts.read(), again=touched(batch, "post"))
+        run.ingest_posts(landed_posts.of_posts(batch), touched(batch, "post"))
 
     if mode in ("comments", "both") and landing_pages:
         _run(read_landing(spark, landing_pages, "comment_pages", files_per_batch), on_pages, f"{work_dir}/checkpoints/pages")
@@ -91,30 +88,19 @@ def stream_page_chain_status(
 ) -> DataFrame:
     """Keep every post's comment-chain status current as pages land.
 
-    A batch re-resolves only the posts it touched, against all their landed pages, and
-    publishes a new status snapshot: the previous one minus those posts, plus their new
-    status. The final snapshot equals a batch resolve over everything landed.
+    A batch resolves only the posts it touches again, against all their landed pages, and stores only
+    their status. The final table equals a batch resolve over everything landed.
     """
-    landed = AppendOnlyTable(spark, [], f"{work_dir}/landed/comment_pages",
-                             ["requested_id", "page_cursor", "fetch_at", "body"])
-    snapshots = f"{work_dir}/chain_status"
-
-    def current() -> DataFrame | None:
-        snaps = committed_folders(spark, snapshots)
-        return spark.read.parquet(snaps[-1]) if snaps else None
+    landed = LandedLog(spark, f"{work_dir}/landed/comment_pages", COMMENT_PAGES_SCHEMA)
+    statuses = ChangeLog(spark, f"{work_dir}/chain_status", "requested_id")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         landed.append(batch)
-        touched = batch.select("requested_id").distinct()
-        pages = landed.read().join(touched, "requested_id", "left_semi")
-        _, status = resolve_chains(page_facts(choose_pages(pages)))
-        old = current()
-        merged = status if old is None else old.join(touched, "requested_id", "left_anti").unionByName(status)
-        # a batch that is run again after a stop writes a new folder; both hold the same rows
-        merged.write.parquet(f"{snapshots}/snapshot-{batch_id:09d}-{uuid.uuid4().hex[:8]}")
+        with scratch(spark):
+            statuses.append(resolve_chains(page_facts(choose_pages(landed.of_posts(batch))))[1])
 
     _run(read_landing(spark, landing_pages, "comment_pages", files_per_batch), on_batch, f"{work_dir}/checkpoints/chains")
-    return current()
+    return statuses.current()
 
 
 def _author_occurrences_of_posts(responses: DataFrame) -> DataFrame:
@@ -148,8 +134,7 @@ def stream_latest_authors(
 
     The latest-per-author state lives in Spark's state store (a streaming aggregate of
     ``max(struct(fetch_at, container, fields))``, exact in any arrival order); each batch
-    appends the authors it changed to an update log, and the current table is the newest
-    update per author.
+    stores the authors it changed, and the current table is the newest row per author.
     """
     posts = _author_occurrences_of_posts(read_landing(spark, landing_posts, "post_responses", files_per_batch))
     pages = _author_occurrences_of_pages(read_landing(spark, landing_pages, "comment_pages", files_per_batch))
@@ -157,10 +142,10 @@ def stream_latest_authors(
     values = [c for c in AUTHOR_COLUMNS if c not in ("id", "fetch_at")]
     packed = F.max(F.struct("fetch_at", "container_id", *values)).alias("_w")
     latest = occ.groupBy("id").agg(packed)
-    log = f"{work_dir}/author_updates"
+    log = ChangeLog(spark, f"{work_dir}/author_updates", "id")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(log)
+        log.append(batch)
 
     q = (
         latest.writeStream.outputMode("update")
@@ -170,8 +155,9 @@ def stream_latest_authors(
         .start()
     )
     q.awaitTermination()
-    updates = spark.read.parquet(log)
-    current = updates.groupBy("id").agg(F.max("_w").alias("_w"))
+    current = log.current()
+    if current is None:  # nothing has landed yet
+        current = spark.createDataFrame([], latest.schema)
     return current.select(
         F.col("_w.fetch_at").alias("fetch_at"), "id", *[F.col(f"_w.{c}").alias(c) for c in values]
     ).withColumn("deleted", author_deleted(F.col("deleted_at")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -17,7 +17,7 @@ from tokenizers import pre_tokenizers
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the space before it, or a run of white space less the last space: pieces never cross these.
 CHUNKS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-TRIE_WORDS = 50_000  # words in one trie
+LETTERS = re.compile(" ?[A-Za-z]+")
 KNOWN_CHUNKS = 600_000  # encodings a task remembers before it starts afresh
 
 
@@ -35,6 +35,7 @@ class Codec:
         self.ids: dict[str, int] = model["vocab"]
         self.added = {t["content"]: t["id"] for t in added}
         self.text = {i: t for t, i in self.ids.items()}
+        self.lengths = {i: len(t) for t, i in self.ids.items()}
         #: merge rank by pair of ids, and for each merged id its rank and parts
         self.ranks: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}
@@ -100,35 +101,29 @@ class Codec:
         self.whole[token] = parts == [token]
         return self.whole[token]
 
-    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
+    def encode_words(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
         """Encode distinct words (in the file's byte alphabet) through a trie of them.
 
         A prefix's encoding is that of a shorter prefix plus one last token, which is the one
         that stays apart from the token before it. So each trie node needs only its last token, found once for all
         words that share the prefix; a word's tokens are read back from its last node.
+
+        The trie is held as its words in order: each one leaves the path of the word before it where their common prefix ends,
+        which walks the trie depth first with no more than one path in memory.
         """
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for c in word:
-                node = node.setdefault(c, {})
-            node[""] = word
-        last, stack = [-1], [(iter(trie.items()), "")]
-        states, pairs, whole = self.states, self.pairs, self.whole
-        while stack:
-            items, state = stack[-1]
-            c, below = next(items, (None, None))
-            if c is None:
-                stack.pop()
-                last.pop()
-            elif c == "":
-                at, tokens = len(last) - 1, []
-                while at:
-                    tokens.append(last[at])
-                    at -= len(self.text[last[at]])
-                yield below, tokens[::-1]
-            else:
-                depth = len(last)
+        last, path = [-1], [""]  # the last token of each prefix on the path, and what its end can still grow from
+        states, pairs, whole, lengths = self.states, self.pairs, self.whole, self.lengths
+        before = ""
+        for word in sorted(words):
+            depth = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                depth += 1
+            del last[depth + 1 :], path[depth + 1 :]
+            state, before = path[depth], word
+            for c in word[depth:]:
+                depth += 1
                 state, ends = states.get(state + c) or self._state(state + c)
                 for token, n in ends:
                     if n < depth:
@@ -142,35 +137,49 @@ class Codec:
                     if fits:
                         last.append(token)
                         break
-                stack.append((iter(below.items()), state))
+                path.append(state)
+            tokens = []
+            while depth:
+                token = last[depth]
+                tokens.append(token)
+                depth -= lengths[token]
+            tokens.reverse()
+            yield word, tokens
+
+    def _pieces(self, chunk: str) -> list[str]:
+        """A chunk's pieces in the byte alphabet. Plain letters, with or without a space before them, are one piece."""
+        if LETTERS.fullmatch(chunk):
+            return ["\u0120" + chunk[1:] if chunk[0] == " " else chunk]
+        return [p for p, _ in self.split(chunk)]
 
     def encode(self, texts: Sequence[str], specials: bool) -> Iterator[list[int]]:
         """Token ids of each text; ``specials``: added tokens' strings in a text become those tokens.
 
-        The texts are read twice: once to encode the words not met before, all in one go, and once to look all words up.
+        All texts are cut into chunks first; chunks not met before are encoded in one go, and then all are looked up.
         """
         if len(self.known) > KNOWN_CHUNKS:
             self.known.clear()
             self.pairs.clear()
             self.states.clear()
         border = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if specials and self.added else None
+        cut = [[CHUNKS.findall(part) if k % 2 == 0 else part for k, part in enumerate(border.split(text) if border else [text])] for text in texts]
         new: set[str] = set()
-        for text in texts:
-            for part in border.split(text)[::2] if border else [text]:
-                new.update(CHUNKS.findall(part))
-        pieces = {c: [p for p, _ in self.split(c)] for c in new.difference(self.known)}
-        words = sorted({p for found in pieces.values() for p in found})
-        of_word = dict(chain.from_iterable(self.encode_words(words[i : i + TRIE_WORDS]) for i in range(0, len(words), TRIE_WORDS)))
+        for parts in cut:
+            for chunks in parts[::2]:
+                new.update(chunks)
+        pieces = {c: self._pieces(c) for c in new.difference(self.known)}
+        words = list({p for found in pieces.values() for p in found})
+        of_word = dict(self.encode_words(words))
         for chunk, found in pieces.items():
             self.known[chunk] = tuple(chain.from_iterable(map(of_word.__getitem__, found)))
         del new, pieces, words, of_word
-        for text in texts:
+        for parts in cut:
             ids: list[int] = []
-            for k, part in enumerate(border.split(text) if border else [text]):
+            for k, part in enumerate(parts):
                 if k % 2:
                     ids.append(self.added[part])
                 else:
-                    ids.extend(chain.from_iterable(map(self.known.__getitem__, CHUNKS.findall(part))))
+                    ids.extend(chain.from_iterable(map(self.known.__getitem__, part)))
             yield ids
 
     def decode(self, ids: list[int]) -> str:
@@ -183,7 +192,7 @@ def codec(file: str) -> Codec:
     return Codec(file)
 
 
-def _slices(column: pa.Array, most: int = 16 << 20) -> Iterator[pa.Array]:
+def slices(column: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
     """Runs of rows of about ``most`` bytes, so that memory follows neither row counts nor text lengths."""
     sizes = np.cumsum(np.fromiter((len(x.as_buffer() or b"") if x.is_valid else 0 for x in column), np.int64, len(column)))
     cuts = [0, *(np.flatnonzero(np.diff(sizes // most)) + 1), len(column)] if len(column) else [0]
@@ -204,7 +213,7 @@ def encode(docs: DataFrame, key: str, text: str, tokenizer: str, specials: bool
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in it:
             at = 0
-            for part in _slices(batch.column(1)):
+            for part in slices(batch.column(1)):
                 tool = codec(file.value)
                 lists, texts = [], []
                 for ids in tool.encode([t or "" for t in part.to_pylist()], specials):

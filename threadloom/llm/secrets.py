@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -68,15 +69,17 @@ def _random_part(hit: Column, *thresholds: Column) -> Column:
     """
     hexes, alnums, others = thresholds if len(thresholds) > 1 else thresholds * 3
     terms = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)))
+    digits, letters = F.lit(10), F.lit(len("0123456789" + string.ascii_letters))
 
-    def slide(acc: Column, i: Column) -> Column:
-        enters = F.instr(F.lit(ALPHABET), F.substr(hit, i, F.lit(1)))
-        leaves = F.when(i > WINDOW, F.instr(F.lit(ALPHABET), F.substr(hit, i - WINDOW, F.lit(1)))).otherwise(0)
+    def slide(numbers: Column, acc: Column, i: Column) -> Column:
+        enters = F.get(numbers, i - 1)
+        leaves = F.when(i > WINDOW, F.get(numbers, i - WINDOW - 1)).otherwise(0)
         less = F.when(leaves > 0, F.get(acc["counts"], leaves - 1)).otherwise(0)
         more = F.get(acc["counts"], enters - 1) - F.when(enters == leaves, 1).otherwise(0)
         total = acc["total"] - F.get(terms, less) + F.when(less > 0, F.get(terms, less - 1)).otherwise(0.0) - F.get(terms, more) + F.get(terms, more + 1)
-        not_hex = F.when(F.instr(F.lit("0123456789abcdefABCDEF"), F.substr(hit, i, F.lit(1))) == 0, i).otherwise(acc["not_hex"])
-        not_alnum = F.when(F.instr(F.lit("+/_=-"), F.substr(hit, i, F.lit(1))) > 0, i).otherwise(acc["not_alnum"])
+        in_hex = (enters <= digits + 6) | enters.between(digits + 27, digits + 32)  # a to f follow the digits, A to F the small letters
+        not_hex = F.when(~in_hex, i).otherwise(acc["not_hex"])
+        not_alnum = F.when(enters > letters, i).otherwise(acc["not_alnum"])
         threshold = F.when(i - not_hex >= WINDOW, hexes).when(i - not_alnum >= WINDOW, alnums).otherwise(others)
         high = (i >= WINDOW) & (F.lit(math.log2(WINDOW)) - total / WINDOW >= threshold)
         return F.struct(
@@ -96,7 +99,10 @@ def _random_part(hit: Column, *thresholds: Column) -> Column:
         F.lit(None).cast("int").alias("first"),
         F.lit(None).cast("int").alias("last"),
     )
-    return F.aggregate(F.sequence(F.lit(1), F.length(hit)), begin, slide, lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last")))
+    # Each character as its place in the alphabet, found once: looking characters up in the text would take ever longer.
+    numbers = F.transform(F.split(hit, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    places = F.sequence(F.lit(1), F.length(hit))
+    return _with(numbers, lambda n: F.aggregate(places, begin, lambda acc, i: slide(n, acc, i), lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last"))))
 
 
 def _random(text: Column) -> Column:

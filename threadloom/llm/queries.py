@@ -47,7 +47,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.judge(_table(spark, folder, "documents"), "text", report=report)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return judged.select("doc.doc_id", *report, failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+    return judged.select("doc.doc_id", *report, failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ CASES = [
     ("latest_post_version", versions.latest_post_version, ingest_sql.LATEST_POST_VERSION_SQL, ()),
     ("post_version_conflicts", versions.post_version_conflicts, ingest_sql.POST_VERSION_CONFLICTS_SQL, ()),
     ("landing_quality_daily", versions.landing_quality_daily, ingest_sql.LANDING_QUALITY_DAILY_SQL, ()),
+    ("content_availability", versions.content_availability, ingest_sql.CONTENT_AVAILABILITY_SQL, ()),
     ("comment_version_changes", versions.comment_version_changes, ingest_sql.COMMENT_VERSION_CHANGES_SQL, ()),
     ("landed_to_ready", pipeline.landed_to_ready, ingest_sql.LANDED_TO_READY_SQL, ()),
 ]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from threadloom.plans import audits, pipeline, ready, ready_sql, reports, reports_sql
+from threadloom.plans import audits, discussions, pipeline, ready, ready_sql, reports, reports_sql
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -27,6 +27,7 @@ CASES = [
     ("raw_to_ready", pipeline.raw_to_ready, reports_sql.RAW_TO_READY_SQL),
     ("comment_activity_daily", reports.comment_activity_daily, reports_sql.COMMENT_ACTIVITY_DAILY_SQL),
     ("thread_depth_profile", reports.thread_depth_profile, reports_sql.THREAD_DEPTH_PROFILE_SQL),
+    ("thread_reading_order", discussions.thread_reading_order, reports_sql.THREAD_READING_ORDER_SQL),
 ]
 
 

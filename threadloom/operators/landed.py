@@ -16,6 +16,10 @@ from threadloom.functions.jsontext import json_kind, json_valid, parse_json
 from threadloom.operators.snapshots import pick_per_key
 
 
+# Which sighting of a comment is the first.
+SIGHTING_ORDER = ["fetch_at", "requested_id", "page_cursor", "list_index"]
+
+
 def _nonempty_string(v: Column) -> Column:
     return (json_kind(v) == "string") & (F.try_variant_get(v, "$", "string") != "")
 
@@ -97,8 +101,7 @@ def new_raw_posts(keyed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def new_raw_comments(exploded: DataFrame, stored: DataFrame) -> DataFrame:
     """Raw comment rows to append: first sighting per id (earliest, then request, cursor, index)."""
-    order = ["fetch_at", "requested_id", "page_cursor", "list_index"]
-    cand = exploded.select("comment_id", "post_id", "raw_data", *order)
-    return first_versions(cand, stored, "comment_id", order, ["post_id", "fetch_at", "raw_data"]).select(
+    cand = exploded.select("comment_id", "post_id", "raw_data", *SIGHTING_ORDER)
+    return first_versions(cand, stored, "comment_id", SIGHTING_ORDER, ["post_id", "fetch_at", "raw_data"]).select(
         "comment_id", "post_id", "fetch_at", "raw_data"
     )

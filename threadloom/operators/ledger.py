@@ -45,3 +45,10 @@ def ledger_mark(ledger: DataFrame, done_ids: DataFrame, kind: str) -> DataFrame:
             for f in ("post_fetched", "comment_fetched")
         ],
     )
+
+
+def ledger_reopen(ledger: DataFrame, lost_ids: DataFrame, kind: str) -> DataFrame:
+    """Clear one flag for the ids in ``lost_ids`` (column post_id), so that they are fetched again."""
+    flag = FLAGS[kind]
+    lost = lost_ids.select(F.col("post_id").alias("_lost")).where(F.col("_lost").isNotNull()).distinct()
+    return ledger.join(lost, ledger["post_id"] == lost["_lost"], "left").withColumn(flag, F.col(flag) & F.col("_lost").isNull()).drop("_lost")

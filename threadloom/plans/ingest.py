@@ -22,7 +22,7 @@ from threadloom.operators.ledger import ledger_mark, ledger_pending, ledger_seed
 from threadloom.session import cut_lineage, new_run_dir, scratch
 from threadloom.sources.appendonly import AppendOnlyTable, LedgerSnapshots
 from threadloom.sources.idlists import id_list_scan
-from threadloom.sources.store import read_table, table_path
+from threadloom.sources.store import read_table, stored_path, table_path
 
 RAW_POST_COLUMNS = ["post_id", "fetch_at", "raw_data"]
 RAW_COMMENT_COLUMNS = ["comment_id", "post_id", "fetch_at", "raw_data"]
@@ -39,11 +39,11 @@ class IngestRun:
         self.spark = spark
         self.store_dir = store_dir
         self.work_dir = work_dir or new_run_dir(spark, "ingest")
-        self.posts = AppendOnlyTable(spark, [table_path(store_dir, "raw_posts")], f"{self.work_dir}/raw_posts", RAW_POST_COLUMNS)
+        self.posts = AppendOnlyTable(spark, [stored_path(spark, store_dir, "raw_posts")], f"{self.work_dir}/raw_posts", RAW_POST_COLUMNS)
         self.comments = AppendOnlyTable(
-            spark, [table_path(store_dir, "raw_comments")], f"{self.work_dir}/raw_comments", RAW_COMMENT_COLUMNS
+            spark, [stored_path(spark, store_dir, "raw_comments")], f"{self.work_dir}/raw_comments", RAW_COMMENT_COLUMNS
         )
-        self.ledger = LedgerSnapshots(spark, table_path(store_dir, "fetch_status"), f"{self.work_dir}/fetch_status")
+        self.ledger = LedgerSnapshots(spark, stored_path(spark, store_dir, "fetch_status"), f"{self.work_dir}/fetch_status")
         self.outcomes = AppendOnlyTable(spark, [], f"{self.work_dir}/outcomes", OUTCOME_COLUMNS)
 
     def listed_ids(self) -> DataFrame:

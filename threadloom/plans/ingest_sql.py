@@ -210,6 +210,28 @@ SELECT * FROM (
 ) WHERE versions >= 2 AND (title_changed OR content_changed OR deleted_changed)
 """
 
+CONTENT_AVAILABILITY_SQL = _VERSIONS.replace("WITH v AS", "WITH RECURSIVE v AS", 1) + f""",
+sightings(fetch_at, node) AS (
+    SELECT fetch_at, raw_data::JSON FROM raw_comments
+    UNION ALL
+    SELECT fetch_at, unnest(json_extract(body, '$.comments[*]')) FROM comment_pages WHERE json_valid(body)
+    UNION ALL
+    SELECT t.fetch_at, r.value FROM sightings t, json_each(t.node, '$.replies') r WHERE json_type(t.node, '$.replies') = 'ARRAY'
+),
+known AS (
+    SELECT 'post' AS kind, post_id AS id, fetch_at, created_at, deleted FROM versions
+    UNION ALL
+    SELECT 'comment', node->>'$.id', fetch_at, node->>'$.created_at', {deleted_sql("(node->'$.is_deleted')")} FROM sightings
+),
+once AS (
+    SELECT kind, floor((epoch_us(fetch_at) - epoch_us(TRY_CAST(created_at AS TIMESTAMPTZ))) / 86400000000)::BIGINT AS age_days, bool_or(deleted) AS gone
+    FROM known WHERE id <> '' GROUP BY kind, id, fetch_at, age_days
+)
+SELECT kind, age_days, count(*)::BIGINT AS versions, count(*) FILTER (WHERE gone)::BIGINT AS deleted,
+    count(*) FILTER (WHERE gone) / count(*) AS deleted_share
+FROM once WHERE age_days IS NOT NULL GROUP BY kind, age_days
+"""
+
 LANDING_QUALITY_DAILY_SQL = f"""
 WITH o AS (
     SELECT 'post_responses' AS table_name, (fetch_at AT TIME ZONE 'UTC')::DATE AS fetch_day,

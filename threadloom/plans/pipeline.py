@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import nullcontext
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from threadloom.plans.rawstore import describe_rejected, split_payloads
 from threadloom.plans.ready import ReadyBuild
 from threadloom.session import exact_names, new_run_dir, scratch
 from threadloom.sources.appendonly import mark_committed
-from threadloom.sources.store import new_version, read_table, require_raw_store, try_read_table, write_table
+from threadloom.sources.store import new_version, newest_version, read_table, require_raw_store, try_read_table, write_table
 
 READY_TABLES = [
     "ready_posts",
@@ -26,19 +27,36 @@ READY_TABLES = [
 COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
+def table_changes(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
+    """The ids (null is one) of which a table has other rows than before: more, fewer, or fetched at another time."""
+
+    def groups(table: DataFrame, when: str) -> DataFrame:
+        return table.groupBy("id").agg(F.count(F.lit(1)).alias(f"rows_{when}"), F.max("fetch_at").alias(f"fetched_{when}")).withColumnRenamed("id", f"id_{when}")
+
+    both = groups(before, "before").join(groups(after, "after"), F.col("id_before").eqNullSafe(F.col("id_after")), "full")
+    same = F.col("rows_before").eqNullSafe(F.col("rows_after")) & F.col("fetched_before").eqNullSafe(F.col("fetched_after"))
+    change = F.when(F.col("rows_before").isNull(), "added").when(F.col("rows_after").isNull(), "removed").otherwise("updated")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_before", "rows_after")]
+    return both.where(~same).select(F.lit(name).alias("table_name"), F.coalesce("id_before", "id_after").alias("id"), change.alias("change"), *counts)
+
+
 def write_ready(build: ReadyBuild, out_dir: str, others: dict[str, DataFrame] | None = None) -> DataFrame:
     """Replace the five ready tables (and ``others``) in ``out_dir``; returns (table_name, row_count) as written.
 
     They are written as a new version, which readers see once all tables are complete, so nobody reads tables of
     two runs, and a run that fails part-way changes nothing. A stage emptied by filtering is written as an
-    empty table with its columns.
+    empty table with its columns. From the second version on, ``ready_changes`` lists what changed since the one before.
     """
     spark = build.raw_posts.sparkSession
+    last = newest_version(spark, out_dir)
     version = new_version(spark, out_dir)
     counts = []
     for name, df in ({name: getattr(build, name) for name in READY_TABLES} | (others or {})).items():
         write_table(df, version, name)
         counts.append((name, read_table(spark, version, name).count()))
+    if last:
+        changes = [table_changes(read_table(spark, last, name), read_table(spark, version, name), name) for name in READY_TABLES]
+        write_table(reduce(DataFrame.unionByName, changes), version, "ready_changes")
     mark_committed(spark, version)
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
@@ -106,3 +124,17 @@ def landed_to_ready(spark: SparkSession, store_dir: str, work_dir: str | None =
     run.ingest_comments(read_table(spark, store_dir, "comment_pages"))
     run.ingest_posts(read_table(spark, store_dir, "post_responses"))
     return raw_to_ready_tables(spark, run.posts.read(), run.comments.read(), f"{run.work_dir}/ready", all_fields)
+
+
+def ready_table_changes(spark: SparkSession, store_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest landed responses and rebuild the ready tables; returns which of their rows are new, gone or updated.
+
+    The tables before the ingest are those that an earlier run left in the work folder, else they are built first.
+    The changes become visible together with the new tables, so a run that stops and starts again misses none.
+    """
+    work_dir = work_dir or new_run_dir(spark, "ready-changes")
+    ready_dir = f"{work_dir}/ready"
+    if newest_version(spark, ready_dir) is None:
+        raw_to_ready(spark, store_dir, ready_dir)
+    landed_to_ready(spark, store_dir, work_dir)
+    return read_table(spark, ready_dir, "ready_changes")

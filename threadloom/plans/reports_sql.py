@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from threadloom.plans.ready_sql import READY_CTES, visible_sql
+from threadloom.plans.ready_sql import READY_CTES, deleted_sql, visible_sql
 
 _LIVE_JOINED = """
 live_joined AS (
@@ -201,3 +201,28 @@ WHERE NOT EXISTS (SELECT 1 FROM comment_deleted d WHERE d.id = k.author_id)
     AND k.post_id IN (SELECT id FROM ready_posts)
 GROUP BY k.post_id, k.depth
 """
+
+THREAD_READING_ORDER_SQL = READY_CTES + f""",
+walk(fetch_at, comment_id, tree_us, depth, path, parent_id, node) AS (
+    SELECT fetch_at, comment_id, epoch_us(TRY_CAST(raw_data::JSON->>'$.created_at' AS TIMESTAMPTZ)), 0, []::INT[], NULL::VARCHAR, raw_data::JSON FROM raw_comments
+    UNION ALL
+    SELECT t.fetch_at, t.comment_id, t.tree_us, t.depth + 1, list_append(t.path, r.key::INT), t.node->>'$.id', r.value
+    FROM walk t, json_each(t.node, '$.replies') r WHERE json_type(t.node, '$.replies') = 'ARRAY' AND t.depth < 5
+),
+placed AS (
+    SELECT *, node->>'$.id' AS id, node->>'$.post_id' AS post_id, node->>'$.author_id' AS author_id, node->>'$.content' AS content,
+        row_number() OVER (ORDER BY tree_us NULLS LAST, comment_id, fetch_at, path) AS place
+    FROM walk WHERE NOT {deleted_sql("(node->'$.is_deleted')")}
+),
+shown AS (
+    SELECT * FROM placed w
+    WHERE post_id IN (SELECT id FROM ready_posts) AND NOT EXISTS (SELECT 1 FROM comment_deleted d WHERE d.id = w.author_id)
+        AND (id IN (SELECT id FROM in_window) OR id IS NULL AND EXISTS (
+            SELECT 1 FROM in_window i WHERE i.id IS NULL AND i.post_id = w.post_id AND i.created_at = w.node->>'$.created_at'))
+),
+single AS (
+    SELECT *, row_number() OVER (PARTITION BY post_id, coalesce(id, 'row ' || place) ORDER BY depth DESC, place) AS copy FROM shown
+)
+SELECT post_id, row_number() OVER (PARTITION BY post_id ORDER BY place) AS position, id, parent_id, depth::INT AS depth, author_id, content
+FROM single WHERE copy = 1
+"""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.flags import deleted_flag
 from threadloom.functions.jsontext import json_valid, parse_json
-from threadloom.operators.landed import comment_page_explode, keyed_post
+from threadloom.functions.times import instant_micros
+from threadloom.operators.landed import comment_page_explode, keyed_post, listed_comments
 from threadloom.operators.payloads import envelope_struct, post_struct
-from threadloom.operators.threads import tree_nodes
+from threadloom.operators.threads import flatten_trees, tree_nodes
 from threadloom.operators.payloads import comment_struct
 from threadloom.sources.store import read_table
 
@@ -133,6 +134,24 @@ def landing_quality_daily_of(responses: DataFrame, pages: DataFrame) -> DataFram
     return posts.unionByName(pgs).groupBy("table_name", "fetch_day", "outcome").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def comment_sightings(raw_comments: DataFrame, pages: DataFrame, fields: list[str]) -> DataFrame:
+    """Every comment and reply at any depth, stored or landed, with its response's ``fetch_at``."""
+    listed = pages.where(json_valid(F.col("body"))).select("fetch_at", F.explode(listed_comments(F.col("body"))).alias("c"))
+    trees = raw_comments.select("fetch_at", "raw_data").union(listed.select("fetch_at", "c.text"))
+    return flatten_trees(trees, carry=["fetch_at"], max_depth=None, fields=fields)
+
+
+def content_availability_of(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per kind and age in days when fetched: versions seen, and how many of them were deleted already."""
+    flagged = comments.select(F.lit("comment").alias("kind"), "id", "fetch_at", "created_at", deleted_flag(F.col("is_deleted")).alias("deleted"))
+    both = posts.select(F.lit("post").alias("kind"), F.col("post_id").alias("id"), "fetch_at", "created_at", "deleted").union(flagged)
+    age = F.floor((F.unix_micros("fetch_at") - instant_micros(F.col("created_at"))) / F.lit(US_PER_DAY)).alias("age_days")
+    known = both.select("kind", "id", "fetch_at", age, "deleted").where("id <> '' AND age_days IS NOT NULL")
+    once = known.groupBy("kind", "id", "fetch_at", "age_days").agg(F.max("deleted").alias("deleted"))
+    counts = once.groupBy("kind", "age_days").agg(F.count(F.lit(1)).alias("versions"), F.count_if("deleted").alias("deleted"))
+    return counts.withColumn("deleted_share", F.col("deleted") / F.col("versions"))
+
+
 # ---- jobs over a store folder ------------------------------------------------------
 
 
@@ -154,3 +173,10 @@ def comment_version_changes(spark: SparkSession, store_dir: str) -> DataFrame:
 def landing_quality_daily(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per UTC day and landed table: responses by outcome (ok or why unusable)."""
     return landing_quality_daily_of(read_table(spark, store_dir, "post_responses"), read_table(spark, store_dir, "comment_pages"))
+
+
+def content_availability(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How much content is already deleted when it is fetched, by its age."""
+    tables = {name: read_table(spark, store_dir, name) for name in ("raw_posts", "raw_comments", "post_responses", "comment_pages")}
+    posts = post_versions(tables["raw_posts"], tables["post_responses"])
+    return content_availability_of(posts, comment_sightings(tables["raw_comments"], tables["comment_pages"], ["created_at", "is_deleted"]))

@@ -34,11 +34,21 @@ def table_path(store_dir: str, name: str) -> str:
     return f"{store_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    """The table in the newest complete version of the store, or in the store's own folder."""
+def newest_version(spark: SparkSession, store_dir: str) -> str | None:
+    """The folder of the newest complete version of the store's tables, if any was written."""
     versions = committed_folders(spark, f"{store_dir.rstrip('/')}/versions")
-    newest = table_path(versions[-1], name) if versions else None
-    return spark.read.parquet(newest if newest and path_exists(spark, newest) else table_path(store_dir, name))
+    return versions[-1] if versions else None
+
+
+def stored_path(spark: SparkSession, store_dir: str, name: str) -> str:
+    """Where a table lies: in the newest complete version of the store, or in the store's own folder."""
+    version = newest_version(spark, store_dir)
+    newest = table_path(version, name) if version else None
+    return newest if newest and path_exists(spark, newest) else table_path(store_dir, name)
+
+
+def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(stored_path(spark, store_dir, name))
 
 
 def new_version(spark: SparkSession, store_dir: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from threadloom.session import cut_lineage
 
 SPACE = " \t\n\x0b\f\r"
+SHORTEST = 0.005  # seconds; cheaper rules can't be told apart
 
 
 def _n_words(text: Column, words: Column) -> Column:
@@ -115,15 +116,26 @@ def _prepared(docs: DataFrame, text: str) -> DataFrame:
 def order_rules(docs: DataFrame, text: str, rules: Sequence[Rule] = RULES, sample_rows: int = 2000, seed: int = 7) -> list[Rule]:
     """Sort rules by rejections per second, both measured on about ``sample_rows`` random rows.
 
+    What any job takes, known from a rule without work, is not counted as a rule's cost.
     The order changes the work, never the verdict: a text is kept if no rule rejects it.
     """
     fraction = min(1.0, sample_rows / max(1, docs.count()))
     sample = cut_lineage(_prepared(docs.select(docs[text].alias("text")).sample(fraction, seed), "text").select("text", "words"), "rule-sample")
+
+    def measured(condition: Column) -> tuple[int, float]:
+        """Rejected rows, and the shorter time of two runs, as the first compiles code too."""
+        counted, seconds = sample.agg(F.count_if(condition)), []
+        for _ in range(2):
+            begun = time.perf_counter()
+            hits = counted.first()[0]
+            seconds.append(time.perf_counter() - begun)
+        return hits, min(seconds)
+
+    _, idle = measured(F.col("words").isNull() | F.col("text").isNull())
     rate = {}
     for rule in rules:
-        begun = time.perf_counter()
-        hits = sample.agg(F.count_if(rule.condition(F.col("text"), F.col("words")))).first()[0]
-        rate[rule] = hits / (time.perf_counter() - begun)
+        hits, seconds = measured(rule.condition(F.col("text"), F.col("words")))
+        rate[rule] = hits / max(seconds - idle, SHORTEST)
     return sorted(rules, key=lambda r: -rate[r])
 
 

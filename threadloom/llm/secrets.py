@@ -27,6 +27,11 @@ ALLOWED = rf"^[^0-9]++$|{PLACEHOLDERS}"
 #: A placeholder that is a word or number of its own, such as a folder's name. What stands beside it is judged without it.
 APART = rf"(?<![0-9A-Za-z])(?:[A-Z]?[a-z]{{0,12}}|[A-Z]{{0,12}}|[0-9]{{0,12}})(?:{PLACEHOLDERS})[A-Za-z]{{0,12}}[0-9]{{0,12}}(?![0-9A-Za-z])"
 
+#: Paths and compound names such as ``guides/python-3/first_steps`` are cut here, also between the words of ``FirstSteps``.
+JOINTS = r"[/_=+-]+|(?<=[a-z])(?=[A-Z](?:[a-z]|$))"
+#: A part of a path: a word, a short number, or a word with a short number behind it.
+PATH_PART = r"^(?:[A-Z]?[a-z]*|[A-Z]*)[0-9]{0,4}$"
+
 PLACES = "array<struct<start:int,end:int,hit:string>>"
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -105,6 +110,11 @@ def _random_part(hit: Column, *thresholds: Column) -> Column:
     return _with(numbers, lambda n: F.aggregate(places, begin, lambda acc, i: slide(n, acc, i), lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last"))))
 
 
+def _is_path(hit: Column) -> Column:
+    """Whether ``hit`` is made of words and short numbers only. Encoded keys mix letters, cases and digits within a part."""
+    return F.forall(F.split(hit, JOINTS), lambda part: part.rlike(PATH_PART))
+
+
 def _random(text: Column) -> Column:
     runs = F.filter(_places(text, f"[0-9A-Za-z+/_=-]{{{WINDOW},}}"), lambda m: m["hit"].rlike("[0-9]"))
 
@@ -122,7 +132,7 @@ def _random(text: Column) -> Column:
         return F.struct(m["start"], rank.alias("rank"), m["end"], kind.alias("kind"))
 
     parts = F.transform(F.flatten(F.transform(runs, pieces)), judge)
-    return F.transform(F.filter(parts, lambda m: m["start"].isNotNull() & ~m["hit"].rlike(ALLOWED)), named)
+    return F.transform(F.filter(parts, lambda m: m["start"].isNotNull() & ~m["hit"].rlike(ALLOWED) & ~_is_path(m["hit"])), named)
 
 
 def secret_spans(text: Column) -> Column:

@@ -132,6 +132,43 @@ def member_text(text: str, key: str) -> str | None:
     return found
 
 
+def blanked(text: str, marks: list[bool], members: frozenset[str], key: str = "replies", single: bool = False) -> str:
+    """``text`` with the values of ``members`` set to null in every marked object; all else stays as it is written.
+
+    ``marks`` has one entry for each object of the tree, in the order of ``tree_pieces``. With ``single``, the tree is
+    an object and the one that it holds under ``key``. Should a member be there twice, both values go.
+    """
+    pieces, since, found = [], 0, 0
+    # one frame for each open bracket: belongs to the tree, is the list under ``key``, marked, and where a value to blank began
+    stack: list[list] = []
+    name = last = ""
+    for m in TOKEN.finditer(text):
+        token = m[0]
+        if token == ":":
+            name = last
+            if stack and stack[-1][2]:
+                plain = json.loads(name, strict=False)
+                stack[-1][3] = m.end() if plain in members else None
+        elif token in ("{", "["):
+            in_tree, listed = stack[-1][:2] if stack else (False, True)
+            named = in_tree and not listed and _names(name, key)
+            if token == "{" and (listed or (single and named)):
+                stack.append([True, False, found < len(marks) and marks[found], None])
+                found += 1
+            else:
+                opens = token == "[" and named and not single
+                stack.append([opens, opens, False, None])
+        elif token in ("}", "]", ","):
+            if stack and stack[-1][3] is not None:
+                pieces += [text[since : stack[-1][3]], "null"]
+                since, stack[-1][3] = m.start(), None
+            if token != "," and stack:
+                stack.pop()
+        else:
+            last = token
+    return "".join([*pieces, text[since:]])
+
+
 def _each(read, texts: pa.Array, kind: pa.DataType) -> pa.Array:
     return pa.array([None if t is None else read(t) for t in texts.to_pylist()], kind)
 
@@ -170,3 +207,15 @@ def read_member(text: Column, key: str) -> Column:
         return _each(lambda t: member_text(t, key), texts, pa.string())
 
     return member(text)
+
+
+def blank_members(text: Column, marks: Column, members: list[str], key: str = "replies", single: bool = False) -> Column:
+    """``blanked`` of a column; null where ``marks`` is null."""
+    names = frozenset(members)
+
+    @F.arrow_udf("string")
+    def blank(texts: pa.Array, marked: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), marked.to_pylist())
+        return pa.array([None if t is None or chosen is None else blanked(t, chosen, names, key, single) for t, chosen in pairs], pa.string())
+
+    return blank(text, marks)

@@ -36,7 +36,7 @@ def post_versions(raw_posts: DataFrame, responses: DataFrame) -> DataFrame:
     return both.select(
         "post_id", "fetch_at", "source", "payload",
         p["title"].alias("title"), p["content"].alias("content"), p["created_at"].alias("created_at"),
-        p["author_id"].alias("author_id"), deleted_flag(p["is_deleted"]).alias("deleted"),
+        p["author_id"].alias("author_id"), p["author"].alias("author"), deleted_flag(p["is_deleted"]).alias("deleted"),
     )
 
 

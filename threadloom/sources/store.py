@@ -60,6 +60,14 @@ def new_version(spark: SparkSession, store_dir: str) -> str:
     return f"{parent}/{len(committed_folders(spark, parent)):06d}-{uuid.uuid4().hex[:8]}"
 
 
+def carry_over(spark: SparkSession, last: str | None, version: str, written: set[str]) -> None:
+    """Copy the tables of the ``last`` version that the next one does not write itself, so that none goes back to an older state."""
+    for path in committed_folders(spark, last) if last else []:
+        name = path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
+        if name not in written:
+            write_table(spark.read.parquet(path), version, name)
+
+
 def try_read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame | None:
     try:
         return read_table(spark, store_dir, name)

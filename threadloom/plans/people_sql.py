@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from threadloom.plans.ready_sql import READY_CTES, WHITE_SPACE_CLASS
+from threadloom.plans.rawstore_sql import REPLY_AUTHOR_PAIRS_SQL
+from threadloom.plans.ready_sql import READY_CTES, READY_POSTS_SQL, WHITE_SPACE_CLASS, deleted_sql
 
 _ACTS = """,
 acts AS (
@@ -80,3 +81,15 @@ SELECT text, count(DISTINCT author_id)::BIGINT AS authors, count(*) FILTER (WHER
     (min({{'us': us, 'author': author_id}}) FILTER (WHERE us IS NOT NULL)).author AS first_author
 FROM texts WHERE text <> '' GROUP BY text HAVING count(DISTINCT author_id) >= 2
 """
+
+# Who answered whom and how often: the network behind the authors' influence.
+ANSWER_PAIRS_SQL = f"""
+WITH pairs AS (
+    SELECT from_author, to_author, replies AS answers FROM ({REPLY_AUTHOR_PAIRS_SQL})
+    UNION ALL
+    SELECT c.raw_data->>'$.author_id', p.author_id, 1
+    FROM raw_comments c JOIN (SELECT DISTINCT id, author_id FROM ({READY_POSTS_SQL})) p ON p.id = c.raw_data->>'$.post_id'
+    WHERE NOT {deleted_sql("(c.raw_data->'$.is_deleted')")}
+)
+SELECT from_author, to_author, sum(answers)::BIGINT AS answers FROM pairs WHERE from_author <> to_author GROUP BY ALL
+"""

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.functions.times import TWO_DAYS_US
-from threadloom.operators.threads import tree_nodes
-from threadloom.operators.payloads import comment_struct
 from threadloom.plans.ready import ReadyBuild, build_from_store
 
 WINDOW_GROUPS = ["orphan", "no_time", "too_early", "inside", "too_late"]
@@ -85,12 +83,6 @@ def author_removal_audit_of(b: ReadyBuild) -> DataFrame:
     )
 
 
-def all_depth_occurrences(raw_comments: DataFrame) -> DataFrame:
-    """Number of comment occurrences at any depth, per raw row (ids only are parsed)."""
-    schema = comment_struct(fields=[])
-    return raw_comments.select(F.size(tree_nodes(F.col("raw_data"), schema, None)).alias("n"))
-
-
 FUNNEL_STAGES = [
     "raw_posts", "wrapped_posts", "live_posts", "deleted_post_authors", "ready_posts", "ready_post_authors",
     "ready_post_communities", "raw_comments", "comments_any_depth", "comments_depth_0_5", "live_comments",
@@ -100,7 +92,7 @@ FUNNEL_STAGES = [
 
 
 def cleaning_funnel_of(b: ReadyBuild) -> DataFrame:
-    """Row counts at every stage from the raw store to the ready tables.
+    """Row counts at every stage from the raw store to the ready tables. ``b`` must read comments at every depth.
 
     Stages that share an input are counted in one aggregate (``count_if`` per stage);
     each one-row result is unpivoted into (stage, row_count) rows and the parts are
@@ -119,7 +111,8 @@ def cleaning_funnel_of(b: ReadyBuild) -> DataFrame:
         b.ready_posts.agg(n.alias("ready_posts")),
         b.ready_post_authors.agg(n.alias("ready_post_authors")),
         b.ready_post_communities.agg(n.alias("ready_post_communities")),
-        all_depth_occurrences(b.raw_comments).agg(n.alias("raw_comments"), F.sum("n").alias("comments_any_depth")),
+        b.raw_comments.agg(n.alias("raw_comments")),
+        b.all_comments.agg(n.alias("comments_any_depth")),
         b.flat_comments.agg(n.alias("comments_depth_0_5"), F.count_if(~F.col("deleted")).alias("live_comments")),
         grouped.agg(
             F.count_if(F.col("group_name") == "orphan").alias("dropped_orphan"),
@@ -168,7 +161,7 @@ def author_removal_audit(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, store_dir: str) -> DataFrame:
     """Row count at every step from the raw store to the ready tables."""
-    return cleaning_funnel_of(build_from_store(spark, store_dir, materialize=True))
+    return cleaning_funnel_of(build_from_store(spark, store_dir, materialize=True, every_depth=True))
 
 
 def comment_window_join_of(b: ReadyBuild) -> DataFrame:

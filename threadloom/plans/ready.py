@@ -85,10 +85,13 @@ class ReadyBuild:
         post_extra: list[str] | None = None,
         comment_extra: list[str] | None = None,
         all_fields: bool = False,
+        every_depth: bool = False,
     ):
         """``post_extra`` / ``comment_extra`` name further payload keys to carry as text columns after the declared
         ones. ``all_fields`` carries every key that any payload has, those of communities too. As keys may differ in case
-        only, it needs a session that tells names apart by case (``session.exact_names``)."""
+        only, it needs a session that tells names apart by case (``session.exact_names``). ``every_depth`` reads the comments
+        below ``max_depth`` too, for ``all_comments``; nothing else changes."""
+        self.every_depth = every_depth
         self.all_fields = all_fields
         self._post_extra = list(post_extra or [])
         self._comment_extra = list(comment_extra or [])
@@ -184,6 +187,11 @@ class ReadyBuild:
     @cached_property
     def flat_comments(self) -> DataFrame:
         """Comment occurrences at depths 0..max_depth with ``deleted`` decoded."""
+        return self.all_comments.where(F.col("depth") <= self.max_depth) if self.every_depth else self.all_comments
+
+    @cached_property
+    def all_comments(self) -> DataFrame:
+        """Comment occurrences as deep as they are read: see ``every_depth``."""
         raw = self.raw_comments
         if self.validate_json:
             raw = _require_valid_json(raw, "raw_comments")
@@ -191,7 +199,7 @@ class ReadyBuild:
         flat = flatten_trees(
             raw.select("fetch_at", "raw_data"),
             carry=["fetch_at"],
-            max_depth=self.max_depth,
+            max_depth=None if self.every_depth else self.max_depth,
             fields=COMMENT_FIELDS,
             keep_text=more,
         )

@@ -73,6 +73,15 @@ def test_finished_pages_leave_the_chain_tables(spark, monkeypatch):
     assert sorted(r.page_no for r in reached.where("requested_id = 'long'").collect()) == list(range(1, length + 1))
 
 
+def test_a_long_thread_is_dealt_over_tasks(spark):
+    pages = spark.createDataFrame([("p", f"k{i}", T0, "{}") for i in range(200)], COMMENT_PAGES_SCHEMA)
+    wanted = spark.createDataFrame([("p",)], "requested_id string").hint("merge")
+    chosen = chains.choose_pages(pages.join(wanted, "requested_id", "left_semi"))
+    assert chosen.count() == 200
+    assert "hashpartitioning(requested_id#" in (plan := chosen._jdf.queryExecution().executedPlan().toString())
+    assert any("hashpartitioning(requested_id#" in line and ", page_cursor#" in line for line in plan.splitlines())
+
+
 def test_jobs_leave_no_intermediate_tables(spark, tmp_path):
     page = ("p", None, T0, json.dumps({"comments": [{"id": "c"}], "has_more": False}))
     store = make_store(spark, tmp_path / "store", ["p"])

@@ -42,11 +42,12 @@ def counted_ids(comments: Column) -> Column:
 def choose_pages(pages: DataFrame, row_id: str | None = None) -> DataFrame:
     """One row per page key: the earliest ``fetch_at``, then the smaller body (null first).
 
-    Columns: requested_id, page_cursor, fetch_at, body, plus ``row_id`` when given.
+    Columns: requested_id, page_cursor, fetch_at, body, plus ``row_id`` when given. Pages are dealt out by their
+    whole key: after a join by post, the pages of a very long thread would else all stay in one task.
     """
     tail = [F.col(row_id).alias("_row")] if row_id else []
     pick = F.min(F.struct(F.col("fetch_at"), F.col("body"), *tail)).alias("_w")
-    chosen = pages.groupBy("requested_id", "page_cursor").agg(pick)
+    chosen = pages.repartition("requested_id", "page_cursor").groupBy("requested_id", "page_cursor").agg(pick)
     cols = ["requested_id", "page_cursor", F.col("_w.fetch_at").alias("fetch_at"), F.col("_w.body").alias("body")]
     if row_id:
         cols.append(F.col("_w._row").alias(row_id))
@@ -54,15 +55,20 @@ def choose_pages(pages: DataFrame, row_id: str | None = None) -> DataFrame:
 
 
 def page_facts(chosen: DataFrame) -> DataFrame:
-    """Per chosen page: valid object body, has_more, next cursor and the comment count."""
-    parsed = parse_json(F.col("body"), PAGE_FIELDS)
-    valid = json_valid(F.col("body")) & parsed.isNotNull() & F.col("body").rlike(r"^\s*\{")
-    hm = parsed["has_more"]
-    nc = parsed["next_cursor"]
+    """Per chosen page: valid object body, has_more, next cursor and the comment count.
+
+    What several columns need is a column of its own first, so that a body is parsed once for each.
+    """
+    columns, valid = chosen.columns, F.col("_valid")
+    parsed = chosen.withColumn("_page", parse_json(F.col("body"), PAGE_FIELDS))
+    object_body = F.col("body").rlike(r"^\s*\{") & F.col("_page").isNotNull() & json_valid(F.col("body"))
+    checked = parsed.withColumn("_valid", object_body)
+    hm = F.col("_page.has_more")
+    nc = F.col("_page.next_cursor")
     has_more = F.coalesce(F.when(F.schema_of_variant(hm) == "BOOLEAN", F.try_variant_get(hm, "$", "boolean")), F.lit(False))
     nxt = F.when(F.schema_of_variant(nc) == "STRING", F.try_variant_get(nc, "$", "string"))
-    return chosen.select(
-        "*",
+    return checked.select(
+        *columns,
         valid.alias("valid"),
         F.when(valid, has_more).alias("has_more"),
         F.when(valid & (nxt != ""), nxt).alias("next_cursor"),

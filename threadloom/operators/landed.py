@@ -58,9 +58,10 @@ def listed_comments(body: Column) -> Column:
     tree can't be copied. Pages where either may be so go through a reader that returns objects only.
     """
     odd = is_deep(body) | body.rlike(r'[\[,]\s*"\s*\{')
-    texts = parse_json(F.when(~odd, body), "struct<comments: array<string>>")["comments"]
+    texts = parse_json(body, "struct<comments: array<string>>")["comments"]
     native = F.transform(texts, lambda t, i: F.struct(i.alias("list_index"), t.alias("text")))
-    return F.when(odd, read_elements(F.when(odd, body), "comments")).otherwise(native)
+    # the reader gives null for null only, so each text is searched once and parsed once
+    return F.coalesce(read_elements(F.when(odd, body), "comments"), native)
 
 
 def comment_page_explode(pages: DataFrame) -> DataFrame:

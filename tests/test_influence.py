@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows, duck
+from threadloom.plans import influence as influence_module
 from threadloom.plans.influence import answer_pairs, author_influence, influence
 from threadloom.plans.people_sql import ANSWER_PAIRS_SQL
 from threadloom.plans.ready import build_from_store
@@ -38,6 +39,20 @@ def test_odd_networks(spark):
     assert influence(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_weights_are_not_broadcast(spark, monkeypatch):
+    plans, real = [], influence_module.cut_lineage
+
+    def watched(df, label="stage"):
+        if label == "weights":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return real(df, label)
+
+    monkeypatch.setattr(influence_module, "cut_lineage", watched)
+    pairs = [("a", "b", 1), ("b", "c", 2), ("c", "a", 1)]
+    check(influence(spark.createDataFrame(pairs, "from_author string, to_author string, answers long")).collect(), pairs)
+    assert len(plans) > 2 and not any("Broadcast" in p for p in plans)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_stored_discussions(spark, request, folder):
     store = request.getfixturevalue(folder)

@@ -34,7 +34,8 @@ def influence(pairs: DataFrame) -> DataFrame:
     Everyone starts with the same weight, and passes most of it on to those they answer, by their share of the answers. What
     arrives is passed on in turn, and an author's influence is all the weight they ever held. Authors who answer nobody
     would share theirs among all alike, which changes no proportions, so it is left to the final scaling. Each round
-    writes only the weight still on its way; the rounds end when the rest of it can't matter to anyone.
+    writes only the weight still on its way; the rounds end when the rest of it can't matter to anyone. Weights are joined
+    by a shuffle: broadcast, those of every round would pass through the driver.
     """
     given = pairs.groupBy("from_author").agg(F.sum("answers").alias("given"))
     shares = pairs.join(given, "from_author").select("from_author", "to_author", (PASSED_ON * F.col("answers") / F.col("given")).alias("share"))
@@ -43,7 +44,7 @@ def influence(pairs: DataFrame) -> DataFrame:
     rounds = [cut_lineage(authors.withColumn("weight", F.lit(1.0)), "weights")]
     # everyone held 1 at least, so the sum of all that is still to come bounds the relative error of each
     while (rounds[-1].agg(F.sum("weight")).first()[0] or 0.0) * PASSED_ON / (1 - PASSED_ON) > TOLERANCE:
-        moved = shares.join(rounds[-1], F.col("from_author") == F.col("author_id"))
+        moved = shares.join(rounds[-1].hint("shuffle_hash"), F.col("from_author") == F.col("author_id"))
         arrived = moved.groupBy(F.col("to_author").alias("author_id")).agg(F.sum(F.col("share") * F.col("weight")).alias("weight"))
         rounds.append(cut_lineage(arrived, "weights"))
     held = cut_lineage(reduce(DataFrame.union, rounds).groupBy("author_id").agg(F.sum("weight").alias("held")), "held")

@@ -11,7 +11,8 @@ from threadloom.operators import chains
 from threadloom.plans import ingest
 from threadloom.sources.appendonly import ChangeLog, LandedLog, LedgerSnapshots
 from threadloom.sources.store import read_table
-from threadloom.streaming.landing import COMMENT_PAGES_SCHEMA
+from threadloom.streaming import jobs
+from threadloom.streaming.landing import COMMENT_PAGES_SCHEMA, POST_RESPONSES_SCHEMA
 from tests.test_ingest_rules import make_store
 
 T0 = dt.datetime(2026, 3, 1, 12)
@@ -102,3 +103,18 @@ def test_monthly_runs_go_on_from_each_other(spark, odd_dir, tmp_path):
     assert ledger.where("NOT post_fetched").count() == report[-1].posts_pending
     again = ingest.monthly_ingest_runs(spark, odd_dir, str(tmp_path / "work")).collect()
     assert {(r.posts_added, r.comments_added) for r in again} == {(0, 0)}
+
+
+def test_latest_authors_store_only_later_snapshots(spark, tmp_path):
+    pages, posts, work = (str(tmp_path / name) for name in ("pages", "posts", "work"))
+    spark.createDataFrame([], COMMENT_PAGES_SCHEMA).write.parquet(pages)
+
+    def land(*found):
+        bodies = [(f"p-{a}", T0 + dt.timedelta(days=day), json.dumps({"post": {"id": f"p-{a}", "author": {"id": a, "karma": day}}})) for a, day in found]
+        spark.createDataFrame(bodies, POST_RESPONSES_SCHEMA).write.mode("append").parquet(posts)
+        return rows(jobs.stream_latest_authors(spark, work, posts, pages).select("id", "karma"))
+
+    assert land(("a", 2), ("b", 2), ("a", 1)) == [("a", 2), ("b", 2)]
+    assert land(("a", 1), ("b", 3), ("c", 1)) == [("a", 2), ("b", 3), ("c", 1)]
+    stored = [spark.read.parquet(str(p)).count() for p in sorted((tmp_path / "work/author_updates").iterdir())]
+    assert stored == [2, 2]

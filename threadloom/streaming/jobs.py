@@ -132,32 +132,28 @@ def stream_latest_authors(
 ) -> DataFrame:
     """Latest snapshot of every author (non-null id) as responses and pages land.
 
-    The latest-per-author state lives in Spark's state store (a streaming aggregate of
-    ``max(struct(fetch_at, container, fields))``, exact in any arrival order); each batch
-    stores the authors it changed, and the current table is the newest row per author.
+    Each batch picks its latest snapshot per author (``max(struct(fetch_at, container, fields))``, exact in any
+    arrival order) and stores those that are later than what is known, so a batch that is repeated after a stop
+    stores nothing twice. The stored changes are all the state there is; the current table is the newest row per author.
     """
     posts = _author_occurrences_of_posts(read_landing(spark, landing_posts, "post_responses", files_per_batch))
     pages = _author_occurrences_of_pages(read_landing(spark, landing_pages, "comment_pages", files_per_batch))
     occ = posts.unionByName(pages).where(F.col("id").isNotNull())
     values = [c for c in AUTHOR_COLUMNS if c not in ("id", "fetch_at")]
-    packed = F.max(F.struct("fetch_at", "container_id", *values)).alias("_w")
-    latest = occ.groupBy("id").agg(packed)
+    snapshots = occ.select("id", F.struct("fetch_at", "container_id", *values).alias("_w"))
     log = ChangeLog(spark, f"{work_dir}/author_updates", "id")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch)
+        latest, known = batch.groupBy("id").agg(F.max("_w").alias("_w")), log.current()
+        if known is not None:
+            before = latest.join(known.withColumnRenamed("_w", "_known"), "id", "left")
+            latest = before.where(F.col("_known").isNull() | (F.col("_w") > F.col("_known"))).select("id", "_w")
+        log.append(latest)
 
-    q = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{work_dir}/checkpoints/authors")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    _run(snapshots, on_batch, f"{work_dir}/checkpoints/authors")
     current = log.current()
     if current is None:  # nothing has landed yet
-        current = spark.createDataFrame([], latest.schema)
+        current = spark.createDataFrame([], snapshots.schema)
     return current.select(
         F.col("_w.fetch_at").alias("fetch_at"), "id", *[F.col(f"_w.{c}").alias(c) for c in values]
     ).withColumn("deleted", author_deleted(F.col("deleted_at")))

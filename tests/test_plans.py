@@ -35,3 +35,13 @@ def test_chain_plans(spark, small_dir):
         plan = _plan(df)
         for op in FORBIDDEN:
             assert op not in plan
+
+
+def test_trees_parse_each_level_once(spark):
+    from threadloom.operators.payloads import comment_struct
+    from threadloom.operators.threads import _folded_nodes
+
+    raw = spark.createDataFrame([('{"id":"a","replies":[]}',)], "raw_data string")
+    for max_depth in (5, None):
+        nodes = raw.select(_folded_nodes(raw["raw_data"], comment_struct(fields=["author_id"]), max_depth, False, []).alias("nodes"))
+        assert _plan(nodes).count("from_json") == 2  # the top comment, and the replies of any level

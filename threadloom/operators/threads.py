@@ -2,9 +2,9 @@
 
 Spark has no recursive type, so ``replies`` is read as an array of JSON texts and the
 tree is walked level by level inside one higher-order ``aggregate`` over each raw row.
-The walk needs no shuffle and no job per level: every row iterates only as often as its
-own text could nest (one level per ``[`` it contains, capped by ``max_depth``) and stops
-doing work once its frontier is empty. Each node is parsed exactly once.
+The walk needs no shuffle and no job per level: every row iterates ``max_depth`` times, or else as
+often as its own text could nest (one level per ``[`` it contains), and stops doing work once its
+frontier is empty. Each node is parsed exactly once.
 
 Texts that may nest too deep for this (see ``functions.deepjson``) go two other ways. Down to
 a depth limit, the levels are read as typed fields in one parse, which skips all that lies
@@ -22,11 +22,13 @@ Every output occurrence carries:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadloom.functions.deepjson import is_deep, read_tree
+from threadloom.functions.deepjson import is_deep, open_brackets, read_tree
 from threadloom.functions.jsontext import json_valid, let, parse_json
 from threadloom.operators.payloads import comment_struct
 
@@ -65,8 +67,8 @@ def _output(entry: Column, count_replies: bool) -> Column:
     return entry.withField("n", node.dropFields("replies"))
 
 
-def _root(node: Column, up: Column, text: Column) -> Column:
-    return _level_entry(F.lit(0), F.lit(0), F.lit(None), F.lit(None), node["id"], F.lit(None), node, up, text)
+def _root(parsed: Column, up: Column, text: Column) -> Column:
+    return let(parsed, lambda node: _level_entry(F.lit(0), F.lit(0), F.lit(None), F.lit(None), node["id"], F.lit(None), node, up, text))
 
 
 def _typed_nodes(json_text: Column, schema: T.StructType, max_depth: int, count_replies: bool, parent_fields: list[str]) -> Column:
@@ -148,16 +150,25 @@ def _folded_nodes(json_text: Column, schema: T.StructType, max_depth: int | None
 
     no_text = F.lit(None).cast("string")
     root = _root(parse(json_text), _parent_info(schema, parent_fields, None), no_text)
-    first = F.array(_output(root, count_replies))
     if max_depth == 0:
-        return first
+        return F.array(_output(root, count_replies))
+
+    if max_depth is None:
+        # One level per '[' in the text bounds the depth: each level of nesting needs one.
+        steps = let(open_brackets(json_text), lambda n: F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>")))
+    else:
+        steps = F.sequence(F.lit(1), F.lit(int(max_depth)))
 
-    # One level per '[' in the text bounds the depth: each level of nesting needs one.
-    brackets = F.length(json_text) - F.length(F.replace(json_text, F.lit("["), F.lit("")))
-    bound = brackets if max_depth is None else F.least(brackets, F.lit(int(max_depth)))
-    steps = F.when(bound >= 1, F.sequence(F.lit(1), bound)).otherwise(F.array().cast("array<int>"))
+    def reached(level: Column, levels: Callable[[Column], Column]) -> Column:
+        """A level as the next frontier and among ``levels``: bound once, as each use of it would parse its texts again."""
 
-    init = F.struct(F.array(root).alias("frontier"), F.array(first).alias("levels"))
+        def both(nodes: Column) -> Column:
+            shown = F.transform(nodes, lambda c: _output(c, count_replies))
+            return F.struct(nodes.alias("frontier"), levels(F.array(shown)).alias("levels"))
+
+        return let(level, both)
+
+    init = reached(F.array(root), lambda first: first)
 
     def step(acc: Column, _i: Column) -> Column:
         children = F.flatten(
@@ -180,11 +191,7 @@ def _folded_nodes(json_text: Column, schema: T.StructType, max_depth: int | None
             )
         )
         numbered = F.transform(children, lambda c, q: c.withField("pos", q))
-        level_out = F.transform(numbered, lambda c: _output(c, count_replies))
-        advanced = F.struct(
-            numbered.alias("frontier"),
-            F.concat(acc["levels"], F.array(level_out)).alias("levels"),
-        )
+        advanced = reached(numbered, lambda level: F.concat(acc["levels"], level))
         return F.when(F.size(acc["frontier"]) == 0, acc).otherwise(advanced)
 
     folded = F.aggregate(steps, init, step)

@@ -105,6 +105,39 @@ def test_monthly_runs_go_on_from_each_other(spark, odd_dir, tmp_path):
     assert {(r.posts_added, r.comments_added) for r in again} == {(0, 0)}
 
 
+def test_monthly_runs_parse_pages_once(spark, tmp_path, monkeypatch):
+    def page(post, cursor, month, *ids, after=None, more=True):
+        body = {"comments": [{"id": i, "text": f"{month}"} for i in ids], "has_more": more, "next_cursor": after}
+        return post, cursor, dt.datetime(2026, month, 5), json.dumps(body)
+
+    pages = [
+        page("late", None, 1, "a1", after="x"), page("late", "y", 2, "a3", more=False), page("late", "x", 3, "a2", "shared", after="y"),
+        page("late", "x", 4, "again", after="y"), page("round", None, 2, "b1", after="u"), page("round", "u", 3, "b2", "shared", after="u"),
+        page("headless", "z", 1, "c1", more=False), page("headless", None, 3, "c0"), ("broken", None, dt.datetime(2026, 2, 5), "{"),
+        page("whole", None, 1, "d1", more=False), page("whole", "v", 2, "d2", more=False),
+    ]
+    posts = [("late", dt.datetime(2026, 1, 5), '{"post":{}}'), ("late", dt.datetime(2026, 3, 5), '{"post":{"id":"late"}}'), ("whole", dt.datetime(2026, 2, 5), '{"id":"other"}')]
+    store = make_store(spark, tmp_path / "store", ["late", "round", "headless", "broken", "whole", "unseen"])
+    landed = spark.createDataFrame(pages, COMMENT_PAGES_SCHEMA), spark.createDataFrame(posts, POST_RESPONSES_SCHEMA)
+    for name, table in zip(("comment_pages", "post_responses"), landed):
+        table.write.parquet(f"{store}/{name}.parquet")
+    parsed, real = [], ingest.page_facts
+    monkeypatch.setattr(ingest, "page_facts", lambda chosen: parsed.append(1) or real(chosen))
+    report = ingest.monthly_ingest_runs(spark, store, str(tmp_path / "monthly")).collect()
+    assert len(parsed) == 1
+    assert [tuple(r)[1:] for r in report] == [(0, 2, 6, 5), (1, 1, 5, 5), (1, 5, 4, 4), (0, 0, 4, 4)]
+    fared = {
+        "late": [("complete", 4), ("incomplete", 1), ("incomplete", 1)],
+        "round": [("cyclic", 3), ("cyclic", 3), ("incomplete", 1), ("not_landed", 0)],
+        "headless": [("missing_cursor", 1), ("missing_cursor", 1), ("no_first_page", 0), ("no_first_page", 0)],
+        "broken": [("invalid", 0), ("invalid", 0), ("invalid", 0), ("not_landed", 0)],
+        "whole": [("complete", 1)],
+        "unseen": [("not_landed", 0)] * 4,
+    }
+    outcomes = ingest.IngestRun(spark, store, str(tmp_path / "monthly")).outcomes.read().where("kind = 'comment'")
+    assert rows(outcomes.select("post_id", "outcome", "offered")) == sorted(((p, *o) for p, found in fared.items() for o in found), key=str)
+
+
 def test_latest_authors_store_only_later_snapshots(spark, tmp_path):
     pages, posts, work = (str(tmp_path / name) for name in ("pages", "posts", "work"))
     spark.createDataFrame([], COMMENT_PAGES_SCHEMA).write.parquet(pages)

@@ -21,11 +21,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.jsontext import json_valid, parse_json
-from threadloom.operators.landed import listed_comments
+from threadloom.operators.landed import page_comments
 from threadloom.session import cut_lineage
 
 PAGE_FIELDS = "struct<has_more: variant, next_cursor: variant>"
@@ -33,12 +33,6 @@ PAGE_FIELDS = "struct<has_more: variant, next_cursor: variant>"
 STATUSES = ["complete", "incomplete", "missing_cursor", "cyclic", "invalid", "no_first_page"]
 
 
-def counted_ids(comments: Column) -> Column:
-    """Number of a page's listed comments whose ``id`` is a non-empty string."""
-    ids = F.transform(comments, lambda e: parse_json(e["text"], "struct<id: variant>")["id"])
-    return F.size(F.filter(ids, lambda v: (F.schema_of_variant(v) == "STRING") & (F.try_variant_get(v, "$", "string") != "")))
-
-
 def choose_pages(pages: DataFrame, row_id: str | None = None) -> DataFrame:
     """One row per page key: the earliest ``fetch_at``, then the smaller body (null first).
 
@@ -55,14 +49,14 @@ def choose_pages(pages: DataFrame, row_id: str | None = None) -> DataFrame:
 
 
 def page_facts(chosen: DataFrame) -> DataFrame:
-    """Per chosen page: valid object body, has_more, next cursor and the comment count.
+    """Per chosen page: valid object body, has_more, next cursor, the comment count and the comments, as ``listed``.
 
     What several columns need is a column of its own first, so that a body is parsed once for each.
     """
     columns, valid = chosen.columns, F.col("_valid")
-    parsed = chosen.withColumn("_page", parse_json(F.col("body"), PAGE_FIELDS))
-    object_body = F.col("body").rlike(r"^\s*\{") & F.col("_page").isNotNull() & json_valid(F.col("body"))
-    checked = parsed.withColumn("_valid", object_body)
+    parsed = chosen.withColumn("_page", parse_json(F.col("body"), PAGE_FIELDS)).withColumn("_json", json_valid(F.col("body")))
+    object_body = F.col("body").rlike(r"^\s*\{") & F.col("_page").isNotNull() & F.col("_json")
+    checked = parsed.withColumn("_valid", object_body).withColumn("listed", page_comments(F.when(F.col("_json"), F.col("body"))))
     hm = F.col("_page.has_more")
     nc = F.col("_page.next_cursor")
     has_more = F.coalesce(F.when(F.schema_of_variant(hm) == "BOOLEAN", F.try_variant_get(hm, "$", "boolean")), F.lit(False))
@@ -72,9 +66,8 @@ def page_facts(chosen: DataFrame) -> DataFrame:
         valid.alias("valid"),
         F.when(valid, has_more).alias("has_more"),
         F.when(valid & (nxt != ""), nxt).alias("next_cursor"),
-        F.when(valid, F.coalesce(counted_ids(listed_comments(F.when(valid, F.col("body")))), F.lit(0))).otherwise(F.lit(0)).cast("long").alias(
-            "comments"
-        ),
+        F.when(valid & F.col("listed").isNotNull(), F.size("listed")).otherwise(F.lit(0)).cast("long").alias("comments"),
+        "listed",
     )
 
 
@@ -91,51 +84,56 @@ def _cursor_of(key: F.Column) -> F.Column:
 def resolve_chains(facts: DataFrame, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """Walk every chain. Returns ``(reached, status)``.
 
-    ``reached``: requested_id, page_cursor, page_no (1-based) for every page on a chain.
+    ``reached``: requested_id, page_cursor, page_no (1-based) and reached_at for every page on a chain. A page
+    is on it from ``reached_at`` on, when it and all pages before it had been fetched; see ``chains_until``.
     ``status``: requested_id, status, pages, comments for every requested_id.
     """
     keep = cut_lineage if materialize else (lambda d: d)
-    facts = keep(facts.select("requested_id", "page_cursor", "valid", "has_more", "next_cursor", "comments"))
+    facts = keep(facts.select("requested_id", "page_cursor", "fetch_at", "valid", "has_more", "next_cursor", "comments"))
     nodes = facts.select(
         _key("requested_id", "page_cursor").alias("k"),
         F.when(F.col("valid") & F.col("has_more") & F.col("next_cursor").isNotNull(),
                _key("requested_id", "next_cursor")).alias("want"),
+        "fetch_at",
     )
-    keys = nodes.select(F.col("k").alias("_t"))
+    keys = nodes.select(F.col("k").alias("_t"), F.col("fetch_at").alias("latest"))
     # Only pages with a landed successor are linked, and on each level only those with a page 2**level
     # steps on: finished pages leave the tables, so the levels of a chain shrink until none is left.
-    hop = keep(nodes.where("want IS NOT NULL").join(keys, nodes["want"] == keys["_t"]).select("k", F.col("_t").alias("to")))
+    hop = keep(nodes.where("want IS NOT NULL").join(keys, nodes["want"] == keys["_t"]).select("k", F.col("_t").alias("to"), "latest"))
     longest = hop.groupBy("k.r").count().agg(F.max("count")).first()[0] or 0
     levels = math.ceil(math.log2(longest + 1))  # enough for a cycle, whose pages never finish
 
     hops = [hop] if levels else []
     while 0 < len(hops) < levels:
         a, b = hops[-1].alias("a"), hops[-1].alias("b")
-        further = keep(a.join(b, F.col("a.to") == F.col("b.k")).select(F.col("a.k").alias("k"), F.col("b.to").alias("to")))
+        latest = F.greatest("a.latest", "b.latest").alias("latest")
+        further = keep(a.join(b, F.col("a.to") == F.col("b.k")).select(F.col("a.k").alias("k"), F.col("b.to").alias("to"), latest))
         if further.isEmpty():
             break
         hops.append(further)
 
-    starts = facts.where(F.col("page_cursor").isNull()).select(_key("requested_id", "page_cursor").alias("k"))
-    walk = starts.select("k", F.lit(0).cast("long").alias("t"))
+    starts = facts.where(F.col("page_cursor").isNull()).select(_key("requested_id", "page_cursor").alias("k"), "fetch_at")
+    walk = starts.select("k", F.lit(0).cast("long").alias("t"), F.col("fetch_at").alias("since"))
     for level in reversed(range(len(hops))):
         # Each reached page stays and, when it has a page 2**level steps on, adds that
         # page: one left join per level, so the plan grows linearly and needs no writes.
         h = hops[level]
         joined = walk.join(h, "k", "left")
-        here = F.struct(F.col("k").alias("k"), F.col("t").alias("t"))
-        ahead = F.struct(F.col("to").alias("k"), (F.col("t") + F.lit(2**level)).alias("t"))
+        here = F.struct("k", "t", "since")
+        ahead = F.struct(F.col("to").alias("k"), (F.col("t") + F.lit(2**level)).alias("t"), F.greatest("since", "latest").alias("since"))
         stepped = joined.select(
             F.explode(F.when(F.col("to").isNotNull(), F.array(here, ahead)).otherwise(F.array(here))).alias("w")
-        ).select("w.k", "w.t")
+        ).select("w.*")
         # Only a page's earliest step matters: a later visit (around a cycle) can reach
         # nothing sooner. Keeping one row per page bounds the walk by the page count.
-        walk = stepped.groupBy("k").agg(F.min("t").alias("t"))
+        walk = stepped.groupBy("k").agg(F.min("t").alias("t"), F.min("since").alias("since"))
     walk = keep(walk)
 
-    first_visit = walk.groupBy("k").agg(F.min("t").alias("t"))
-    reached = first_visit.select(
-        F.col("k.r").alias("requested_id"), _cursor_of(F.col("k")).alias("page_cursor"), (F.col("t") + 1).alias("page_no")
+    reached = walk.select(
+        F.col("k.r").alias("requested_id"),
+        _cursor_of(F.col("k")).alias("page_cursor"),
+        (F.col("t") + 1).alias("page_no"),
+        F.col("since").alias("reached_at"),
     )
 
     info = facts.select(
@@ -143,7 +141,7 @@ def resolve_chains(facts: DataFrame, materialize: bool = True) -> tuple[DataFram
     )
     on_chain = reached.join(
         info, (reached["requested_id"] == info["requested_id"]) & reached["page_cursor"].eqNullSafe(info["page_cursor"])
-    ).select(reached["requested_id"], reached["page_cursor"], "page_no", "valid", "has_more", "next_cursor", "comments")
+    ).select(reached["requested_id"], reached["page_cursor"], "page_no", "reached_at", "valid", "has_more", "next_cursor", "comments")
 
     successor = hop.select(
         F.col("k.r").alias("_r"), _cursor_of(F.col("k")).alias("_c"), F.lit(True).alias("_linked")
@@ -172,3 +170,16 @@ def resolve_chains(facts: DataFrame, materialize: bool = True) -> tuple[DataFram
                 F.lit(0).cast("long").alias("comments"))
     )
     return on_chain, chained.unionByName(orphaned)
+
+
+def chains_until(landed: DataFrame, reached: DataFrame, status: DataFrame) -> DataFrame:
+    """``status`` as it was when only ``landed`` and ``reached`` were there: all pages fetched, and all reached, up to some time.
+
+    A chain that has been followed further since had a next page that was not landed yet.
+    """
+    then = reached.groupBy("requested_id").agg(F.count(F.lit(1)).alias("pages"), F.sum("comments").alias("comments"))
+    known = landed.select("requested_id").distinct().join(then, "requested_id", "left")
+    known = known.join(status.select("requested_id", "status", F.col("pages").alias("_all")), "requested_id")
+    was = F.when(F.col("pages").isNull(), "no_first_page").when(F.col("pages") < F.col("_all"), "incomplete").otherwise(F.col("status"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("pages", "comments")]
+    return known.select("requested_id", was.alias("status"), *counts)

@@ -64,25 +64,35 @@ def listed_comments(body: Column) -> Column:
     return F.coalesce(read_elements(F.when(odd, body), "comments"), native)
 
 
+def page_comments(body: Column) -> Column:
+    """The raw rows that a page lists: its objects with a non-empty string id, subtree kept as JSON text; null without a list."""
+
+    def raw_row(c: Column) -> Column:
+        post_id = c["ids"]["post_id"]
+        as_text = F.when(json_kind(post_id) == "string", F.try_variant_get(post_id, "$", "string")).otherwise(
+            F.when(json_kind(post_id).isin("number", "boolean"), F.to_json(post_id))
+        )
+        return F.struct(
+            c["list_index"].cast("int").alias("list_index"),
+            F.try_variant_get(c["ids"]["id"], "$", "string").alias("comment_id"),
+            as_text.alias("post_id"),
+            c["text"].alias("raw_data"),
+        )
+
+    ids = "struct<id: variant, post_id: variant>"
+    read = F.transform(listed_comments(body), lambda c: c.withField("ids", parse_json(c["text"], ids)))
+    return F.transform(F.filter(read, lambda c: _nonempty_string(c["ids"]["id"])), raw_row)
+
+
 def comment_page_explode(pages: DataFrame) -> DataFrame:
     """One row per list element that is an object with a non-empty string id, subtree kept as JSON text."""
     valid = pages.where(json_valid(F.col("body")))
-    rows = valid.select("requested_id", "page_cursor", "fetch_at", F.explode(listed_comments(F.col("body"))).alias("c"))
-    rows = rows.select("requested_id", "page_cursor", "fetch_at", "c.list_index", F.col("c.text").alias("raw_data"))
-    ids = parse_json(F.col("raw_data"), "struct<id: variant, post_id: variant>")
-    rows = rows.withColumn("_ids", ids)
-    post_id = F.when(json_kind(F.col("_ids.post_id")) == "string", F.try_variant_get(F.col("_ids.post_id"), "$", "string")).otherwise(
-        F.when(json_kind(F.col("_ids.post_id")).isin("number", "boolean"), F.to_json(F.col("_ids.post_id")))
-    )
-    return rows.where(_nonempty_string(F.col("_ids.id"))).select(
-        "requested_id",
-        "page_cursor",
-        "fetch_at",
-        F.col("list_index").cast("int"),
-        F.try_variant_get(F.col("_ids.id"), "$", "string").alias("comment_id"),
-        post_id.alias("post_id"),
-        "raw_data",
-    )
+    return listed_rows(valid.select("requested_id", "page_cursor", "fetch_at", page_comments(F.col("body")).alias("listed")))
+
+
+def listed_rows(pages: DataFrame) -> DataFrame:
+    """One row per comment of pages whose comments are read already, as ``listed``."""
+    return pages.select("requested_id", "page_cursor", "fetch_at", F.inline("listed"))
 
 
 def first_versions(candidates: DataFrame, stored: DataFrame, key: str, order: list, values: list[str]) -> DataFrame:

@@ -13,11 +13,11 @@ goes on from what the earlier ones stored there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.operators.chains import choose_pages, page_facts, resolve_chains
-from threadloom.operators.landed import comment_page_explode, new_raw_comments, new_raw_posts, post_response_rows
+from threadloom.operators.chains import chains_until, choose_pages, page_facts, resolve_chains
+from threadloom.operators.landed import comment_page_explode, listed_rows, new_raw_comments, new_raw_posts, post_response_rows
 from threadloom.operators.ledger import ledger_mark, ledger_pending, ledger_seed
 from threadloom.session import cut_lineage, new_run_dir, scratch
 from threadloom.sources.appendonly import AppendOnlyTable, LedgerSnapshots
@@ -76,18 +76,21 @@ class IngestRun:
             seeded = self.seeded()
             pending = self._pending(seeded, "comment", posts)
             mine = pages.join(pending, pages["requested_id"] == pending["_pending"], "left_semi")
-            # The chosen page per key feeds both the chain walk and the explode of reached pages;
-            # choosing sorts the page bodies, so it is done once and written.
-            chosen = cut_lineage(choose_pages(mine), "chosen-pages")
-            reached, status = resolve_chains(page_facts(chosen))
-            on_chain = chosen.alias("p").join(
-                reached.alias("r"),
-                (F.col("p.requested_id") == F.col("r.requested_id")) & F.col("p.page_cursor").eqNullSafe(F.col("r.page_cursor")),
-            ).select("p.requested_id", "p.page_cursor", "p.fetch_at", "p.body")
-            self.comments.append(new_raw_comments(comment_page_explode(on_chain), self.comments.read()))
-            found = status.select("requested_id", F.col("status").alias("outcome"), F.col("comments").alias("offered"))
-            outcomes = self._store_outcomes("comment", pending, found)
-            self.ledger.publish(ledger_mark(seeded, outcomes.where("outcome = 'complete'"), "comment"))
+            _, reached, status = walked_chains(mine)
+            return self._store_chains(seeded, pending, reached, status)
+
+    def ingest_chains(self, new: DataFrame, status: DataFrame) -> DataFrame:
+        """``ingest_comments`` for chains that are walked already: their pages that no earlier run saw (``listed``), and how they stand."""
+        seeded = self.seeded()
+        pending = self._pending(seeded, "comment", None)
+        mine = new.join(pending, new["requested_id"] == pending["_pending"], "left_semi")
+        return self._store_chains(seeded, pending, mine, status)
+
+    def _store_chains(self, seeded: DataFrame, pending: DataFrame, reached: DataFrame, status: DataFrame) -> DataFrame:
+        self.comments.append(new_raw_comments(listed_rows(reached), self.comments.read()))
+        found = status.select("requested_id", F.col("status").alias("outcome"), F.col("comments").alias("offered"))
+        outcomes = self._store_outcomes("comment", pending, found)
+        self.ledger.publish(ledger_mark(seeded, outcomes.where("outcome = 'complete'"), "comment"))
         report = outcomes.where("outcome NOT IN ('complete', 'not_landed')").select(
             F.col("post_id").alias("requested_id"), F.col("outcome").alias("status"), F.col("offered").alias("comments")
         )
@@ -104,8 +107,18 @@ class IngestRun:
         pending = self._pending(seeded, "post", posts)
         mine = responses.join(pending, responses["requested_id"] == pending["_pending"], "left_semi")
         keyed = post_response_rows(mine, keep_body=True)
+        return self._store_posts(seeded, pending, keyed, keyed)
+
+    def ingest_keyed_posts(self, new: DataFrame, keyed: DataFrame) -> DataFrame:
+        """``ingest_posts`` for responses that are keyed already: those that no earlier run saw, and all so far."""
+        seeded = self.seeded()
+        pending = self._pending(seeded, "post", None)
+        new, keyed = (rows.join(pending, rows["requested_id"] == pending["_pending"], "left_semi") for rows in (new, keyed))
+        return self._store_posts(seeded, pending, new, keyed)
+
+    def _store_posts(self, seeded: DataFrame, pending: DataFrame, new: DataFrame, keyed: DataFrame) -> DataFrame:
         report = keyed.where(~F.col("ok")).select("requested_id", "fetch_at")
-        self.posts.append(new_raw_posts(keyed, self.posts.read()))
+        self.posts.append(new_raw_posts(new, self.posts.read()))
         found = keyed.groupBy("requested_id").agg(F.count_if("ok").alias("offered"))
         outcome = F.when(F.col("offered") > 0, "complete").otherwise("no_post_id")
         outcomes = self._store_outcomes("post", pending, found.withColumn("outcome", outcome))
@@ -121,6 +134,18 @@ class IngestRun:
             raise ValueError(f"{what}: {', '.join(map(str, first))}")
 
 
+def walked_chains(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Landed pages with their comments read, those on a chain, and the status of each chain; see ``resolve_chains``.
+
+    Choosing a page per key sorts the bodies and reading the comments parses them, so this is done once and written.
+    """
+    chosen = cut_lineage(page_facts(choose_pages(pages)).drop("body"), "landed-pages")
+    reached, status = resolve_chains(chosen)
+    r = reached.select(F.col("requested_id").alias("_r"), F.col("page_cursor").alias("_c"), "reached_at")
+    on_chain = chosen.join(r, (F.col("requested_id") == F.col("_r")) & F.col("page_cursor").eqNullSafe(F.col("_c")))
+    return chosen, on_chain.drop("_r", "_c"), status
+
+
 def _landed(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     return read_table(spark, store_dir, name)
 
@@ -317,19 +342,40 @@ def next_page_requests(spark: SparkSession, store_dir: str) -> DataFrame:
     return next_page_requests_of(run, read_table(spark, store_dir, "comment_pages"))
 
 
+def _month(fetch_at: str) -> Column:
+    day = F.date_from_unix_date(F.floor(F.unix_micros(fetch_at) / F.lit(86_400_000_000)).cast("int"))
+    return F.date_format(day, "yyyy-MM")
+
+
 def monthly_ingest_runs(spark: SparkSession, store_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Ingest landed responses month by month (UTC) into one lasting store; returns what each run added and left pending."""
+    """Ingest landed responses month by month (UTC) into one lasting store; returns what each run added and left pending.
+
+    A run counts all that was fetched up to the end of its month. Bodies are parsed and chains walked once for all runs:
+    what an earlier fetch says never changes, and a page is on its chain from the month on in which the last page up to it was fetched.
+    """
     pages, responses = _landed(spark, store_dir, "comment_pages"), _landed(spark, store_dir, "post_responses")
-    day = F.date_from_unix_date(F.floor(F.unix_micros("fetch_at") / F.lit(86_400_000_000)).cast("int"))
-    month = F.date_format(day, "yyyy-MM")
-    months = pages.select(month.alias("m")).union(responses.select(month)).distinct().orderBy("m").collect()
+    months = pages.select(_month("fetch_at").alias("m")).union(responses.select(_month("fetch_at"))).distinct().orderBy("m").collect()
     work_dir = work_dir or new_run_dir(spark, "monthly-ingest")
     report = []
-    for (name,) in months:
-        run = IngestRun(spark, store_dir, work_dir)
-        before = run.posts.read().count(), run.comments.read().count()
-        run.ingest_comments(pages.where(month <= name))
-        run.ingest_posts(responses.where(month <= name))
-        pending = run.ledger.current().agg(F.count_if(~F.col("post_fetched")), F.count_if(~F.col("comment_fetched"))).first()
-        report.append((name, run.posts.read().count() - before[0], run.comments.read().count() - before[1], *pending))
+    with scratch(spark):
+        first = IngestRun(spark, store_dir, work_dir).seeded()
+
+        def wanted(landed: DataFrame, kind: str) -> DataFrame:
+            pending = ledger_pending(first, kind).select(F.col("post_id").alias("_pending")).distinct()
+            return landed.where("fetch_at IS NOT NULL").join(pending, landed["requested_id"] == F.col("_pending"), "left_semi")
+
+        landed, on_chain, status = walked_chains(wanted(pages, "comment"))
+        landed = cut_lineage(landed.select("requested_id", _month("fetch_at").alias("month")).distinct(), "landed-months")
+        on_chain = cut_lineage(on_chain.withColumn("month", _month("reached_at")), "chains-by-month", by="month")
+        status = cut_lineage(status, "chain-status")
+        keyed = post_response_rows(wanted(responses, "post"), keep_body=True)
+        keyed = cut_lineage(keyed.withColumn("month", _month("fetch_at")), "posts-by-month", by="month")
+        for (name,) in months:
+            run = IngestRun(spark, store_dir, work_dir)
+            before = run.posts.read().count(), run.comments.read().count()
+            now, so_far = F.col("month") == F.lit(name), F.col("month") <= F.lit(name)
+            run.ingest_chains(on_chain.where(now), chains_until(landed.where(so_far), on_chain.where(so_far), status))
+            run.ingest_keyed_posts(keyed.where(now), keyed.where(so_far))
+            pending = run.ledger.current().agg(F.count_if(~F.col("post_fetched")), F.count_if(~F.col("comment_fetched"))).first()
+            report.append((name, run.posts.read().count() - before[0], run.comments.read().count() - before[1], *pending))
     return spark.createDataFrame(report, "run_month string, posts_added long, comments_added long, posts_pending long, comments_pending long")

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from threadloom.plans import ready
 from threadloom.plans.ingest import ledger_pending_job
 from threadloom.plans.pipeline import READY_TABLES, ready_table_changes
 from threadloom.plans.repair import repair_raw_store
@@ -72,3 +73,20 @@ def test_changes_of_the_ready_tables(spark, tmp_path):
     }
     assert ready_table_changes(spark, store, work).count() == 0
     assert read_table(spark, f"{work}/ready", READY_TABLES[0]).count() == 2
+
+
+def test_stored_comments_are_parsed_once_for_both_tables(spark, tmp_path, monkeypatch):
+    comment = {"id": "c1", "post_id": "p1", "created_at": "2026-03-01T01:00:00Z", "author_id": "b", "author": {"id": "b"}}
+    page = {"comments": [comment | {"id": "c2"}], "has_more": False}
+    store = make_store(spark, tmp_path / "store", [("p1", T0, post("p1"))], [("c1", "p1", T0, json.dumps(comment))], pages=[("p2", None, LATER, json.dumps(page))])
+    spark.createDataFrame([("p2", True, False)], "post_id string, post_fetched boolean, comment_fetched boolean").write.mode("append").parquet(f"{store}/fetch_status.parquet")
+    parsed, real = [], ready.flatten_trees
+
+    def counted(raw, **options):
+        parsed.append(raw.count())
+        return real(raw, **options)
+
+    monkeypatch.setattr(ready, "flatten_trees", counted)
+    got = {tuple(r) for r in ready_table_changes(spark, store, str(tmp_path / "work")).collect()}
+    assert got == {("ready_comments", "c2", "added", 0, 1), ("ready_comment_authors", "b", "updated", 1, 1)}
+    assert parsed == [1, 1]

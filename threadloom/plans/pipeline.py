@@ -113,6 +113,14 @@ def raw_to_ready_lenient(spark: SparkSession, store_dir: str, out_dir: str | Non
         return write_ready(build, out_dir, {"quarantine_payloads": rejected})
 
 
+def ingest_landed(spark: SparkSession, store_dir: str, work_dir: str | None) -> IngestRun:
+    """Ingest landed comment pages, then post responses, into the raw tables and ledger of a work folder."""
+    run = IngestRun(spark, store_dir, work_dir)
+    run.ingest_comments(read_table(spark, store_dir, "comment_pages"))
+    run.ingest_posts(read_table(spark, store_dir, "post_responses"))
+    return run
+
+
 def landed_to_ready(spark: SparkSession, store_dir: str, work_dir: str | None = None, all_fields: bool = False) -> DataFrame:
     """Ingest landed comment pages then post responses, then rebuild the ready tables.
 
@@ -120,21 +128,27 @@ def landed_to_ready(spark: SparkSession, store_dir: str, work_dir: str | None =
     written to ``<work>/ready``. Rerunning with the same work folder stores nothing twice
     and rewrites the same ready tables.
     """
-    run = IngestRun(spark, store_dir, work_dir)
-    run.ingest_comments(read_table(spark, store_dir, "comment_pages"))
-    run.ingest_posts(read_table(spark, store_dir, "post_responses"))
+    run = ingest_landed(spark, store_dir, work_dir)
     return raw_to_ready_tables(spark, run.posts.read(), run.comments.read(), f"{run.work_dir}/ready", all_fields)
 
 
 def ready_table_changes(spark: SparkSession, store_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest landed responses and rebuild the ready tables; returns which of their rows are new, gone or updated.
 
-    The tables before the ingest are those that an earlier run left in the work folder, else they are built first.
+    The tables before the ingest are those that an earlier run left in the work folder, else they are built first; the
+    new tables then go on from what was parsed for them.
     The changes become visible together with the new tables, so a run that stops and starts again misses none.
     """
     work_dir = work_dir or new_run_dir(spark, "ready-changes")
     ready_dir = f"{work_dir}/ready"
-    if newest_version(spark, ready_dir) is None:
-        raw_to_ready(spark, store_dir, ready_dir)
-    landed_to_ready(spark, store_dir, work_dir)
+    if newest_version(spark, ready_dir) is not None:
+        landed_to_ready(spark, store_dir, work_dir)
+        return read_table(spark, ready_dir, "ready_changes")
+    raw = {name: try_read_table(spark, store_dir, name) for name in ("raw_posts", "raw_comments")}
+    require_raw_store(raw)
+    with scratch(spark):
+        before = ReadyBuild(raw["raw_posts"], raw["raw_comments"], strict=True, validate_json=True, materialize=True)
+        write_ready(before, ready_dir)
+        run = ingest_landed(spark, store_dir, work_dir)
+        write_ready(before.with_more(run.posts.appended(), run.comments.appended()), ready_dir)
     return read_table(spark, ready_dir, "ready_changes")

@@ -102,6 +102,16 @@ class ReadyBuild:
         self.validate_json = validate_json
         self.materialize = materialize
 
+    def with_more(self, raw_posts: DataFrame, raw_comments: DataFrame) -> ReadyBuild:
+        """The build for a raw store that has got these rows too. What this build has parsed is not parsed again."""
+        options = {"max_depth": self.max_depth, "strict": self.strict, "validate_json": self.validate_json, "materialize": self.materialize}
+        options |= {"post_extra": self._post_extra, "comment_extra": self._comment_extra, "all_fields": self.all_fields, "every_depth": self.every_depth}
+        more = ReadyBuild(raw_posts, raw_comments, **options)
+        both = ReadyBuild(self.raw_posts.unionByName(raw_posts), self.raw_comments.unionByName(raw_comments), **options)
+        both.wrapped_posts = self.wrapped_posts.unionByName(more.wrapped_posts)
+        both.all_comments = self.all_comments.unionByName(more.all_comments)
+        return both
+
     def _keep(self, df: DataFrame, label: str = "ready") -> DataFrame:
         return cut_lineage(df, label) if self.materialize else df
 

@@ -78,6 +78,20 @@ def test_flatten_depth_limits_and_leaves(spark):
     assert only_roots.count() == 4
 
 
+def test_values_of_other_types_leave_the_rest_of_a_tree_and_page(spark):
+    odd = [5, "text", '{"id": "spelled out"}', None, {"id": "x", "author": {"id": "u", "karma": "many"}, "replies": [7, {"id": "y"}]}, {"id": "z", "replies": "none"}]
+    tree = {"id": "a", "replies": [*odd, {"id": "last"}], "author_id": "u1"}
+    raw = spark.createDataFrame([(T0, json.dumps(tree))], "fetch_at timestamp, raw_data string")
+    columns = ["depth", "pos", "parent_id", "list_index", "id", "author_id", "author.id"]
+    limited, full = (flatten_trees(raw, max_depth=d, fields=["author_id", "author"]).select(*columns).collect() for d in (5, None))
+    assert limited == full and {"a", "x", "y", "z", "last"} <= {r[4] for r in limited}
+
+    page = json.dumps({"comments": [*odd, {"id": "last", "post_id": 3}], "has_more": True, "next_cursor": "n"})
+    facts = page_facts(spark.createDataFrame([("p", None, T0, page)], "requested_id string, page_cursor string, fetch_at timestamp, body string")).first()
+    assert (facts.valid, facts.has_more, facts.next_cursor) == (True, True, "n")
+    assert [(c.list_index, c.comment_id, c.post_id) for c in facts.listed] == [(4, "x", None), (5, "z", None), (6, "last", "3")]
+
+
 def _post(pid, created, author="u1", deleted=False, deleted_at=None, fetch=T0, submolt=None):
     author_obj = None if author is None else {"id": author, "name": author, "deletedAt": deleted_at, "extra": "x"}
     post = {"id": pid, "title": "t", "content": "c", "created_at": created, "author_id": author,

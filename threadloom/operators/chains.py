@@ -24,11 +24,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.functions.jsontext import json_valid, parse_json
-from threadloom.operators.landed import page_comments
+from threadloom.functions.jsontext import MISFIT, json_valid, parse_fitting, parse_json, starts_object
+from threadloom.operators.landed import COMMENT_IDS, page_comments
 from threadloom.session import cut_lineage
 
-PAGE_FIELDS = "struct<has_more: variant, next_cursor: variant>"
+PAGE_FIELDS = "has_more variant, next_cursor variant"
 
 STATUSES = ["complete", "incomplete", "missing_cursor", "cyclic", "invalid", "no_first_page"]
 
@@ -54,9 +54,12 @@ def page_facts(chosen: DataFrame) -> DataFrame:
     What several columns need is a column of its own first, so that a body is parsed once for each.
     """
     columns, valid = chosen.columns, F.col("_valid")
-    parsed = chosen.withColumn("_page", parse_json(F.col("body"), PAGE_FIELDS)).withColumn("_json", json_valid(F.col("body")))
-    object_body = F.col("body").rlike(r"^\s*\{") & F.col("_page").isNotNull() & F.col("_json")
-    checked = parsed.withColumn("_valid", object_body).withColumn("listed", page_comments(F.when(F.col("_json"), F.col("body"))))
+    body, read = F.col("body"), F.col("_read")
+    parsed = chosen.withColumn("_read", parse_fitting(body, f"{PAGE_FIELDS}, {COMMENT_IDS}")).withColumn("_json", json_valid(body))
+    fields = F.when(read[MISFIT].isNull(), F.struct(read["has_more"], read["next_cursor"])).otherwise(parse_json(body, PAGE_FIELDS))
+    object_body = starts_object(body) & read.isNotNull() & F.col("_json")
+    checked = parsed.withColumn("_page", fields).withColumn("_valid", object_body)
+    checked = checked.withColumn("listed", page_comments(F.when(F.col("_json"), body), read))
     hm = F.col("_page.has_more")
     nc = F.col("_page.next_cursor")
     has_more = F.coalesce(F.when(F.schema_of_variant(hm) == "BOOLEAN", F.try_variant_get(hm, "$", "boolean")), F.lit(False))

@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.deepjson import is_deep, read_elements
-from threadloom.functions.jsontext import json_kind, json_valid, parse_json
+from threadloom.functions.jsontext import MISFIT, json_kind, json_valid, parse_fitting, parse_json
 from threadloom.operators.snapshots import pick_per_key
 
 
 # Which sighting of a comment is the first.
 SIGHTING_ORDER = ["fetch_at", "requested_id", "page_cursor", "list_index"]
 
+# What tells whose comment a page lists, read together with the page.
+COMMENT_IDS = "comments array<struct<id: variant, post_id: variant>>"
+
 
 def _nonempty_string(v: Column) -> Column:
     return (json_kind(v) == "string") & (F.try_variant_get(v, "$", "string") != "")
@@ -51,21 +54,26 @@ def post_response_rows(responses: DataFrame, keep_body: bool = False) -> DataFra
     return keyed.select(*cols)
 
 
-def listed_comments(body: Column) -> Column:
+def listed_comments(body: Column, read: Column | None = None) -> Column:
     """The elements of a page's ``comments`` list as structs of ``list_index`` and ``text``; null without such a list.
 
     Read natively, an element that is a string looks like the object it may spell out, and a deep
     tree can't be copied. Pages where either may be so go through a reader that returns objects only.
+    ``read`` is the page as ``parse_fitting`` reads it with ``COMMENT_IDS``: if it fits, no element is a string.
     """
-    odd = is_deep(body) | body.rlike(r'[\[,]\s*"\s*\{')
+    strings = body.rlike(r'[\[,]\s*"\s*\{')
+    odd = is_deep(body) | (strings if read is None else read[MISFIT].isNotNull() & strings)
     texts = parse_json(body, "struct<comments: array<string>>")["comments"]
     native = F.transform(texts, lambda t, i: F.struct(i.alias("list_index"), t.alias("text")))
     # the reader gives null for null only, so each text is searched once and parsed once
     return F.coalesce(read_elements(F.when(odd, body), "comments"), native)
 
 
-def page_comments(body: Column) -> Column:
-    """The raw rows that a page lists: its objects with a non-empty string id, subtree kept as JSON text; null without a list."""
+def page_comments(body: Column, read: Column) -> Column:
+    """The raw rows that a page lists: its objects with a non-empty string id, subtree kept as JSON text; null without a list.
+
+    ``read`` is the page as ``parse_fitting`` reads it with ``COMMENT_IDS``.
+    """
 
     def raw_row(c: Column) -> Column:
         post_id = c["ids"]["post_id"]
@@ -79,15 +87,18 @@ def page_comments(body: Column) -> Column:
             c["text"].alias("raw_data"),
         )
 
-    ids = "struct<id: variant, post_id: variant>"
-    read = F.transform(listed_comments(body), lambda c: c.withField("ids", parse_json(c["text"], ids)))
-    return F.transform(F.filter(read, lambda c: _nonempty_string(c["ids"]["id"])), raw_row)
+    def ids(c: Column) -> Column:
+        known = F.get(read["comments"], c["list_index"])
+        return F.when(read[MISFIT].isNull(), known).otherwise(parse_json(c["text"], "struct<id: variant, post_id: variant>"))
+
+    listed = F.transform(listed_comments(body, read), lambda c: c.withField("ids", ids(c)))
+    return F.transform(F.filter(listed, lambda c: _nonempty_string(c["ids"]["id"])), raw_row)
 
 
 def comment_page_explode(pages: DataFrame) -> DataFrame:
     """One row per list element that is an object with a non-empty string id, subtree kept as JSON text."""
-    valid = pages.where(json_valid(F.col("body")))
-    return listed_rows(valid.select("requested_id", "page_cursor", "fetch_at", page_comments(F.col("body")).alias("listed")))
+    valid = pages.where(json_valid(F.col("body"))).withColumn("_read", parse_fitting("body", COMMENT_IDS))
+    return listed_rows(valid.select("requested_id", "page_cursor", "fetch_at", page_comments(F.col("body"), F.col("_read")).alias("listed")))
 
 
 def listed_rows(pages: DataFrame) -> DataFrame:

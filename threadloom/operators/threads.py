@@ -6,9 +6,11 @@ The walk needs no shuffle and no job per level: every row iterates ``max_depth``
 often as its own text could nest (one level per ``[`` it contains), and stops doing work once its
 frontier is empty. Each node is parsed exactly once.
 
-Texts that may nest too deep for this (see ``functions.deepjson``) go two other ways. Down to
-a depth limit, the levels are read as typed fields in one parse, which skips all that lies
-deeper. Without a limit, a reader that does not recurse cuts the tree into its comments first.
+Down to a depth limit, the levels are read as typed fields in one parse instead, which skips all that
+lies deeper. A tree that does not fit these types, as a reply may be anything, is walked as above.
+
+Texts that may nest too deep for the walk (see ``functions.deepjson``) are always read as typed fields.
+Without a limit, a reader that does not recurse cuts such a tree into its comments first.
 
 Every output occurrence carries:
 
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadloom.functions.deepjson import is_deep, open_brackets, read_tree
-from threadloom.functions.jsontext import json_valid, let, parse_json
+from threadloom.functions.jsontext import MISFIT, json_valid, let, parse_fitting, parse_json
 from threadloom.operators.payloads import comment_struct
 
 TYPED_LEVELS = 16  # the most levels that are read as typed fields
@@ -72,7 +74,10 @@ def _root(parsed: Column, up: Column, text: Column) -> Column:
 
 
 def _typed_nodes(json_text: Column, schema: T.StructType, max_depth: int, count_replies: bool, parent_fields: list[str]) -> Column:
-    """Levels 0 to ``max_depth`` through a schema that nests as deep; what lies deeper is never copied."""
+    """Levels 0 to ``max_depth`` through a schema that nests as deep; what lies deeper is never copied.
+
+    Trees with a value of another type are walked level by level, unless they are too deep for that.
+    """
     own = [f for f in schema.fields if f.name != "replies"]
     kind = T.StructType([T.StructField("counted", T.IntegerType())])
     for _ in range(max_depth + 1):
@@ -97,8 +102,14 @@ def _typed_nodes(json_text: Column, schema: T.StructType, max_depth: int, count_
         numbered = F.transform(children, lambda c, q: c.withField("pos", q))
         return F.concat(shown, let(numbered, lambda below: from_level(below, depth + 1)))
 
-    root = _root(parse_json(json_text, kind), _parent_info(schema, parent_fields, None), no_text)
-    return let(F.array(root), lambda level: from_level(level, 0))
+    def nodes(read: Column) -> Column:
+        root = _root(read.dropFields(MISFIT), _parent_info(schema, parent_fields, None), no_text)
+        typed = let(F.array(root), lambda level: from_level(level, 0))
+        too_deep = is_deep(json_text) & json_valid(json_text)
+        walked = _folded_nodes(json_text, schema, max_depth, count_replies, parent_fields)
+        return F.when(read[MISFIT].isNull() | too_deep, typed).otherwise(walked)
+
+    return let(parse_fitting(json_text, kind), nodes)
 
 
 def _read_nodes(json_text: Column, schema: T.StructType, max_depth: int | None, count_replies: bool, parent_fields: list[str], keep_text: bool) -> Column:
@@ -134,11 +145,10 @@ def tree_nodes(
     reader, whose texts are short: Spark's would hold all that lies below them, on every level.
     """
     parent_fields = parent_fields or []
-    deep = json_valid(json_text) if keep_text else is_deep(json_text) & json_valid(json_text)
     if max_depth is not None and max_depth <= TYPED_LEVELS and not keep_text:
-        whole = _typed_nodes(json_text, schema, max_depth, count_replies, parent_fields)
-    else:
-        whole = _read_nodes(F.when(deep, json_text), schema, max_depth, count_replies, parent_fields, keep_text)
+        return _typed_nodes(json_text, schema, max_depth, count_replies, parent_fields)
+    deep = json_valid(json_text) if keep_text else is_deep(json_text) & json_valid(json_text)
+    whole = _read_nodes(F.when(deep, json_text), schema, max_depth, count_replies, parent_fields, keep_text)
     return F.when(deep, whole).otherwise(_folded_nodes(json_text, schema, max_depth, count_replies, parent_fields))
 
 
